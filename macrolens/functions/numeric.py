@@ -61,3 +61,53 @@ def slope_p_value(n: Column, r_squared: Column) -> Column:
     p_odd = F.lit(1.0) - F.lit(2.0 / math.pi) * (F.asin(r) + r * F.sqrt(c) * odd_sum)
     p = F.when(even, p_even).otherwise(p_odd)
     return F.when(n >= 3, F.least(F.greatest(p, F.lit(0.0)), F.lit(1.0)))
+
+
+def compensated_sum(xs: Column) -> Column:
+    """Sum of a double array with Neumaier compensation.
+
+    The result is the correctly rounded sum in all but pathological cases, so
+    it does not depend on the order rows arrived in; a mean computed from it
+    lands on the same side of a rounding tie on every run.
+    """
+    start = F.struct(F.lit(0.0).alias("s"), F.lit(0.0).alias("c"))
+
+    def step(acc, x):
+        t = acc["s"] + x
+        comp = F.when(F.abs(acc["s"]) >= F.abs(x), (acc["s"] - t) + x).otherwise((x - t) + acc["s"])
+        return F.struct(t.alias("s"), (acc["c"] + comp).alias("c"))
+
+    return F.aggregate(xs, start, step, lambda acc: acc["s"] + acc["c"])
+
+
+def _sum_parts(xs: Column) -> Column:
+    start = F.struct(F.lit(0.0).alias("s"), F.lit(0.0).alias("c"))
+
+    def step(acc, x):
+        t = acc["s"] + x
+        comp = F.when(F.abs(acc["s"]) >= F.abs(x), (acc["s"] - t) + x).otherwise((x - t) + acc["s"])
+        return F.struct(t.alias("s"), (acc["c"] + comp).alias("c"))
+
+    return F.aggregate(xs, start, step)
+
+
+def compensated_mean(xs: Column) -> Column:
+    """Mean of a double array, rounded once from the (nearly) exact sum.
+
+    The sum is kept as two doubles (Neumaier); the quotient is then corrected
+    with an error-free product (Veltkamp split, exact for counts below 2^26),
+    so the result is the correctly rounded mean rather than a rounding of a
+    rounded sum.  Ties at display precision then fall the same way as the
+    exact value.
+    """
+    parts = _sum_parts(xs)
+    n = F.size(xs).cast("double")
+    s, c = parts["s"], parts["c"]
+    q0 = (s + c) / n
+    split = F.lit(134217729.0) * q0
+    q_hi = split - (split - q0)
+    q_lo = q0 - q_hi
+    prod = q0 * n
+    prod_err = (q_hi * n - prod) + q_lo * n
+    residual = ((s - prod) - prod_err) + c
+    return F.when(F.size(xs) > 0, q0 + residual / n)

@@ -181,3 +181,105 @@ __all__ = [
     "with_parsed",
     "year_over_year_expr",
 ]
+
+
+# ----------------------------------------------------------------------------
+# DuckDB statements of the same results, over the tables as views.
+# ----------------------------------------------------------------------------
+
+# Decimal-number shape and date shape, as in ``macrolens.functions.parsing``.
+_NUMBER_RE = r"\s*[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?\s*"
+_DATE_RE = r"[0-9]{4}-[0-9]{2}-[0-9]{2}"
+
+PARSED_RECORDS_CTE = f"""
+records AS (
+  SELECT DISTINCT series_id, fetched_at, seq, date, value FROM raw_observations
+), parsed_raw AS (
+  SELECT series_id, fetched_at, seq, date, value,
+    CASE WHEN regexp_full_match(date, '{_DATE_RE}') THEN CAST(try_strptime(date, '%Y-%m-%d') AS DATE) END AS d,
+    coalesce(value = '.', false) AS missing,
+    CASE WHEN regexp_full_match(value, '{_NUMBER_RE}') THEN try_cast(trim(value) AS DOUBLE) END AS num0,
+    (value IS NULL OR value = '.' OR trim(value) IN ('NaN', 'Infinity', '-Infinity')
+      OR regexp_full_match(value, '{_NUMBER_RE}')) AS wellformed
+  FROM records
+), parsed AS (
+  SELECT *, CASE WHEN isfinite(num0) THEN num0 END AS num,
+    (d IS NULL) AS bad_date, (NOT wellformed) AS bad_value, (d IS NULL OR NOT wellformed) AS bad
+  FROM parsed_raw
+), current_key AS (
+  SELECT series_id, max(fetched_at) AS fetched_at FROM raw_observations GROUP BY series_id
+), current_parsed AS (
+  SELECT p.* FROM parsed p JOIN current_key k ON p.series_id = k.series_id AND p.fetched_at = k.fetched_at
+)"""
+
+CLEAN_OBSERVATIONS_CTE = (
+    "WITH "
+    + PARSED_RECORDS_CTE.strip()
+    + """, loadable AS (
+  SELECT series_id FROM current_parsed GROUP BY series_id HAVING NOT bool_or(bad)
+), last_record AS (
+  SELECT c.series_id, c.d AS date, c.num AS value,
+    row_number() OVER (PARTITION BY c.series_id, c.d ORDER BY c.seq DESC) AS rn
+  FROM current_parsed c JOIN loadable USING (series_id) WHERE NOT c.missing
+), dated AS (
+  SELECT series_id, date, value FROM last_record WHERE rn = 1
+), clean AS (
+  SELECT o.series_id, o.date, o.value,
+    CASE WHEN i.unit = '%' THEN o.value - lag(o.value, 12) OVER w
+         WHEN lag(o.value, 12) OVER w <> 0 THEN (o.value / lag(o.value, 12) OVER w - 1) * 100 END AS yoy_pct,
+    coalesce(i.short, o.series_id) AS series_name
+  FROM dated o LEFT JOIN indicators i USING (series_id)
+  WINDOW w AS (PARTITION BY o.series_id ORDER BY o.date)
+)"""
+)
+
+CLEAN_SERIES_SQL = CLEAN_OBSERVATIONS_CTE + "\nSELECT series_id, date, value, yoy_pct, series_name FROM clean"
+
+CURRENT_LANDINGS_SQL = """
+WITH current_key AS (
+  SELECT series_id, max(fetched_at) AS fetched_at FROM raw_observations GROUP BY series_id
+)
+SELECT DISTINCT r.series_id, r.fetched_at, r.seq, r.date, r.value
+FROM raw_observations r JOIN current_key k ON r.series_id = k.series_id AND r.fetched_at = k.fetched_at
+"""
+
+PARSE_OBSERVATIONS_SQL = (
+    "WITH " + PARSED_RECORDS_CTE.strip() + "\nSELECT series_id, fetched_at, seq, d AS date, num, missing, bad FROM parsed"
+)
+
+DROP_MISSING_SQL = "SELECT series_id, fetched_at, seq, date, value FROM raw_observations WHERE value IS DISTINCT FROM '.'"
+
+DEDUP_LAST_SQL = (
+    "WITH "
+    + PARSED_RECORDS_CTE.strip()
+    + """, ranked AS (
+  SELECT series_id, fetched_at, seq, date, value,
+    row_number() OVER (PARTITION BY series_id, fetched_at, date ORDER BY seq DESC) AS rn
+  FROM parsed WHERE NOT missing AND d IS NOT NULL
+)
+SELECT series_id, fetched_at, seq, date, value FROM ranked WHERE rn = 1"""
+)
+
+LOAD_STATUS_SQL = (
+    "WITH "
+    + PARSED_RECORDS_CTE.strip()
+    + """, verdict AS (
+  SELECT series_id, fetched_at, count(DISTINCT seq) AS n_records,
+    count(DISTINCT CASE WHEN bad THEN seq END) AS n_bad,
+    bool_or(bad_date) AS any_bad_date, bool_or(bad_value) AS any_bad_value, bool_or(NOT missing) AS any_present
+  FROM current_parsed GROUP BY series_id, fetched_at
+)
+SELECT series_id, fetched_at, (n_bad = 0 AND any_present) AS ok,
+  CASE WHEN n_bad = 0 AND any_present THEN NULL WHEN any_bad_date THEN 'bad_date'
+       WHEN any_bad_value THEN 'bad_value' ELSE 'empty' END AS reason,
+  n_records, n_bad
+FROM verdict"""
+)
+
+QUARANTINE_RECORDS_SQL = (
+    "WITH "
+    + PARSED_RECORDS_CTE.strip()
+    + """
+SELECT series_id, fetched_at, seq, date, value, CASE WHEN bad_date THEN 'bad_date' ELSE 'bad_value' END AS reason
+FROM current_parsed WHERE bad"""
+)

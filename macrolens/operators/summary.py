@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from macrolens.functions.formatting import month_label
-from macrolens.functions.numeric import round_even, slope_p_value
+from macrolens.functions.numeric import compensated_mean, round_even, slope_p_value
+from macrolens.operators.cleaning import CLEAN_OBSERVATIONS_CTE
 from macrolens.operators.lookback import DEFAULT_YEARS, lookback_from_latest
 
 # Points in the trend fit, the significance level and the minimum fit.
@@ -190,8 +191,8 @@ def window_readings(obs: DataFrame, years: int | Column = DEFAULT_YEARS, keys: l
         F.count(F.lit(1)).alias("n_values"),
         F.min("value").alias("_min"),
         F.max("value").alias("_max"),
-        F.avg("value").alias("_mean"),
-    )
+        F.collect_list("value").alias("_values"),
+    ).withColumn("_mean", compensated_mean(F.col("_values")))
     return agg.select(
         *keys,
         "current",
@@ -242,3 +243,123 @@ def summary_stats(obs: DataFrame, years: int = DEFAULT_YEARS, trend_points: int
     readings = window_readings(obs, years).withColumn("current_label", month_label("_current_date"))
     trend = classify(trend_fit(obs, trend_points), prefix="trend_")
     return readings.join(trend, "series_id", "left").select(*SUMMARY_COLUMNS)
+
+
+# ----------------------------------------------------------------------------
+# DuckDB statements of the same results (defaults: n = 6, years = 5).
+# ----------------------------------------------------------------------------
+
+
+SERIES_COVERAGE_SQL = CLEAN_OBSERVATIONS_CTE + """
+SELECT series_id, count(*) AS n_rows, count(value) AS n_values, min(date) AS first_date, max(date) AS last_date
+FROM clean GROUP BY series_id"""
+
+LATEST_VALUE_SQL = CLEAN_OBSERVATIONS_CTE + """
+SELECT series_id, arg_max(value, date) AS latest_value, max(date) AS latest_date
+FROM clean WHERE value IS NOT NULL GROUP BY series_id"""
+
+LAST_N_SQL = CLEAN_OBSERVATIONS_CTE + """
+, ranked AS (
+  SELECT series_id, date, value, CAST(row_number() OVER (PARTITION BY series_id ORDER BY date DESC) AS INTEGER) AS rank
+  FROM clean WHERE value IS NOT NULL
+)
+SELECT series_id, date, value, rank FROM ranked WHERE rank <= 6"""
+
+# Recent window: dates on or after (last date - 5 years), NULL values dropped, newest first.
+RECENT_WINDOW_CTE = CLEAN_OBSERVATIONS_CTE + """
+, last_dates AS (SELECT series_id, max(date) AS last_date FROM clean GROUP BY series_id)
+, recent AS (
+  SELECT c.series_id, c.date, c.value,
+    row_number() OVER (PARTITION BY c.series_id ORDER BY c.date DESC) AS rn
+  FROM clean c JOIN last_dates l USING (series_id)
+  WHERE c.date >= CAST(l.last_date - INTERVAL 5 YEAR AS DATE) AND c.value IS NOT NULL
+)
+, readings AS (
+  SELECT series_id,
+    max(CASE WHEN rn = 1 THEN value END) AS current,
+    max(CASE WHEN rn = 1 THEN date END) AS current_date_,
+    max(CASE WHEN rn = 2 THEN value END) AS prev_month,
+    max(CASE WHEN rn = 13 THEN value END) AS prev_year,
+    count(*) AS n_values, min(value) AS vmin, max(value) AS vmax, list(value ORDER BY date) AS vals
+  FROM recent GROUP BY series_id
+)"""
+RECENT_WINDOW_CTE = RECENT_WINDOW_CTE.replace("\n, readings AS", "\n, readings0 AS") + """
+, sums AS (
+  SELECT *, list_reduce(list_transform(vals, lambda v: {'s': v, 'c': 0.0}),
+    lambda a, b: {'s': a.s + b.s, 'c': a.c + b.c + CASE WHEN abs(a.s) >= abs(b.s)
+      THEN (a.s - (a.s + b.s)) + b.s ELSE (b.s - (a.s + b.s)) + a.s END}) AS parts
+  FROM readings0
+), quotient AS (
+  SELECT *, (parts.s + parts.c) / n_values AS q0 FROM sums
+), readings AS (
+  SELECT *, q0 + (((parts.s - q0 * n_values)
+      - (((134217729.0 * q0 - (134217729.0 * q0 - q0)) * n_values - q0 * n_values)
+         + (q0 - (134217729.0 * q0 - (134217729.0 * q0 - q0))) * n_values))
+      + parts.c) / n_values AS vmean
+  FROM quotient
+)"""
+
+
+def _round_sql(expr: str, k: int) -> str:
+    return f"(round_even(({expr}) * {10 ** k}.0, 0) / {10 ** k}.0 + 0.0)"
+
+
+PERIOD_STATS_SQL = RECENT_WINDOW_CTE + f"""
+SELECT series_id, n_values, {_round_sql('vmin', 3)} AS period_min, {_round_sql('vmax', 3)} AS period_max,
+  {_round_sql('vmean', 3)} AS period_mean
+FROM readings"""
+
+PERIOD_CHANGES_SQL = RECENT_WINDOW_CTE + f"""
+SELECT series_id, current, prev_month, prev_year,
+  {_round_sql('current - prev_month', 3)} AS mom_change, {_round_sql('current - prev_year', 3)} AS yoy_change
+FROM readings"""
+
+# Trend over the newest 6 non-NULL values.  For n points the two-sided p of
+# the slope has a closed form in r = sqrt(R²) and c = 1 - R² for each n:
+# n=3: 1 - 2/pi asin r; n=4: 1 - r; n=5: 1 - 2/pi (asin r + r sqrt c); n=6: 1 - r (1 + c/2).
+TREND_FIT_CTE = CLEAN_OBSERVATIONS_CTE + """
+, pts AS (
+  SELECT series_id, date, value, row_number() OVER (PARTITION BY series_id ORDER BY date DESC) AS rk
+  FROM clean WHERE value IS NOT NULL
+), last6 AS (
+  SELECT series_id, value, count(*) OVER (PARTITION BY series_id) - rk AS x FROM pts WHERE rk <= 6
+), fit0 AS (
+  SELECT series_id, count(*) AS n, regr_slope(value, x) AS slope0, regr_sxy(value, x) AS sxy,
+    regr_sxx(value, x) AS sxx, regr_syy(value, x) AS syy, min(value) AS vmin, max(value) AS vmax,
+    arg_min(value, x) AS first_v, arg_max(value, x) AS last_v
+  FROM last6 GROUP BY series_id
+), fit1 AS (
+  SELECT *, vmin = vmax AS const, least(sxy * sxy / nullif(sxx * syy, 0), 1.0) AS r2_0 FROM fit0
+), fit2 AS (
+  SELECT *, CASE WHEN const THEN 0.0 ELSE r2_0 END AS r2 FROM fit1
+), fit AS (
+  SELECT ids.series_id, CAST(coalesce(f.n, 0) AS INTEGER) AS n_points,
+    CASE WHEN f.n >= 3 THEN CASE WHEN f.const THEN 0.0 ELSE f.slope0 END END AS slope,
+    CASE WHEN f.n >= 3 THEN f.r2 END AS r_squared,
+    CASE WHEN f.n >= 3 THEN CASE WHEN f.const THEN 1.0 ELSE greatest(least(
+      CASE f.n
+        WHEN 3 THEN 1 - 2 / pi() * asin(sqrt(f.r2))
+        WHEN 4 THEN 1 - sqrt(f.r2)
+        WHEN 5 THEN 1 - 2 / pi() * (asin(sqrt(f.r2)) + sqrt(f.r2) * sqrt(1 - f.r2))
+        ELSE 1 - sqrt(f.r2) * (1 + (1 - f.r2) / 2) END, 1.0), 0.0) END END AS p_value,
+    CASE WHEN f.n >= 3 THEN CASE WHEN f.const THEN 0.0 WHEN f.first_v <> 0
+      THEN (f.last_v - f.first_v) / abs(f.first_v) * 100 END END AS pct_change
+  FROM (SELECT DISTINCT series_id FROM clean) ids LEFT JOIN fit2 f USING (series_id)
+)"""
+
+TREND_FIT_SQL = TREND_FIT_CTE + "\nSELECT series_id, n_points, slope, r_squared, p_value, pct_change FROM fit"
+
+DETECT_TREND_SELECT = f"""
+SELECT series_id,
+  CASE WHEN n_points < 3 OR p_value > 0.10 OR r_squared < 0.3 THEN 'flat' WHEN slope > 0 THEN 'up' ELSE 'down' END AS direction,
+  CASE WHEN n_points < 3 THEN 0.0 ELSE {_round_sql('slope', 4)} END AS slope,
+  CASE WHEN n_points < 3 THEN 0.0 ELSE {_round_sql('r_squared', 3)} END AS r_squared,
+  CASE WHEN n_points < 3 THEN 0.0 ELSE {_round_sql('pct_change', 2)} END AS pct_change
+FROM fit"""
+
+DETECT_TREND_SQL = TREND_FIT_CTE + DETECT_TREND_SELECT
+
+ROUND_METRICS_SQL = TREND_FIT_CTE + f"""
+SELECT series_id, {_round_sql('slope', 4)} AS slope, {_round_sql('r_squared', 3)} AS r_squared,
+  {_round_sql('pct_change', 2)} AS pct_change, {_round_sql('p_value', 4)} AS p_value
+FROM fit"""
