@@ -91,3 +91,22 @@ def lookback_from_latest(obs: DataFrame, years: int | Column = DEFAULT_YEARS, pa
         .filter(F.col("date") >= F.col("_cutoff"))
         .drop("_cutoff")
     )
+
+
+# ----------------------------------------------------------------------------
+# DuckDB statements of the same results (defaults: all series; run time
+# 2027-01-01 00:00 UTC and 5 years, so the first kept day is 2022-01-01).
+# ----------------------------------------------------------------------------
+
+from macrolens.operators.cleaning import CLEAN_OBSERVATIONS_CTE as _CLEAN
+
+SELECT_SERIES_SQL = _CLEAN + "\nSELECT series_id, date, value, yoy_pct, series_name FROM clean"
+
+LOOKBACK_AS_OF_SQL = _CLEAN + """
+SELECT series_id, date, value, yoy_pct, series_name FROM clean WHERE date >= DATE '2022-01-01'"""
+
+LOOKBACK_FROM_LATEST_SQL = _CLEAN + """
+, last_dates AS (SELECT series_id, max(date) AS last_date FROM clean GROUP BY series_id)
+SELECT c.series_id, c.date, c.value, c.yoy_pct, c.series_name
+FROM clean c JOIN last_dates l USING (series_id)
+WHERE c.date >= CAST(l.last_date - INTERVAL 5 YEAR AS DATE)"""

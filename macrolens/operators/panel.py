@@ -107,3 +107,64 @@ def drop_empty_months(panel: DataFrame, value: Column | str = "value") -> DataFr
     v = F.col(value) if isinstance(value, str) else value
     keep = panel.filter(v.isNotNull()).select("month").distinct()
     return panel.join(F.broadcast(keep), "month", "left_semi")
+
+
+# ----------------------------------------------------------------------------
+# DuckDB statements of the same results (defaults: all series; run time
+# 2027-01-01 00:00 UTC and 5 years, so the first kept day is 2022-01-01).
+# ----------------------------------------------------------------------------
+
+from macrolens.operators.cleaning import CLEAN_OBSERVATIONS_CTE as _CLEAN
+
+
+def monthly_cte(source: str, value: str, name: str) -> str:
+    """CTE ``name``(series_id, month, value): the grid and last non-NULL value per month."""
+    return f"""
+, {name}_span AS (
+  SELECT series_id, CAST(date_trunc('month', min(date)) AS DATE) AS lo, CAST(date_trunc('month', max(date)) AS DATE) AS hi
+  FROM {source} GROUP BY series_id
+), {name}_grid AS (
+  SELECT series_id, CAST(m AS DATE) AS month FROM {name}_span, LATERAL unnest(generate_series(lo, hi, INTERVAL 1 MONTH)) AS g(m)
+), {name}_last AS (
+  SELECT series_id, CAST(date_trunc('month', date) AS DATE) AS month, arg_max({value}, date) AS value
+  FROM {source} WHERE {value} IS NOT NULL GROUP BY ALL
+), {name} AS (
+  SELECT g.series_id, g.month, l.value FROM {name}_grid g LEFT JOIN {name}_last l USING (series_id, month)
+)"""
+
+
+RESAMPLE_MONTHLY_SQL = _CLEAN + monthly_cte("clean", "value", "monthly") + "\nSELECT series_id, month, value FROM monthly"
+
+ALIGN_OUTER_SQL = _CLEAN + monthly_cte("clean", "value", "monthly") + """
+, axis AS (SELECT DISTINCT month FROM monthly), members AS (SELECT DISTINCT series_id FROM monthly)
+SELECT a.month, m.series_id, v.value FROM axis a CROSS JOIN members m
+LEFT JOIN monthly v ON v.series_id = m.series_id AND v.month = a.month"""
+
+ALIGN_COMPLETE_SQL = _CLEAN + monthly_cte("clean", "value", "monthly") + """
+, complete AS (
+  SELECT month FROM monthly GROUP BY month
+  HAVING count(value) = (SELECT count(DISTINCT series_id) FROM monthly)
+)
+SELECT month, series_id, value FROM monthly WHERE month IN (SELECT month FROM complete)"""
+
+RECENT_PANEL_CTE = _CLEAN + """
+, visible AS (SELECT * FROM clean WHERE date >= DATE '2022-01-01')""" + monthly_cte("visible", "value", "monthly") + """
+, axis AS (SELECT DISTINCT month FROM monthly), members AS (SELECT DISTINCT series_id FROM monthly)
+, ranked AS (SELECT month, CAST(row_number() OVER (ORDER BY month DESC) AS INTEGER) AS month_rank FROM axis)
+, recent AS (
+  SELECT r.month, m.series_id, v.value, r.month_rank FROM ranked r CROSS JOIN members m
+  LEFT JOIN monthly v ON v.series_id = m.series_id AND v.month = r.month
+  WHERE r.month_rank <= 36
+)"""
+
+RECENT_MONTHS_SQL = RECENT_PANEL_CTE + "\nSELECT month, series_id, value, month_rank FROM recent"
+
+RECENT_TABLE_SQL = RECENT_PANEL_CTE + """
+SELECT strftime(r.month, '%Y-%m') AS month_key, r.series_id, coalesce(i.short, r.series_id) AS label, r.value, r.month_rank
+FROM recent r LEFT JOIN indicators i USING (series_id)"""
+
+YOY_PANEL_SQL = _CLEAN + """
+, visible AS (SELECT * FROM clean WHERE date >= DATE '2022-01-01')""" + monthly_cte("visible", "yoy_pct", "monthly") + """
+, axis AS (SELECT DISTINCT month FROM monthly WHERE value IS NOT NULL), members AS (SELECT DISTINCT series_id FROM monthly)
+SELECT a.month, m.series_id, v.value AS yoy_pct FROM axis a CROSS JOIN members m
+LEFT JOIN monthly v ON v.series_id = m.series_id AND v.month = a.month"""
