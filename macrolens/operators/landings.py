@@ -95,3 +95,24 @@ def orphan_series(raw: DataFrame, catalog: DataFrame) -> DataFrame:
     )
     cols = ["series_id", "kind", "n_landings"]
     return uncatalogued.select(*cols).unionByName(no_data.select(*cols))
+
+
+# ----------------------------------------------------------------------------
+# DuckDB statements of the same results.
+# ----------------------------------------------------------------------------
+
+LANDING_SUMMARY_SQL = """
+WITH per_landing AS (
+  SELECT series_id, fetched_at, count(*) AS n_rows, count(DISTINCT seq) AS n_records
+  FROM raw_observations GROUP BY series_id, fetched_at
+)
+SELECT series_id, count(*) AS n_landings, min(fetched_at) AS first_fetched_at, max(fetched_at) AS last_fetched_at,
+  arg_max(n_records, fetched_at) AS current_records, arg_max(n_rows, fetched_at) AS current_rows
+FROM per_landing GROUP BY series_id"""
+
+ORPHAN_SERIES_SQL = """
+SELECT series_id, 'uncatalogued' AS kind, count(DISTINCT fetched_at) AS n_landings FROM raw_observations
+WHERE series_id NOT IN (SELECT series_id FROM indicators) GROUP BY series_id
+UNION ALL
+SELECT series_id, 'no_data', CAST(0 AS BIGINT) FROM indicators
+WHERE series_id NOT IN (SELECT series_id FROM raw_observations)"""

@@ -65,3 +65,41 @@ def withdrawn_dates(raw: DataFrame, catalog: DataFrame) -> DataFrame:
     return prev.join(cur.select("series_id", "date"), ["series_id", "date"], "left_anti").select(
         "series_id", "date", "old_value"
     )
+
+
+# ----------------------------------------------------------------------------
+# DuckDB statements of the same results.
+# ----------------------------------------------------------------------------
+
+from macrolens.operators.cleaning import PARSED_RECORDS_CTE as _PARSED
+
+DUPLICATE_DATES_SQL = "WITH " + _PARSED.strip() + """
+SELECT series_id, d AS date, count(DISTINCT seq) AS n_records,
+  max(CASE WHEN NOT missing THEN seq END) AS kept_seq,
+  arg_max(value, CASE WHEN NOT missing THEN seq END) AS kept_value
+FROM current_parsed WHERE d IS NOT NULL GROUP BY series_id, d HAVING count(DISTINCT seq) > 1"""
+
+TWO_LANDINGS_CTE = "WITH " + _PARSED.strip() + """
+, ranked_landings AS (
+  SELECT series_id, fetched_at, row_number() OVER (PARTITION BY series_id ORDER BY fetched_at DESC) AS landing_rank
+  FROM (SELECT DISTINCT series_id, fetched_at FROM raw_observations)
+), two AS (
+  SELECT * FROM ranked_landings WHERE landing_rank <= 2
+  AND series_id IN (SELECT series_id FROM ranked_landings WHERE landing_rank = 2)
+), two_parsed AS (
+  SELECT p.*, t.landing_rank FROM parsed p JOIN two t USING (series_id, fetched_at)
+), good AS (
+  SELECT series_id FROM two_parsed GROUP BY series_id HAVING NOT bool_or(bad)
+), last_rec AS (
+  SELECT t.series_id, t.landing_rank, t.d AS date, t.num AS value,
+    row_number() OVER (PARTITION BY t.series_id, t.landing_rank, t.d ORDER BY t.seq DESC) AS rn
+  FROM two_parsed t JOIN good USING (series_id) WHERE NOT t.missing
+), cur AS (SELECT series_id, date, value AS new_value FROM last_rec WHERE rn = 1 AND landing_rank = 1)
+, prev AS (SELECT series_id, date, value AS old_value FROM last_rec WHERE rn = 1 AND landing_rank = 2)"""
+
+LANDING_REVISIONS_SQL = TWO_LANDINGS_CTE + """
+SELECT series_id, date, old_value, new_value FROM prev JOIN cur USING (series_id, date)
+WHERE old_value IS DISTINCT FROM new_value"""
+
+WITHDRAWN_DATES_SQL = TWO_LANDINGS_CTE + """
+SELECT p.series_id, p.date, p.old_value FROM prev p ANTI JOIN cur c USING (series_id, date)"""

@@ -363,3 +363,19 @@ ROUND_METRICS_SQL = TREND_FIT_CTE + f"""
 SELECT series_id, {_round_sql('slope', 4)} AS slope, {_round_sql('r_squared', 3)} AS r_squared,
   {_round_sql('pct_change', 2)} AS pct_change, {_round_sql('p_value', 4)} AS p_value
 FROM fit"""
+
+SUMMARY_STATS_SQL = (
+    TREND_FIT_CTE.replace("WITH ", "WITH ", 1)
+    + """
+, trend AS ("""
+    + DETECT_TREND_SELECT
+    + """
+)"""
+    + RECENT_WINDOW_CTE[len(CLEAN_OBSERVATIONS_CTE):]
+    + f"""
+SELECT r.series_id, r.current, strftime(r.current_date_, '%b %Y') AS current_label, r.prev_month, r.prev_year,
+  {_round_sql('r.current - r.prev_month', 3)} AS mom_change, {_round_sql('r.current - r.prev_year', 3)} AS yoy_change,
+  {_round_sql('r.vmin', 3)} AS period_min, {_round_sql('r.vmax', 3)} AS period_max, {_round_sql('r.vmean', 3)} AS period_mean,
+  t.direction AS trend_direction, t.slope AS trend_slope, t.r_squared AS trend_r_squared, t.pct_change AS trend_pct_change
+FROM readings r LEFT JOIN trend t USING (series_id)"""
+)

@@ -189,3 +189,42 @@ def recent_table(
         "value",
         "month_rank",
     )
+
+
+# ----------------------------------------------------------------------------
+# DuckDB statements of the same results (all series, 5 years).
+# ----------------------------------------------------------------------------
+
+from macrolens.operators.summary import SUMMARY_STATS_SQL as _SUMMARY
+
+SUMMARY_CTE = _SUMMARY.replace("\nSELECT r.series_id, r.current,", "\n, summary AS (SELECT r.series_id, r.current,", 1) + ")"
+
+FORMAT_VALUE_EXPR = """CASE WHEN i.unit = 'Thousands' THEN format('{:,.1f}', s.current / 1000.0) || 'M'
+    WHEN i.unit = '%' THEN format('{:,.1f}', s.current) || '%' ELSE format('{:,.1f}', s.current) END"""
+DELTA_TEXT_EXPR = """CASE WHEN s.mom_change IS NULL THEN ''
+    ELSE (CASE WHEN s.mom_change > 0 THEN '▲' WHEN s.mom_change < 0 THEN '▼' ELSE '—' END) || ' '
+      || format('{:.2f}', abs(s.mom_change)) || (CASE WHEN i.unit = '%' THEN '%' ELSE 'pp' END) END"""
+DELTA_CLASS_EXPR = """CASE WHEN s.mom_change IS NULL THEN NULL WHEN s.mom_change = 0 THEN 'neutral'
+    WHEN (s.mom_change > 0) = NOT coalesce(i.invert_signal, false) THEN 'good' ELSE 'bad' END"""
+TREND_TEXT_EXPR = """CASE WHEN coalesce(i.invert_signal, false)
+    THEN CASE s.trend_direction WHEN 'up' THEN '▲↑ Rising' WHEN 'down' THEN '▼↓ Falling' ELSE '— Stable' END
+    ELSE CASE s.trend_direction WHEN 'up' THEN '▲ Rising' WHEN 'down' THEN '▼ Falling' ELSE '— Stable' END END"""
+TREND_CLASS_EXPR = """CASE s.trend_direction WHEN 'up' THEN CASE WHEN coalesce(i.invert_signal, false) THEN 'bad' ELSE 'good' END
+    WHEN 'down' THEN CASE WHEN coalesce(i.invert_signal, false) THEN 'good' ELSE 'bad' END ELSE 'neutral' END"""
+
+KPI_REPORT_SQL = SUMMARY_CTE + f"""
+SELECT s.series_id, i.short, {FORMAT_VALUE_EXPR} AS value_text, s.mom_change, {DELTA_TEXT_EXPR} AS delta_text,
+  {DELTA_CLASS_EXPR} AS delta_class, {TREND_TEXT_EXPR} AS trend_text, {TREND_CLASS_EXPR} AS trend_class,
+  s.current_label, CAST(i.ordinal AS BIGINT) AS ordinal
+FROM summary s JOIN indicators i USING (series_id)"""
+
+DELTA_SIGNAL_SQL = SUMMARY_CTE + f"""
+SELECT s.series_id, s.mom_change, {DELTA_TEXT_EXPR} AS delta_text, {DELTA_CLASS_EXPR} AS delta_class
+FROM summary s LEFT JOIN indicators i USING (series_id)"""
+
+FORMAT_VALUE_SQL = SUMMARY_CTE + f"""
+SELECT s.series_id, s.current, {FORMAT_VALUE_EXPR} AS value_text FROM summary s LEFT JOIN indicators i USING (series_id)"""
+
+TREND_SIGNAL_SQL = SUMMARY_CTE + f"""
+SELECT s.series_id, s.trend_direction AS direction, {TREND_TEXT_EXPR} AS trend_text, {TREND_CLASS_EXPR} AS trend_class
+FROM summary s LEFT JOIN indicators i USING (series_id)"""

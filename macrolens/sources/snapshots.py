@@ -191,3 +191,19 @@ def replay_refresh_runs(
         *STORE_COLUMNS, F.lit("kept").alias("source")
     )
     return old_rows.unionByName(new_rows)
+
+
+# ----------------------------------------------------------------------------
+# DuckDB statements of the same results (run time 2027-01-01 00:00 UTC, 12 hours).
+# ----------------------------------------------------------------------------
+
+SCAN_SNAPSHOTS_SQL = """
+SELECT series_id, fetched_at, CAST(i - 1 AS BIGINT) AS seq, records[i].date AS date, records[i].value AS value
+FROM snapshots, LATERAL generate_series(1, len(records)) AS g(i)
+WHERE records IS NOT NULL AND len(records) > 0"""
+
+STALE_SERIES_SQL = """
+SELECT i.series_id, s.fetched_at AS stored_at,
+  CAST(floor(epoch_us(TIMESTAMPTZ '2027-01-01 00:00:00+00') - epoch_us(s.fetched_at)) // 1000000 AS BIGINT) AS age_seconds
+FROM indicators i LEFT JOIN snapshots s USING (series_id)
+WHERE s.fetched_at IS NULL OR epoch_us(TIMESTAMPTZ '2027-01-01 00:00:00+00') - epoch_us(s.fetched_at) >= CAST(43200000000 AS BIGINT)"""
