@@ -204,6 +204,6 @@ WHERE records IS NOT NULL AND len(records) > 0"""
 
 STALE_SERIES_SQL = """
 SELECT i.series_id, s.fetched_at AS stored_at,
-  CAST(floor(epoch_us(TIMESTAMPTZ '2027-01-01 00:00:00+00') - epoch_us(s.fetched_at)) // 1000000 AS BIGINT) AS age_seconds
+  (epoch_us(TIMESTAMPTZ '2027-01-01 00:00:00+00') - epoch_us(s.fetched_at)) // 1000000 AS age_seconds
 FROM indicators i LEFT JOIN snapshots s USING (series_id)
 WHERE s.fetched_at IS NULL OR epoch_us(TIMESTAMPTZ '2027-01-01 00:00:00+00') - epoch_us(s.fetched_at) >= CAST(43200000000 AS BIGINT)"""
