@@ -76,7 +76,7 @@ from macrolens.operators.cleaning import PARSED_RECORDS_CTE as _PARSED
 DUPLICATE_DATES_SQL = "WITH " + _PARSED.strip() + """
 SELECT series_id, d AS date, count(DISTINCT seq) AS n_records,
   max(CASE WHEN NOT missing THEN seq END) AS kept_seq,
-  arg_max(value, CASE WHEN NOT missing THEN seq END) AS kept_value
+  max(CASE WHEN NOT missing THEN struct_pack(s := seq, v := value) END).v AS kept_value
 FROM current_parsed WHERE d IS NOT NULL GROUP BY series_id, d HAVING count(DISTINCT seq) > 1"""
 
 TWO_LANDINGS_CTE = "WITH " + _PARSED.strip() + """
