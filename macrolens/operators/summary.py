@@ -238,11 +238,66 @@ SUMMARY_COLUMNS = [
 ]
 
 
+def summary_by(
+    obs: DataFrame,
+    years: int | Column = DEFAULT_YEARS,
+    keys: list[str] | None = None,
+    trend_points: int = TREND_POINTS,
+) -> DataFrame:
+    """Summary rows per ``keys`` in one window pass and one aggregate.
+
+    The recent window is always the newest part of a series, so a value's rank
+    among all non-NULL values (newest first) is also its rank inside the
+    window.  One ranking therefore serves both the window readings and the
+    full-history trend, and the cleaned input is read once.
+    """
+    keys = keys or ["series_id"]
+    months = (years if isinstance(years, Column) else F.lit(years)) * F.lit(-12)
+    last = F.max("date").over(Window.partitionBy(*keys))
+    ranked = (
+        obs.withColumn("_cutoff", F.add_months(last, months))
+        .filter(F.col("value").isNotNull())
+        .withColumn("_rn", F.row_number().over(_newest_first(keys)))
+        .withColumn("_in", F.col("date") >= F.col("_cutoff"))
+    )
+    inside = F.col("_in")
+
+    def nth(k: int, c: str = "value") -> Column:
+        return F.max(F.when((F.col("_rn") == k) & inside, F.col(c)))
+
+    agg = ranked.groupBy(*keys).agg(
+        nth(1).alias("current"),
+        nth(1, "date").alias("_current_date"),
+        nth(2).alias("prev_month"),
+        nth(13).alias("prev_year"),
+        F.count(F.when(inside, 1)).alias("n_values"),
+        F.min(F.when(inside, F.col("value"))).alias("_min"),
+        F.max(F.when(inside, F.col("value"))).alias("_max"),
+        F.collect_list(F.when(inside, F.col("value"))).alias("_values"),
+        F.sort_array(F.collect_list(F.when(F.col("_rn") <= trend_points, F.struct("date", "value")))).alias("_pts"),
+    ).filter(F.col("n_values") > 0)
+    fitted = agg.withColumn("_fit", fit_array(F.col("_pts.value")))
+    fit_cols = [F.col(f"_fit.{c}").alias(c) for c in FIT_COLUMNS]
+    flat = fitted.select(
+        *keys,
+        "current",
+        month_label("_current_date").alias("current_label"),
+        "prev_month",
+        "prev_year",
+        round_even(F.col("current") - F.col("prev_month"), 3).alias("mom_change"),
+        round_even(F.col("current") - F.col("prev_year"), 3).alias("yoy_change"),
+        round_even("_min", 3).alias("period_min"),
+        round_even("_max", 3).alias("period_max"),
+        round_even(compensated_mean(F.col("_values")), 3).alias("period_mean"),
+        *fit_cols,
+    )
+    classified = classify(flat, prefix="trend_")
+    return classified.select(*keys, *SUMMARY_COLUMNS[1:])
+
+
 def summary_stats(obs: DataFrame, years: int = DEFAULT_YEARS, trend_points: int = TREND_POINTS) -> DataFrame:
     """The readings card numbers: window readings plus the full-history trend."""
-    readings = window_readings(obs, years).withColumn("current_label", month_label("_current_date"))
-    trend = classify(trend_fit(obs, trend_points), prefix="trend_")
-    return readings.join(trend, "series_id", "left").select(*SUMMARY_COLUMNS)
+    return summary_by(obs, years, None, trend_points)
 
 
 # ----------------------------------------------------------------------------

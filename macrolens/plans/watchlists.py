@@ -17,8 +17,7 @@ from pyspark.sql.window import Window
 
 from macrolens.operators.lookback import DEFAULT_AS_OF, DEFAULT_YEARS, first_kept_date_col, lookback_from_latest
 from macrolens.operators.panel import resample_monthly
-from macrolens.operators.summary import TREND_POINTS, classify, non_missing, trend_fit, window_readings
-from macrolens.functions.formatting import month_label
+from macrolens.operators.summary import non_missing, summary_by
 from macrolens.plans.reports import kpi_from_summary
 
 KEYS = ["series_id", "years"]
@@ -43,9 +42,7 @@ def watchlist_kpis(obs: DataFrame, catalog: DataFrame, watchlists: DataFrame, wa
     """Readings cards per (watchlist, series), each with the watchlist's lookback."""
     members = memberships(watchlists, watchlist_series)
     keyed = series_per_lookback(obs, members)
-    readings = window_readings(keyed, F.col("years"), KEYS).withColumn("current_label", month_label("_current_date"))
-    trend = classify(trend_fit(obs.join(members.select("series_id").distinct(), "series_id", "left_semi"), TREND_POINTS), prefix="trend_")
-    summary = readings.join(trend, "series_id", "left")
+    summary = summary_by(keyed, F.col("years"), KEYS)
     cards = kpi_from_summary(summary.withColumnRenamed("years", "_years"), catalog, keep=["_years"])
     return cards.join(
         members.withColumnRenamed("years", "_years"), ["series_id", "_years"]
