@@ -36,7 +36,7 @@ def duplicate_dates(current: DataFrame) -> DataFrame:
     )
 
 
-def _two_landings(raw: DataFrame, catalog: DataFrame) -> tuple[DataFrame, DataFrame]:
+def cleaned_two_landings(raw: DataFrame, catalog: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Cleaned current and previous landings of series with both loadable."""
     keys = previous_landing_keys(raw)
     pairs = keys.groupBy("series_id").agg(F.count(F.lit(1)).alias("_n")).filter("_n = 2").select("series_id")
@@ -52,7 +52,7 @@ def _two_landings(raw: DataFrame, catalog: DataFrame) -> tuple[DataFrame, DataFr
 
 def landing_revisions(raw: DataFrame, catalog: DataFrame) -> DataFrame:
     """Dates in both landings whose value changed (NULL compared as a value)."""
-    cur, prev = _two_landings(raw, catalog)
+    cur, prev = cleaned_two_landings(raw, catalog)
     both = prev.join(cur, ["series_id", "date"])
     return both.filter(~F.col("old_value").eqNullSafe(F.col("new_value"))).select(
         "series_id", "date", "old_value", "new_value"
@@ -61,7 +61,7 @@ def landing_revisions(raw: DataFrame, catalog: DataFrame) -> DataFrame:
 
 def withdrawn_dates(raw: DataFrame, catalog: DataFrame) -> DataFrame:
     """Dates the previous landing carried and the current one no longer does."""
-    cur, prev = _two_landings(raw, catalog)
+    cur, prev = cleaned_two_landings(raw, catalog)
     return prev.join(cur.select("series_id", "date"), ["series_id", "date"], "left_anti").select(
         "series_id", "date", "old_value"
     )

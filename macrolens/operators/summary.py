@@ -434,3 +434,21 @@ SELECT r.series_id, r.current, strftime(r.current_date_, '%b %Y') AS current_lab
   t.direction AS trend_direction, t.slope AS trend_slope, t.r_squared AS trend_r_squared, t.pct_change AS trend_pct_change
 FROM readings r LEFT JOIN trend t USING (series_id)"""
 )
+
+DATE_LABELS_SQL = CLEAN_OBSERVATIONS_CTE + """
+SELECT series_id, date, strftime(date, '%b %Y') AS month_label, strftime(date, '%Y-%m') AS month_key FROM clean"""
+
+CATEGORY_TREND_COUNTS_SQL = TREND_FIT_CTE + """
+, trend AS (""" + DETECT_TREND_SELECT + """
+), grouped AS (
+  SELECT o.category, s.series_id
+  FROM (SELECT DISTINCT series_id FROM clean) s
+  JOIN indicators i USING (series_id) JOIN category_order o ON o.category = i.category
+), counts AS (
+  SELECT g.category, count(*) FILTER (WHERE t.direction = 'up') AS n_up,
+    count(*) FILTER (WHERE t.direction = 'down') AS n_down, count(*) FILTER (WHERE t.direction = 'flat') AS n_flat
+  FROM grouped g JOIN trend t USING (series_id) GROUP BY g.category
+)
+SELECT o.category, o.category_rank, coalesce(c.n_up, 0) AS n_up, coalesce(c.n_down, 0) AS n_down,
+  coalesce(c.n_flat, 0) AS n_flat
+FROM category_order o LEFT JOIN counts c USING (category)"""

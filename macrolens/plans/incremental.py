@@ -1,0 +1,95 @@
+"""Keep the observations table current from newly landed records only.
+
+Each run receives the landings added since the previous run.  Landings
+already processed are skipped (a processed-landings log makes reruns
+idempotent); of the rest, a series is rewritten whole only when a landing
+newer than its current one arrived, so late arrivals of older landings
+change nothing and untouched series are never rewritten.  Observations and
+load status live in versioned series tables (``sources.store``): a run
+appends the rewritten series as a new version, so its cost follows the
+change rather than the size of the table.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from macrolens.operators import cleaning, landings
+from macrolens.sources import store
+
+OBSERVATIONS_SCHEMA = "series_id string, date date, value double, yoy_pct double, series_name string"
+STATUS_SCHEMA = (
+    "series_id string, fetched_at timestamp, ok boolean, reason string, n_records bigint, n_bad bigint"
+)
+
+
+class ObservationStore:
+    """Paths of the maintained tables under one state folder."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.observations = f"{self.root}/observations"
+        self.status = f"{self.root}/load_status"
+        self.processed = f"{self.root}/processed_landings"
+
+    def read_observations(self) -> DataFrame:
+        return store.read_current(self.spark, self.observations, OBSERVATIONS_SCHEMA)
+
+    def read_status(self) -> DataFrame:
+        return store.read_current(self.spark, self.status, STATUS_SCHEMA)
+
+    def read_processed(self) -> DataFrame | None:
+        if not store._exists(self.spark, self.processed):
+            return None
+        return self.spark.read.parquet(self.processed).select("series_id", "fetched_at")
+
+
+def apply_landings(new_raw: DataFrame, catalog: DataFrame, state: ObservationStore) -> int:
+    """Process one batch of landed rows; returns the number of series rewritten."""
+    spark = state.spark
+    arrived = new_raw.select(*landings.LANDING_KEY).distinct()
+    processed = state.read_processed()
+    unseen = arrived if processed is None else arrived.join(processed, landings.LANDING_KEY, "left_anti")
+    version = store.max_version_folder(spark, f"{state.root}/runs") + 1
+    # Record what this run sees before deciding, so the decision is made over
+    # a fixed set even if the source keeps growing while the run is going.
+    unseen_path = f"{state.root}/runs/version={version}"
+    unseen.write.mode("overwrite").parquet(unseen_path)
+    unseen = spark.read.parquet(unseen_path)
+    if unseen.isEmpty():
+        return 0
+    newest = landings.current_landing_keys(unseen)
+    current = state.read_status().select("series_id", F.col("fetched_at").alias("_cur"))
+    newer = newest.join(current, "series_id", "left").filter(
+        F.col("_cur").isNull() | (F.col("fetched_at") > F.col("_cur"))
+    ).select(*landings.LANDING_KEY)
+    newer_path = f"{state.root}/rewrites/version={version}"
+    newer.write.mode("overwrite").parquet(newer_path)
+    newer = spark.read.parquet(newer_path)
+    rows = landings.by_series(new_raw.join(newer, landings.LANDING_KEY, "left_semi"))
+    store.write_version(cleaning.clean_landings(rows, catalog), newer, state.observations, version)
+    store.write_version(cleaning.load_status(rows), newer, state.status, version)
+    unseen.write.mode("overwrite").parquet(f"{state.processed}/version={version}")
+    return newer.count()
+
+
+def arrival_batches(raw: DataFrame, n_batches: int) -> list[DataFrame]:
+    """Split a landed log into ``n_batches`` groups of whole landings, in arrival order.
+
+    A landing's arrival position is the stored position of its first row; the
+    cut points are approximate quantiles of those positions (one aggregate).
+    """
+    positioned = raw.withColumn("_pos", F.monotonically_increasing_id())
+    first = positioned.groupBy(*landings.LANDING_KEY).agg(F.min("_pos").alias("_first"))
+    if n_batches <= 1:
+        return [raw]
+    cuts = first.select(
+        F.percentile_approx("_first", [k / n_batches for k in range(1, n_batches)], 10000).alias("q")
+    ).first()["q"]
+    bucket = F.lit(0)
+    for c in cuts:
+        bucket = bucket + (F.col("_first") > F.lit(c)).cast("int")
+    tagged = positioned.join(first.withColumn("_b", bucket).select(*landings.LANDING_KEY, "_b"), landings.LANDING_KEY)
+    return [tagged.filter(F.col("_b") == b).drop("_pos", "_b") for b in range(n_batches)]

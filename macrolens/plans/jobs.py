@@ -438,3 +438,55 @@ def run_load_from_snapshots(spark: SparkSession, root: str) -> DataFrame:
 
 def run_replay_refresh_runs(spark: SparkSession, root: str) -> DataFrame:
     return snap.replay_refresh_runs(T.snapshots(spark, root), T.payloads(spark, root), REPLAY_START, REPLAY_END)
+
+
+# ----------------------------------------------------------------------------
+# Incremental, streaming, resumable and forecasting jobs
+# ----------------------------------------------------------------------------
+
+INCREMENTAL_RUNS = 4
+
+
+def run_incremental_observations(spark: SparkSession, root: str) -> DataFrame:
+    """Replays the landed log in arrival order as several incremental runs, then a rerun."""
+    from macrolens.plans.incremental import ObservationStore, apply_landings, arrival_batches
+
+    state = ObservationStore(spark, run_folder(spark, "incremental_observations"))
+    catalog = T.indicators(spark, root)
+    batches = arrival_batches(T.raw_observations(spark, root), INCREMENTAL_RUNS)
+    for batch in batches:
+        apply_landings(batch, catalog, state)
+    apply_landings(batches[-1], catalog, state)
+    return state.read_observations()
+
+
+def _raw_stream_source(root: str) -> str:
+    return T.table_path(root, "raw_observations").replace(".parquet", "*.parquet")
+
+
+def run_stream_observations(spark: SparkSession, root: str) -> DataFrame:
+    from macrolens.streaming.observations import run_stream
+
+    state = run_stream(spark, _raw_stream_source(root), T.indicators(spark, root), run_folder(spark, "stream_observations"))
+    return state.read_observations()
+
+
+def run_stream_latest_values(spark: SparkSession, root: str) -> DataFrame:
+    from macrolens.streaming.observations import run_stream
+
+    state = run_stream(spark, _raw_stream_source(root), T.indicators(spark, root), run_folder(spark, "stream_latest_values"))
+    return state.read_latest()
+
+
+def run_resume_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """Refreshes the store in chunks under a folder named for the inputs, resuming if present."""
+    from macrolens.plans.refresh import resumable_refresh, run_key
+
+    run_dir = run_folder(spark, "resume_refresh", run_key(root, DEFAULT_AS_OF.isoformat(), snap.DEFAULT_TTL, False))
+    return resumable_refresh(spark, T.snapshots(spark, root), T.payloads(spark, root), run_dir)
+
+
+def run_forecast_series(spark: SparkSession, root: str) -> DataFrame:
+    from macrolens.operators.forecast import forecast_series
+
+    return forecast_series(clean_observations(spark, root))

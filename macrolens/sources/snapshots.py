@@ -81,27 +81,25 @@ def stale_series(
     )
 
 
-def refresh_store(
+def refresh_plan(
     snapshots: DataFrame,
     payloads: DataFrame,
     as_of: datetime = DEFAULT_AS_OF,
     ttl: timedelta = DEFAULT_TTL,
     force: bool = False,
 ) -> DataFrame:
-    """The store after one refresh at ``as_of``, with ``source`` kept, replaced or new.
+    """Per series: ``source`` (kept, replaced, new), its new ``fetched_at`` and the chosen ``fetch_id``.
 
     Fresh snapshots stay unless ``force``.  Others take the newest usable
     response fetched after the snapshot (any, for a series without one); when
     there is none, the old snapshot stays, so a failed fetch never loses data.
     """
-    snap = snapshots.select("series_id", F.col("fetched_at").alias("_s_fa"), F.col("records").alias("_s_rec"))
+    snap = snapshots.select("series_id", F.col("fetched_at").alias("_s_fa"))
     usable = usable_responses(payloads).filter(F.col("fetched_at") <= as_of_literal(as_of))
-    newer = usable.join(snap.select("series_id", "_s_fa"), "series_id", "left").filter(
+    newer = usable.join(snap, "series_id", "left").filter(
         F.col("_s_fa").isNull() | (F.col("fetched_at") > F.col("_s_fa"))
     ).select("fetch_id", "series_id", "fetched_at")
-    best = records_of(newest_by_series(newer), payloads).select(
-        "series_id", F.col("fetched_at").alias("_n_fa"), F.col("records").alias("_n_rec")
-    )
+    best = newest_by_series(newer).select("series_id", F.col("fetched_at").alias("_n_fa"), "fetch_id")
     both = snap.join(best, "series_id", "full")
     fresh = F.col("_s_fa").isNotNull() & (
         (F.unix_micros(as_of_literal(as_of)) - F.unix_micros(F.col("_s_fa"))) < F.lit(_micros(ttl))
@@ -114,12 +112,33 @@ def refresh_store(
     )
     return both.select(
         "series_id",
-        F.when(keep_old, F.col("_s_fa")).otherwise(F.col("_n_fa")).alias("fetched_at"),
-        F.when(keep_old, F.col("_s_rec")).otherwise(F.col("_n_rec")).alias("records"),
         source.alias("source"),
+        F.when(keep_old, F.col("_s_fa")).otherwise(F.col("_n_fa")).alias("fetched_at"),
+        F.when(keep_old, F.lit(None).cast("long")).otherwise(F.col("fetch_id")).alias("fetch_id"),
     )
 
 
+def store_rows(plan: DataFrame, snapshots: DataFrame, payloads: DataFrame) -> DataFrame:
+    """Store rows for a refresh plan: old rows for kept series, parsed responses for the rest."""
+    kept = plan.filter(F.col("source") == "kept").select("series_id", "source").join(
+        snapshots.select(*STORE_COLUMNS), "series_id"
+    )
+    taken = plan.filter(F.col("source") != "kept").select("series_id", "source", "fetched_at", "fetch_id")
+    fresh_rows = records_of(taken, payloads).select(*STORE_COLUMNS, "source")
+    return kept.select(*STORE_COLUMNS, "source").unionByName(fresh_rows)
+
+
+def refresh_store(
+    snapshots: DataFrame,
+    payloads: DataFrame,
+    as_of: datetime = DEFAULT_AS_OF,
+    ttl: timedelta = DEFAULT_TTL,
+    force: bool = False,
+) -> DataFrame:
+    """The store after one refresh at ``as_of``, with ``source`` kept, replaced or new."""
+    return store_rows(refresh_plan(snapshots, payloads, as_of, ttl, force), snapshots, payloads)
+
+
 def _replay_fold(start_us: int, step_us: int, ttl_us: int):
     """Per-series fold over run windows: which window's response each run takes."""
 
