@@ -490,3 +490,9 @@ def run_forecast_series(spark: SparkSession, root: str) -> DataFrame:
     from macrolens.operators.forecast import forecast_series
 
     return forecast_series(clean_observations(spark, root))
+
+
+def run_series_frequency(spark: SparkSession, root: str) -> DataFrame:
+    from macrolens.operators.frequency import series_frequency
+
+    return series_frequency(clean_observations(spark, root))
