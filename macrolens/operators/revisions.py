@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from macrolens.functions.parsing import is_missing, parse_date
 from macrolens.operators.cleaning import clean_landings, landing_verdicts
 from macrolens.operators.landings import LANDING_KEY, by_series, previous_landing_keys
+from macrolens.session import materialize
 from macrolens.operators.cleaning import PARSED_RECORDS_CTE as _PARSED
 
 
@@ -45,7 +46,7 @@ def cleaned_two_landings(raw: DataFrame, catalog: DataFrame) -> tuple[DataFrame,
     rows = by_series(raw.join(keys.select(*LANDING_KEY), LANDING_KEY, "left_semi"))
     rejected = landing_verdicts(rows).filter(F.col("n_bad") > 0).select("series_id").distinct()
     cleaned = clean_landings(rows, catalog, keep_landing=True).join(rejected, "series_id", "left_anti")
-    ranked = cleaned.join(keys, LANDING_KEY)
+    ranked = materialize(cleaned.join(keys, LANDING_KEY))
     cur = ranked.filter("landing_rank = 1").select("series_id", "date", F.col("value").alias("new_value"))
     prev = ranked.filter("landing_rank = 2").select("series_id", "date", F.col("value").alias("old_value"))
     return cur, prev

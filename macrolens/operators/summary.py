@@ -101,14 +101,15 @@ def trend_fit(obs: DataFrame, n: int = TREND_POINTS) -> DataFrame:
     Every series of ``obs`` gets a row, including series whose values are all
     NULL (``n_points`` 0).
     """
-    points = last_n(obs, n).groupBy("series_id").agg(
-        F.sort_array(F.collect_list(F.struct("date", "value"))).alias("_pts")
-    )
-    ids = obs.select("series_id").distinct()
-    fitted = ids.join(points, "series_id", "left").select(
-        "series_id",
-        fit_array(F.coalesce(F.col("_pts.value"), F.array().cast("array<double>"))).alias("_fit"),
+    # One pass: non-NULL values rank first (newest first), so a series whose
+    # values are all NULL still reaches the aggregate, with no points.
+    order = Window.partitionBy("series_id").orderBy(F.col("value").isNull(), F.desc("date"))
+    ranked = obs.select("series_id", "date", "value").withColumn("_rn", F.row_number().over(order))
+    keep = F.col("value").isNotNull() & (F.col("_rn") <= n)
+    points = ranked.groupBy("series_id").agg(
+        F.sort_array(F.collect_list(F.when(keep, F.struct("date", "value")))).alias("_pts")
     )
+    fitted = points.select("series_id", fit_array(F.col("_pts.value")).alias("_fit"))
     return fitted.select("series_id", *[F.col(f"_fit.{c}").alias(c) for c in FIT_COLUMNS])
 
 

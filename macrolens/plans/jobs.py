@@ -18,7 +18,7 @@ from macrolens.operators import catalog as cat_ops
 from macrolens.operators import changes, cleaning, correlation, intervals, landings, lookback, panel, summary
 from macrolens.operators.revisions import landing_revisions, withdrawn_dates
 from macrolens.plans import reports, watchlists
-from macrolens.session import run_folder
+from macrolens.session import materialize, run_folder
 from macrolens.sources import payloads as pay
 from macrolens.sources import snapshots as snap
 from macrolens.sources import store
@@ -237,11 +237,11 @@ def run_resample_monthly(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_align_outer(spark: SparkSession, root: str) -> DataFrame:
-    return panel.align_outer(panel.resample_monthly(clean_observations(spark, root)))
+    return panel.align_outer(materialize(panel.resample_monthly(clean_observations(spark, root))))
 
 
 def run_align_complete(spark: SparkSession, root: str) -> DataFrame:
-    return panel.align_complete(panel.resample_monthly(clean_observations(spark, root)))
+    return panel.align_complete(materialize(panel.resample_monthly(clean_observations(spark, root))))
 
 
 def run_recent_months(spark: SparkSession, root: str) -> DataFrame:

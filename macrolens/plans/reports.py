@@ -27,7 +27,8 @@ from macrolens.operators.lookback import (
     select_series,
 )
 from macrolens.operators.panel import align_outer, drop_empty_months, recent_months, resample_monthly
-from macrolens.operators.summary import non_missing, summary_stats
+from macrolens.operators.summary import summary_stats
+from macrolens.session import materialize
 from macrolens.operators.summary import SUMMARY_STATS_SQL as _SUMMARY
 
 Ids = Iterable[str] | DataFrame | None
@@ -86,7 +87,7 @@ def series_report(
     width: float = BAND_WIDTH,
 ) -> DataFrame:
     """Chart rows: windowed observations by category, with optional bands and marks."""
-    chosen = select_series(obs, ids)
+    chosen = materialize(select_series(obs, ids))
     grouped = group_by_category(displayed_series(chosen), catalog, categories)
     visible = lookback_as_of(chosen.join(grouped, "series_id"), as_of, years)
     if show_rolling:
@@ -123,16 +124,22 @@ def series_report(
 def yoy_panel(obs: DataFrame, as_of: datetime = DEFAULT_AS_OF, years: int = DEFAULT_YEARS, ids: Ids = None) -> DataFrame:
     """Monthly year-over-year change on one month axis; all-NULL months dropped."""
     visible = lookback_as_of(select_series(obs, ids), as_of, years)
-    monthly = resample_monthly(visible, "yoy_pct")
+    monthly = materialize(resample_monthly(visible, "yoy_pct"))
     panel = drop_empty_months(align_outer(monthly))
     return panel.select("month", "series_id", F.col("value").alias("yoy_pct"))
 
 
 def correlation_inputs(obs: DataFrame, ids: Ids = None, years: int = DEFAULT_YEARS) -> tuple[DataFrame, DataFrame]:
-    """(monthly values over each series' recent window, chosen series with rows)."""
+    """(monthly values over each series' recent window, chosen series with rows).
+
+    NULL values stay in the window: a month they alone fill has no value and
+    can never be complete, so the kept months are those of the NULL-free
+    window, while every chosen series with rows keeps at least one month and
+    so the member list comes from the same stored table.
+    """
     chosen = select_series(obs, ids)
-    members = chosen.select("series_id").distinct()
-    monthly = resample_monthly(non_missing(lookback_from_latest(chosen, years)))
+    monthly = materialize(resample_monthly(lookback_from_latest(chosen, years)))
+    members = monthly.select("series_id").distinct()
     return monthly, members
 
 
@@ -169,7 +176,7 @@ def recent_panel(
 ) -> DataFrame:
     """The ``n`` newest months of the aligned monthly values, newest first."""
     visible = lookback_as_of(select_series(obs, ids), as_of, years)
-    return recent_months(align_outer(resample_monthly(visible)), n)
+    return recent_months(align_outer(materialize(resample_monthly(visible))), n)
 
 
 def recent_table(

@@ -17,8 +17,9 @@ from pyspark.sql.window import Window
 
 from macrolens.operators.lookback import DEFAULT_AS_OF, DEFAULT_YEARS, first_kept_date_col, lookback_from_latest
 from macrolens.operators.panel import resample_monthly
-from macrolens.operators.summary import non_missing, summary_by
+from macrolens.operators.summary import summary_by
 from macrolens.plans.reports import kpi_from_summary
+from macrolens.session import materialize
 
 KEYS = ["series_id", "years"]
 
@@ -51,12 +52,12 @@ def watchlist_kpis(obs: DataFrame, catalog: DataFrame, watchlists: DataFrame, wa
 
 def watchlist_correlations(obs: DataFrame, watchlists: DataFrame, watchlist_series: DataFrame, min_series: int = 3) -> DataFrame:
     """Listwise correlation table of every watchlist with at least ``min_series`` series."""
-    members = memberships(watchlists, watchlist_series).join(
-        obs.select("series_id").distinct(), "series_id", "left_semi"
-    )
-    keyed = series_per_lookback(obs, members)
-    recent = non_missing(lookback_from_latest(keyed, F.col("years"), KEYS))
-    monthly = resample_monthly(recent, "value", KEYS)
+    chosen = memberships(watchlists, watchlist_series)
+    keyed = series_per_lookback(obs, chosen)
+    # NULL values stay in the window: months they alone fill can never be
+    # complete, and every series with rows keeps a row to be counted by.
+    monthly = materialize(resample_monthly(lookback_from_latest(keyed, F.col("years"), KEYS), "value", KEYS))
+    members = chosen.join(monthly.select(*KEYS).distinct(), KEYS, "left_semi")
     sized = members.withColumn(
         "_n", F.count(F.lit(1)).over(Window.partitionBy("watchlist_id"))
     ).filter(F.col("_n") >= min_series)
@@ -119,7 +120,7 @@ def watchlist_yoy_panels(
     members = memberships(watchlists, watchlist_series)
     keyed = series_per_lookback(obs, members)
     visible = keyed.filter(F.col("date") >= first_kept_date_col(as_of, F.col("years")))
-    monthly = resample_monthly(visible, "yoy_pct", KEYS)
+    monthly = materialize(resample_monthly(visible, "yoy_pct", KEYS))
     present = members.join(monthly.select(*KEYS).distinct(), KEYS, "left_semi")
     per_wl = present.join(monthly, KEYS)
     months = per_wl.filter(F.col("value").isNotNull()).select("watchlist_id", "month").distinct()

@@ -80,3 +80,15 @@ def run_folder(spark: SparkSession, job: str, run_id: str | None = None) -> str:
     """A folder for one run of one job under the work root."""
     run_id = run_id or uuid.uuid4().hex[:12]
     return os.path.join(work_root(spark), "macrolens", job, run_id)
+
+
+def materialize(df):
+    """Checkpoint ``df`` to the shared folder and return the stored copy.
+
+    Used where one intermediate feeds several branches of a plan: each branch
+    would otherwise recompute it (branches prune columns differently, so their
+    exchanges cannot be shared), and the stored copy also cuts the lineage, so
+    a lost executor is recovered from the checkpoint rather than the raw log.
+    """
+    work_root(df.sparkSession)
+    return df.checkpoint(eager=True)
