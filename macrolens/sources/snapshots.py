@@ -226,3 +226,28 @@ SELECT i.series_id, s.fetched_at AS stored_at,
   (epoch_us(TIMESTAMPTZ '2027-01-01 00:00:00+00') - epoch_us(s.fetched_at)) // 1000000 AS age_seconds
 FROM indicators i LEFT JOIN snapshots s USING (series_id)
 WHERE s.fetched_at IS NULL OR epoch_us(TIMESTAMPTZ '2027-01-01 00:00:00+00') - epoch_us(s.fetched_at) >= CAST(43200000000 AS BIGINT)"""
+
+
+def read_json_snapshots(spark, folder: str) -> DataFrame:
+    """A snapshot store from a folder of ``<series_id>.json`` files.
+
+    Each file holds one series' raw history as a JSON array of records with
+    ``date`` and ``value``; the file name gives the series and the file's
+    modification time its ``fetched_at``.  Files are read whole (one row per
+    file) and parsed with a declared schema, so this imports a per-series file
+    cache into the same table shape the store uses.  Unparseable files give a
+    NULL ``records`` array, which loading then rejects.
+    """
+    files = spark.read.text(f"{folder.rstrip('/')}/*.json", wholetext=True).select(
+        "value", "_metadata.file_name", "_metadata.file_modification_time"
+    )
+    return files.select(
+        F.regexp_replace("file_name", r"\.json$", "").alias("series_id"),
+        F.col("file_modification_time").alias("fetched_at"),
+        F.from_json("value", RECORDS_TYPE).alias("records"),
+    )
+
+
+def write_json_snapshots(store: DataFrame, folder: str) -> None:
+    """Write a store as JSON lines partitioned by series (one folder per series)."""
+    store.select("series_id", "fetched_at", "records").write.mode("overwrite").partitionBy("series_id").json(folder)

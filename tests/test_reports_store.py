@@ -213,3 +213,22 @@ def test_replay_matches_step_by_step_simulation(spark):
     for sid, (fa, val) in state.items():
         assert got[sid]["records"][0]["value"] == val
     assert got["A"]["source"] == "replaced" and got["B"]["source"] == "new"
+
+
+def test_json_snapshot_files_read_as_store(spark, scratch):
+    import os
+
+    from macrolens.operators import cleaning, landings
+
+    # Made-up cache files for the test: one good series, one truncated file.
+    with open(os.path.join(scratch, "A.json"), "w") as f:
+        json.dump([{"date": "2020-01-01", "value": "1"}, {"date": "2020-02-01", "value": "."}, {"date": "2020-03-01", "value": "3"}], f)
+    with open(os.path.join(scratch, "B.json"), "w") as f:
+        f.write('[{"date": "2020-01-01", "val')
+    store = snap.read_json_snapshots(spark, scratch)
+    rows = {r["series_id"]: r for r in store.collect()}
+    assert set(rows) == {"A", "B"}
+    assert [(x["date"], x["value"]) for x in rows["A"]["records"]] == [("2020-01-01", "1"), ("2020-02-01", "."), ("2020-03-01", "3")]
+    assert rows["B"]["records"] is None
+    obs = cleaning.clean_landings(landings.by_series(snap.scan_snapshots(store)), catalog(spark)).collect()
+    assert sorted((r["series_id"], r["value"]) for r in obs) == [("A", 1.0), ("A", 3.0)]
