@@ -283,3 +283,39 @@ QUARANTINE_RECORDS_SQL = (
 SELECT series_id, fetched_at, seq, date, value, CASE WHEN bad_date THEN 'bad_date' ELSE 'bad_value' END AS reason
 FROM current_parsed WHERE bad"""
 )
+
+
+def clean_cte(landing_sql: str) -> str:
+    """A WITH clause defining ``clean`` from ``landing_sql``: one landing's records per series.
+
+    ``landing_sql`` selects (series_id, fetched_at, seq, date, value).
+    """
+    return f"""WITH landing AS (
+{landing_sql}
+), landing_parsed AS (
+  SELECT DISTINCT series_id, fetched_at, seq, date, value,
+    CASE WHEN regexp_full_match(date, '{_DATE_RE}') THEN CAST(try_strptime(date, '%Y-%m-%d') AS DATE) END AS d,
+    coalesce(value = '.', false) AS missing,
+    CASE WHEN regexp_full_match(value, '{_NUMBER_RE}') AND isfinite(try_cast(trim(value) AS DOUBLE))
+         THEN try_cast(trim(value) AS DOUBLE) END AS num,
+    (value IS NULL OR value = '.' OR trim(value) IN ('NaN', 'Infinity', '-Infinity')
+      OR regexp_full_match(value, '{_NUMBER_RE}')) AS wellformed
+  FROM landing
+), landing_flagged AS (
+  SELECT *, (d IS NULL OR NOT wellformed) AS bad FROM landing_parsed
+), loadable AS (
+  SELECT series_id FROM landing_flagged GROUP BY series_id HAVING NOT bool_or(bad)
+), last_record AS (
+  SELECT c.series_id, c.d AS date, c.num AS value,
+    row_number() OVER (PARTITION BY c.series_id, c.d ORDER BY c.seq DESC) AS rn
+  FROM landing_flagged c JOIN loadable USING (series_id) WHERE NOT c.missing
+), dated AS (
+  SELECT series_id, date, value FROM last_record WHERE rn = 1
+), clean AS (
+  SELECT o.series_id, o.date, o.value,
+    CASE WHEN i.unit = '%' THEN o.value - lag(o.value, 12) OVER w
+         WHEN lag(o.value, 12) OVER w <> 0 THEN (o.value / lag(o.value, 12) OVER w - 1) * 100 END AS yoy_pct,
+    coalesce(i.short, o.series_id) AS series_name
+  FROM dated o LEFT JOIN indicators i USING (series_id)
+  WINDOW w AS (PARTITION BY o.series_id ORDER BY o.date)
+)"""

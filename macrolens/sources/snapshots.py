@@ -17,7 +17,9 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from macrolens.operators.cleaning import CURRENT_LANDINGS_SQL, clean_cte
 from macrolens.operators.lookback import DEFAULT_AS_OF, as_of_literal, as_utc
+from macrolens.sources.payloads import PAYLOAD_CHECKS_CTE, RECORDS_JSON
 from macrolens.sources.payloads import RECORDS_TYPE, newest_by_series, records_of, usable_responses
 
 DEFAULT_TTL = timedelta(hours=12)
@@ -251,3 +253,44 @@ def read_json_snapshots(spark, folder: str) -> DataFrame:
 def write_json_snapshots(store: DataFrame, folder: str) -> None:
     """Write a store as JSON lines partitioned by series (one folder per series)."""
     store.select("series_id", "fetched_at", "records").write.mode("overwrite").partitionBy("series_id").json(folder)
+
+
+# Refresh at 2027-01-01 00:00 UTC with a 12-hour lifetime, not forced.
+REFRESHED_STORE_SQL = PAYLOAD_CHECKS_CTE + f"""
+, snap AS (SELECT series_id, fetched_at AS s_fa, records AS s_rec FROM snapshots)
+, cand AS (
+  SELECT c.fetch_id, c.series_id, c.fetched_at, c.body FROM checked c LEFT JOIN snap s USING (series_id)
+  WHERE c.reason IS NULL AND c.fetched_at <= TIMESTAMPTZ '2027-01-01 00:00:00+00'
+    AND (s.s_fa IS NULL OR c.fetched_at > s.s_fa)
+), ranked AS (
+  SELECT series_id, fetched_at AS n_fa, {RECORDS_JSON} AS n_rec,
+    row_number() OVER (PARTITION BY series_id ORDER BY fetched_at DESC, fetch_id DESC) AS rn
+  FROM cand
+), newest AS (SELECT series_id, n_fa, n_rec FROM ranked WHERE rn = 1)
+, paired AS (SELECT * FROM snap FULL JOIN newest USING (series_id))
+, decided AS (
+  SELECT *, ((s_fa IS NOT NULL AND epoch_us(TIMESTAMPTZ '2027-01-01 00:00:00+00') - epoch_us(s_fa) < CAST(43200000000 AS BIGINT))
+             OR n_fa IS NULL) AS keep
+  FROM paired
+), refreshed AS (
+  SELECT series_id, CASE WHEN keep THEN s_fa ELSE n_fa END AS fetched_at,
+    CASE WHEN keep THEN s_rec ELSE n_rec END AS records,
+    CASE WHEN keep THEN 'kept' WHEN s_fa IS NOT NULL THEN 'replaced' ELSE 'new' END AS source
+  FROM decided
+)"""
+
+REFRESH_STORE_SQL = REFRESHED_STORE_SQL + "\nSELECT series_id, fetched_at, records, source FROM refreshed"
+
+REFRESH_SERIES_SQL = clean_cte(
+    REFRESHED_STORE_SQL
+    + """
+SELECT series_id, fetched_at, CAST(i - 1 AS BIGINT) AS seq, records[i].date AS date, records[i].value AS value
+FROM refreshed, LATERAL generate_series(1, len(records)) AS g(i) WHERE records IS NOT NULL AND len(records) > 0"""
+) + "\nSELECT series_id, date, value, yoy_pct, series_name FROM clean"
+
+LOAD_FROM_SNAPSHOTS_SQL = clean_cte(SCAN_SNAPSHOTS_SQL) + "\nSELECT series_id, date, value, yoy_pct, series_name FROM clean"
+
+WRITE_SNAPSHOTS_SQL = f"""
+WITH current AS ({CURRENT_LANDINGS_SQL})
+SELECT series_id, fetched_at, list({{'date': date, 'value': value}} ORDER BY seq) AS records
+FROM current GROUP BY series_id, fetched_at"""
