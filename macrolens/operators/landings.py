@@ -19,6 +19,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from macrolens.session import materialize
+
 RECORD_KEY = ["series_id", "fetched_at", "seq"]
 LANDING_KEY = ["series_id", "fetched_at"]
 
@@ -46,9 +48,24 @@ def by_series(df: DataFrame) -> DataFrame:
     return df.repartition("series_id")
 
 
+# Largest number of landing keys (one per series) shipped to every task.
+BROADCAST_KEY_ROWS = 2_000_000
+
+
+def checked_keys(keys: DataFrame, max_rows: int = BROADCAST_KEY_ROWS) -> DataFrame:
+    """``keys`` stored once and broadcast when its counted size allows.
+
+    The count is exact because the keys are checkpointed first; beyond the
+    bound the join falls back to a shuffle join on the full key, which spreads
+    a frequently landed series over its landings.
+    """
+    stored = materialize(keys)
+    return F.broadcast(stored) if stored.count() <= max_rows else stored
+
+
 def newest_landing_rows(raw: DataFrame) -> DataFrame:
     """Rows of each series' newest landing (repeats kept), partitioned by series."""
-    keys = current_landing_keys(raw)
+    keys = checked_keys(current_landing_keys(raw))
     return by_series(raw.join(keys, LANDING_KEY, "left_semi"))
 
 
