@@ -453,3 +453,46 @@ CATEGORY_TREND_COUNTS_SQL = TREND_FIT_CTE + """
 SELECT o.category, o.category_rank, coalesce(c.n_up, 0) AS n_up, coalesce(c.n_down, 0) AS n_down,
   coalesce(c.n_flat, 0) AS n_flat
 FROM category_order o LEFT JOIN counts c USING (category)"""
+
+# Trend as it stood at each non-NULL observation: a sliding frame of 6 values,
+# fitted with the same two-pass sums (left folds) as the Spark job, so exact
+# display-rounding ties fall the same way.
+ROLLING_TREND_HISTORY_SQL = CLEAN_OBSERVATIONS_CTE + f"""
+, nn AS (
+  SELECT series_id, date, value, list(value) OVER w AS ys
+  FROM clean WHERE value IS NOT NULL
+  WINDOW w AS (PARTITION BY series_id ORDER BY date ROWS BETWEEN 5 PRECEDING AND CURRENT ROW)
+), m AS (
+  SELECT *, len(ys) AS n, list_reduce(ys, lambda a, b: a + b) / len(ys) AS yb, (len(ys) - 1) / 2.0 AS xb FROM nn
+), f0 AS (
+  SELECT series_id, date, n,
+    list_reduce(list_transform(ys, lambda y, i: (i - 1 - xb) * (y - yb)), lambda a, b: a + b) AS sxy,
+    n * (n * n - 1) / 12.0 AS sxx,
+    list_reduce(list_transform(ys, lambda y: (y - yb) * (y - yb)), lambda a, b: a + b) AS syy,
+    list_min(ys) AS vmin, list_max(ys) AS vmax, ys[1] AS first_v, ys[-1] AS last_v
+  FROM m
+), f0b AS (
+  SELECT *, sxy / sxx AS slope0 FROM f0
+), f1 AS (
+  SELECT *, vmin = vmax AS const, least(sxy * sxy / nullif(sxx * syy, 0), 1.0) AS r2_0 FROM f0b
+), f2 AS (
+  SELECT *, CASE WHEN const THEN 0.0 ELSE r2_0 END AS r2 FROM f1
+), fit AS (
+  SELECT series_id, date, CAST(n AS INTEGER) AS n_points,
+    CASE WHEN n >= 3 THEN CASE WHEN const THEN 0.0 ELSE slope0 END END AS slope,
+    CASE WHEN n >= 3 THEN r2 END AS r_squared,
+    CASE WHEN n >= 3 THEN CASE WHEN const THEN 1.0 ELSE greatest(least(
+      CASE n
+        WHEN 3 THEN 1 - 2 / pi() * asin(sqrt(r2))
+        WHEN 4 THEN 1 - sqrt(r2)
+        WHEN 5 THEN 1 - 2 / pi() * (asin(sqrt(r2)) + sqrt(r2) * sqrt(1 - r2))
+        ELSE 1 - sqrt(r2) * (1 + (1 - r2) / 2) END, 1.0), 0.0) END END AS p_value,
+    CASE WHEN n >= 3 THEN CASE WHEN const THEN 0.0 WHEN first_v <> 0 THEN (last_v - first_v) / abs(first_v) * 100 END END AS pct_change
+  FROM f2
+)
+SELECT series_id, date,
+  CASE WHEN n_points < 3 OR p_value > 0.10 OR r_squared < 0.3 THEN 'flat' WHEN slope > 0 THEN 'up' ELSE 'down' END AS direction,
+  CASE WHEN n_points < 3 THEN 0.0 ELSE {_round_sql('slope', 4)} END AS slope,
+  CASE WHEN n_points < 3 THEN 0.0 ELSE {_round_sql('r_squared', 3)} END AS r_squared,
+  CASE WHEN n_points < 3 THEN 0.0 ELSE {_round_sql('pct_change', 2)} END AS pct_change
+FROM fit"""

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from macrolens.functions import formatting as fmt
-from macrolens.operators.catalog import displayed_series, group_by_category
+from macrolens.operators.catalog import GROUPED_SERIES_CTE, displayed_series, group_by_category
 from macrolens.operators.changes import ROLLING_WINDOW, BAND_WIDTH, rolling_stats
 from macrolens.operators.correlation import correlation_matrix
 from macrolens.operators.intervals import day_counts
@@ -235,3 +235,14 @@ SELECT s.series_id, s.current, {FORMAT_VALUE_EXPR} AS value_text FROM summary s
 TREND_SIGNAL_SQL = SUMMARY_CTE + f"""
 SELECT s.series_id, s.trend_direction AS direction, {TREND_TEXT_EXPR} AS trend_text, {TREND_CLASS_EXPR} AS trend_class
 FROM summary s LEFT JOIN indicators i USING (series_id)"""
+
+# Chart rows with the default controls: bands off, interval marks on.
+SERIES_REPORT_SQL = GROUPED_SERIES_CTE + """
+, visible AS (
+  SELECT c.series_id, c.date, c.value, g.category, g.category_rank, g.position
+  FROM clean c JOIN grouped g USING (series_id) WHERE c.date >= DATE '2022-01-01'
+)
+SELECT v.series_id, v.date, v.value, v.category, v.category_rank, v.position,
+  CAST(NULL AS DOUBLE) AS rolling_mean, CAST(NULL AS DOUBLE) AS upper_band, CAST(NULL AS DOUBLE) AS lower_band,
+  EXISTS (SELECT 1 FROM recession_periods r WHERE v.date BETWEEN r.start_date AND r.end_date) AS in_interval
+FROM visible v"""
