@@ -183,3 +183,17 @@ def test_threshold_alerts_against_brute_force(spark):
     )
     got = {(r["rule_id"], r["crossed"]) for r in threshold_alerts(raw(spark, rows), cat, rules).collect()}
     assert got == {(1, "up"), (3, "down")}
+
+
+def test_compacted_table_reads_the_same(spark, scratch):
+    from macrolens.plans.incremental import OBSERVATIONS_SCHEMA
+    from macrolens.sources import store
+
+    rows = _log(spark)
+    cat = catalog(spark)
+    state = ObservationStore(spark, os.path.join(scratch, "state"))
+    for b in arrival_batches(raw(spark, rows), 3):
+        apply_landings(b, cat, state)
+    before = sorted(state.read_observations().collect())
+    after = store.compact_versions(spark, state.observations, os.path.join(scratch, "compacted"), OBSERVATIONS_SCHEMA)
+    assert sorted(after.collect()) == before
