@@ -178,13 +178,15 @@ def replay_refresh_runs(
     end: datetime,
     step: timedelta = DEFAULT_TTL,
     ttl: timedelta = DEFAULT_TTL,
+    force_fold: bool = False,
 ) -> DataFrame:
     """The store after scheduled refreshes at start + k*step (k >= 1) up to ``end``.
 
     Each run only sees responses fetched since the previous run, so per series
     only the newest response of each run window can matter: responses are first
-    reduced to that (at most one per run), and a small per-series fold then
-    decides which of them were taken.
+    reduced to that (at most one per run).  When ``ttl <= step`` the outcome
+    follows from the newest window alone (an aggregate); otherwise a small
+    per-series fold over those windows decides which of them were taken.
     """
     start_us = int(as_utc(start).timestamp() * 1_000_000)
     end_us = int(as_utc(end).timestamp() * 1_000_000)
@@ -199,11 +201,26 @@ def replay_refresh_runs(
         "series_id", "k", F.unix_micros("_b.fetched_at").alias("cand_us"), F.col("_b.fetch_id").alias("fetch_id")
     )
     stored = snapshots.select("series_id", F.unix_micros("fetched_at").alias("stored_us"))
-    joined = per_window.join(stored, "series_id", "full").select("series_id", "k", "cand_us", "fetch_id", "stored_us")
-    decided = joined.groupBy("series_id").applyInPandas(
-        _replay_fold(start_us, step_us, ttl_us), "series_id string, fetch_id long, had_row boolean"
-    )
-    taken = decided.filter(F.col("fetch_id").isNotNull())
+    if ttl_us <= step_us and not force_fold:
+        # Once a run takes a response, every later run is at least ``step``
+        # after it and so finds the series stale again: the final row is the
+        # newest candidate, provided it could be taken against the starting
+        # snapshot (taking any earlier one implies this one is taken too).
+        last = per_window.groupBy("series_id").agg(F.max(F.struct("k", "cand_us", "fetch_id")).alias("_l")).select(
+            "series_id", F.col("_l.k").alias("k"), F.col("_l.cand_us").alias("cand_us"), F.col("_l.fetch_id").alias("fetch_id")
+        )
+        t_k = F.lit(start_us) + F.col("k") * F.lit(step_us)
+        joined = last.join(stored, "series_id", "left")
+        eligible = F.col("stored_us").isNull() | (
+            (t_k - F.col("stored_us") >= F.lit(ttl_us)) & (F.col("cand_us") > F.col("stored_us"))
+        )
+        taken = joined.filter(eligible).select("series_id", "fetch_id", F.col("stored_us").isNotNull().alias("had_row"))
+    else:
+        joined = per_window.join(stored, "series_id", "full").select("series_id", "k", "cand_us", "fetch_id", "stored_us")
+        decided = joined.groupBy("series_id").applyInPandas(
+            _replay_fold(start_us, step_us, ttl_us), "series_id string, fetch_id long, had_row boolean"
+        )
+        taken = decided.filter(F.col("fetch_id").isNotNull())
     fetch_times = usable_responses(payloads).select("fetch_id", "fetched_at")
     new_rows = records_of(taken.join(fetch_times, "fetch_id"), payloads).select(
         "series_id", "fetched_at", "records", F.when(F.col("had_row"), "replaced").otherwise("new").alias("source")

@@ -7,7 +7,6 @@ import os
 from datetime import date, datetime, timedelta, timezone
 
 import pytest
-from pyspark.sql import functions as F
 
 from builders import T0, catalog, landing, obs, raw, union
 from macrolens.operators import cleaning, landings
@@ -120,8 +119,6 @@ def test_resume_after_interruption_equals_one_run(spark, scratch):
 
 
 def test_fetch_lands_every_response_without_urls(spark):
-    calls = []
-
     def fake(row):
         # Made-up transport for the test: one good, one failing, one timed-out series.
         sid = row["series_id"]

@@ -232,3 +232,23 @@ def test_json_snapshot_files_read_as_store(spark, scratch):
     assert rows["B"]["records"] is None
     obs = cleaning.clean_landings(landings.by_series(snap.scan_snapshots(store)), catalog(spark)).collect()
     assert sorted((r["series_id"], r["value"]) for r in obs) == [("A", 1.0), ("A", 3.0)]
+
+
+@pytest.mark.parametrize("ttl_hours", [6, 12])
+def test_replay_fast_path_matches_fold(spark, ttl_hours):
+    start = datetime(2026, 1, 1, tzinfo=timezone.utc)
+    end = start + timedelta(days=3)
+    store = _store(
+        spark,
+        [("A", start - timedelta(hours=1), [("2020-01-01", "0")]), ("F", start + timedelta(days=5), [("2020-01-01", "f")])],
+    )
+    resp = []
+    for fid, (sid, hours) in enumerate([("A", 3), ("A", 30), ("A", 31), ("B", 50), ("F", 20), ("A", 2)], start=1):
+        t = start + timedelta(hours=hours)
+        resp.append((fid, sid, t, t, 200, _body([{"date": "2020-01-01", "value": str(fid)}]), None))
+    p = _payloads(spark, resp)
+    args = (store, p, start, end, timedelta(hours=12), timedelta(hours=ttl_hours))
+    fast = sorted(snap.replay_refresh_runs(*args).collect())
+    fold = sorted(snap.replay_refresh_runs(*args, force_fold=True).collect())
+    assert fast == fold
+    assert {r["series_id"]: r["source"] for r in fast} == {"A": "replaced", "B": "new", "F": "kept"}
