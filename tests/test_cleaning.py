@@ -9,6 +9,9 @@ from builders import T0, catalog, landing, raw
 from macrolens.functions.parsing import is_missing, parse_date, parse_number, value_wellformed
 from macrolens.operators import cleaning, landings
 
+# Every record in these tests is made up, including the deliberately malformed
+# dates and values.
+
 
 def _clean(spark, rows, cat=None):
     df = raw(spark, rows)
