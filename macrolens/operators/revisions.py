@@ -10,9 +10,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from macrolens.functions.parsing import is_missing, parse_date
-from macrolens.operators.cleaning import clean_landings, landing_verdicts
+from macrolens.operators.cleaning import clean_landings, with_parsed
 from macrolens.operators.landings import LANDING_KEY, by_series, previous_landing_keys
 from macrolens.session import materialize
 from macrolens.operators.cleaning import PARSED_RECORDS_CTE as _PARSED
@@ -44,8 +45,11 @@ def cleaned_two_landings(raw: DataFrame, catalog: DataFrame) -> tuple[DataFrame,
     pairs = keys.groupBy("series_id").agg(F.count(F.lit(1)).alias("_n")).filter("_n = 2").select("series_id")
     keys = keys.join(pairs, "series_id", "left_semi")
     rows = by_series(raw.join(keys.select(*LANDING_KEY), LANDING_KEY, "left_semi"))
-    rejected = landing_verdicts(rows).filter(F.col("n_bad") > 0).select("series_id").distinct()
-    cleaned = clean_landings(rows, catalog, keep_landing=True).join(rejected, "series_id", "left_anti")
+    # A series is dropped when either landing holds a malformed record; the flag
+    # is a window over the series, so the rows are read once, in one partitioning.
+    series_bad = F.max("bad").over(Window.partitionBy("series_id"))
+    loadable = with_parsed(rows).withColumn("_series_bad", series_bad).filter(~F.col("_series_bad")).select(*rows.columns)
+    cleaned = clean_landings(loadable, catalog, keep_landing=True)
     ranked = materialize(cleaned.join(keys, LANDING_KEY))
     cur = ranked.filter("landing_rank = 1").select("series_id", "date", F.col("value").alias("new_value"))
     prev = ranked.filter("landing_rank = 2").select("series_id", "date", F.col("value").alias("old_value"))
