@@ -381,10 +381,11 @@ def run_ingest_payloads(spark: SparkSession, root: str) -> DataFrame:
     """Writes snapshots, quarantined responses and load status; returns the records."""
     out = run_folder(spark, "ingest_payloads")
     p = T.payloads(spark, root)
-    records = store.write_table(pay.ingest_records(p), f"{out}/records")
+    checked = materialize(pay.verdicts(p))
+    records = store.write_table(pay.ingest_records(p, checked), f"{out}/records")
     store.write_table(snap.snapshot_rows(records), f"{out}/snapshots")
-    store.write_table(pay.payload_failures(p), f"{out}/quarantine")
-    store.write_table(pay.ingest_status(p), f"{out}/load_status")
+    store.write_table(pay.failures_of(checked), f"{out}/quarantine")
+    store.write_table(pay.ingest_status(p, checked), f"{out}/load_status")
     return records
 
 
