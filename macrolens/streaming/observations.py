@@ -13,7 +13,9 @@ micro-batch goes through ``foreachBatch``:
 
 All three tables are versioned series tables keyed by the batch id, so a
 batch replayed after a failure rewrites the same version with the same rows,
-and the stream's checkpoint makes a restart resume with the next batch.
+and the stream's checkpoint makes a restart resume with the next batch.  A
+batch reads the stored state only in the series buckets it touches, so its
+cost follows the batch, not the size of the state.
 """
 
 from __future__ import annotations
@@ -55,15 +57,17 @@ def merge_batch(batch: DataFrame, batch_id: int, catalog: DataFrame, state: Stre
     touched_path = f"{state.root}/touched/version={version}"
     touched.write.mode("overwrite").parquet(touched_path)
     touched = spark.read.parquet(touched_path)
-    stored = store.read_current(spark, state.landing_rows, RAW_SCHEMA).join(touched, "series_id", "left_semi")
+    stored = store.read_current(spark, state.landing_rows, RAW_SCHEMA, series=touched)
     both = stored.unionByName(batch)
     newest = both.join(landings.current_landing_keys(both), landings.LANDING_KEY, "left_semi")
     rows = landings.distinct_records(landings.by_series(newest))
     store.write_version(rows, touched, state.landing_rows, version)
-    merged = landings.by_series(spark.read.parquet(f"{state.landing_rows}/data/version={version}"))
+    merged = landings.by_series(
+        spark.read.parquet(f"{state.landing_rows}/data/version={version}").drop(store.BUCKET_COLUMN)
+    )
     obs = cleaning.clean_landings(merged, catalog)
     store.write_version(obs, touched, state.observations, version)
-    written = spark.read.parquet(f"{state.observations}/data/version={version}")
+    written = spark.read.parquet(f"{state.observations}/data/version={version}").drop(store.BUCKET_COLUMN)
     store.write_version(summary.latest_value(written), touched, state.latest, version)
 
 
