@@ -252,3 +252,14 @@ def test_replay_fast_path_matches_fold(spark, ttl_hours):
     fold = sorted(snap.replay_refresh_runs(*args, force_fold=True).collect())
     assert fast == fold
     assert {r["series_id"]: r["source"] for r in fast} == {"A": "replaced", "B": "new", "F": "kept"}
+
+
+def test_dashboard_refuses_bad_lookback_before_writing(spark, scratch, data_root):
+    import os
+
+    from macrolens.plans.dashboard import build_dashboard
+
+    out = os.path.join(scratch, "dash")
+    with pytest.raises(ValueError):
+        build_dashboard(spark, os.path.join(data_root, "sf0.001"), out, lookback_years=21)
+    assert not os.path.exists(out)
