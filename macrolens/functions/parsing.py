@@ -7,7 +7,7 @@ inside whole-stage codegen; nothing here calls Python per row.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # The service's missing-value placeholder, compared exactly.
@@ -22,17 +22,39 @@ NUMBER_SHAPE = r"^\s*[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?\s*$"
 
 # Non-numeric words the cast accepts as special values.
 SPECIAL_WORDS = ["NaN", "Infinity", "-Infinity"]
+# Largest finite double; anything beyond it (or NaN) is not a finite number.
+MAX_FINITE = 1.7976931348623157e308
 
 
 def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def days_in_month(y: Column, m: Column) -> Column:
+    """Length of month ``m`` of year ``y`` in the proleptic Gregorian calendar."""
+    leap = ((y % 4 == 0) & (y % 100 != 0)) | (y % 400 == 0)
+    return (
+        F.when(m == 2, F.when(leap, F.lit(29)).otherwise(F.lit(28)))
+        .when(m.isin(4, 6, 9, 11), F.lit(30))
+        .otherwise(F.lit(31))
+    )
+
+
 def parse_date(c: str | Column) -> Column:
-    """The DATE of a well-shaped, real calendar date string, else NULL."""
+    """The DATE of a well-shaped, real calendar date string, else NULL.
+
+    The shape is checked by pattern and the calendar by comparing the day with
+    the month's length, so no date parser runs and nothing can raise: the date
+    is built only once the parts are known to be valid.
+    """
     c = _col(c)
-    parsed = F.try_to_date(c, "yyyy-MM-dd")
-    return F.when(c.rlike(DATE_SHAPE) & (F.year(parsed) >= 1), parsed)
+    shaped = c.rlike(DATE_SHAPE)
+    y = F.substring(c, 1, 4).try_cast("int")
+    m = F.substring(c, 6, 2).try_cast("int")
+    d = F.substring(c, 9, 2).try_cast("int")
+    month_ok = (y >= 1) & m.between(1, 12)
+    day_ok = (d >= 1) & (d <= days_in_month(y, m))
+    return F.when(shaped, F.when(month_ok, F.when(day_ok, F.make_date(y, m, d))))
 
 
 def is_missing(c: str | Column) -> Column:
@@ -62,3 +84,60 @@ def parse_number(c: str | Column) -> Column:
     c = _col(c)
     trimmed = F.regexp_replace(c, r"^\s+|\s+$", "")
     return finite_or_null(F.when(c.rlike(NUMBER_SHAPE), trimmed.try_cast("double")))
+
+
+def with_parsed_fields(df: DataFrame, date_col: str = "date", value_col: str = "value") -> DataFrame:
+    """``df`` plus ``date_value``, ``num``, ``missing``, ``bad_date``, ``bad_value`` and ``bad``.
+
+    The same rules as ``parse_date``, ``parse_number`` and ``value_wellformed``,
+    computed in stages: each expensive part (the number pattern, the trimmed
+    text, the date parts) is evaluated once per row in a lower projection and
+    only referenced above it.  Catalyst keeps such projections apart rather
+    than repeat a costly expression, whereas inside one conditional expression
+    it would evaluate the shared part once per branch.
+    """
+    d, v = F.col(date_col), F.col(value_col)
+    parts = df.withColumns(
+        {
+            "_vt": F.trim(v),
+            "_vshape": v.rlike(NUMBER_SHAPE),
+            "_dshape": d.rlike(DATE_SHAPE),
+            "_dy": F.substring(d, 1, 4).try_cast("int"),
+            "_dm": F.substring(d, 6, 2).try_cast("int"),
+            "_dd": F.substring(d, 9, 2).try_cast("int"),
+        }
+    )
+    y, m, dd = F.col("_dy"), F.col("_dm"), F.col("_dd")
+    valid_day = (
+        F.col("_dshape")
+        & (y >= 1)
+        & m.between(1, 12)
+        & (dd >= 1)
+        & (dd <= days_in_month(y, m))
+    )
+    typed = parts.withColumns(
+        {
+            # The cast itself ignores surrounding white space.
+            "_num0": F.when(F.col("_vshape"), v.try_cast("double")),
+            "date_value": F.when(valid_day, F.make_date(y, m, dd)),
+            "missing": is_missing(v),
+            "bad_value": ~(
+                v.isNull() | (v == F.lit(MISSING_PLACEHOLDER)) | F.col("_vt").isin(*SPECIAL_WORDS) | F.col("_vshape")
+            ),
+        }
+    )
+    return (
+        typed.withColumns(
+            {
+                "num": F.when(F.abs(F.col("_num0")) <= F.lit(MAX_FINITE), F.col("_num0")),
+                "bad_date": F.col("date_value").isNull(),
+            }
+        )
+        .withColumn("bad", F.col("bad_date") | F.col("bad_value"))
+        .drop("_vt", "_vshape", "_dshape", "_dy", "_dm", "_dd", "_num0")
+    )
+
+
+def with_parsed_date(df: DataFrame, date_col: str = "date", out: str = "date_value") -> DataFrame:
+    """``df`` plus the parsed date ``out`` (NULL when invalid), computed in stages."""
+    return with_parsed_fields(df, date_col, date_col).select(*df.columns, F.col("date_value").alias(out))

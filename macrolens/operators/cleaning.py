@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from macrolens.functions.parsing import is_missing, parse_date, parse_number, value_wellformed
+from macrolens.functions.parsing import is_missing, with_parsed_date, with_parsed_fields
 from macrolens.operators.landings import LANDING_KEY, RECORD_KEY, distinct_records
 
 OBSERVATION_COLUMNS = ["series_id", "date", "value", "yoy_pct", "series_name"]
@@ -29,18 +29,7 @@ RATE_UNIT = "%"
 
 def with_parsed(records: DataFrame) -> DataFrame:
     """Adds parsed ``date_value``, ``num``, ``missing``, ``bad_date``, ``bad_value``, ``bad``."""
-    return records.withColumns(
-        {
-            "date_value": parse_date("date"),
-            "num": parse_number("value"),
-            "missing": is_missing("value"),
-            "bad_value": ~value_wellformed("value"),
-        }
-    ).withColumns(
-        {
-            "bad_date": F.col("date_value").isNull(),
-        }
-    ).withColumn("bad", F.col("bad_date") | F.col("bad_value"))
+    return with_parsed_fields(records, "date", "value")
 
 
 def parse_observations(raw: DataFrame) -> DataFrame:
@@ -68,7 +57,9 @@ def dedup_last(raw: DataFrame) -> DataFrame:
     Records with invalid dates are dropped too.  Implemented as an aggregate
     (``max_by`` over ``seq``), which combines map-side, rather than a window.
     """
-    kept = distinct_records(raw).filter(~is_missing("value") & parse_date("date").isNotNull())
+    kept = with_parsed_date(distinct_records(raw).filter(~is_missing("value"))).filter(
+        F.col("date_value").isNotNull()
+    ).drop("date_value")
     return (
         kept.groupBy("series_id", "fetched_at", "date")
         .agg(F.max_by(F.struct("seq", "value"), "seq").alias("rec"))

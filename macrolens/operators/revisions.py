@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from macrolens.functions.parsing import is_missing, parse_date
+from macrolens.functions.parsing import is_missing, with_parsed_date
 from macrolens.operators.cleaning import clean_landings, with_parsed
 from macrolens.operators.landings import LANDING_KEY, by_series, previous_landing_keys
 from macrolens.session import materialize
@@ -24,7 +24,7 @@ def duplicate_dates(current: DataFrame) -> DataFrame:
 
     The winner is the greatest seq whose value is not the placeholder.
     """
-    recs = current.withColumn("_date", parse_date("date")).filter(F.col("_date").isNotNull())
+    recs = with_parsed_date(current, "date", "_date").filter(F.col("_date").isNotNull())
     present = F.when(~is_missing("value"), F.struct("seq", "value"))
     agg = recs.groupBy("series_id", "_date").agg(
         F.count_distinct("seq").alias("n_records"),

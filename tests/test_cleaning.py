@@ -128,7 +128,14 @@ def test_value_parsing_rules(spark):
 def test_date_parsing_rules(spark):
     cases = {
         "2020-02-29": date(2020, 2, 29),
+        "2000-02-29": date(2000, 2, 29),
+        "1900-02-29": None,
+        "0000-01-01": None,
+        "1999-04-31": None,
+        "1999-12-31": date(1999, 12, 31),
         "2021-02-29": None,
+        "+020-01-01": None,
+        "2020-01-01 ": None,
         "2020-02-30": None,
         "2020-1-5": None,
         "20200105": None,
