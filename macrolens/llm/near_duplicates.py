@@ -40,6 +40,20 @@ _SLICE = 1 << 14
 _FOLD = 128
 
 
+def fold(found: np.ndarray) -> np.ndarray:
+    """How many shingles fall into each hash bucket: 128 buckets, doubled with the set's size."""
+    buckets = _FOLD << max(0, (len(found) // 512).bit_length())
+    counts = np.bincount((found & np.uint64(buckets - 1)).astype(np.int64), minlength=buckets)
+    return np.minimum(counts, 255).astype(np.uint8)
+
+
+def folds_apart(a: np.ndarray, b: np.ndarray) -> int:
+    """Least number of shingles that two sets must differ in, from their folds."""
+    buckets = min(len(a), len(b))
+    a, b = (x.reshape(-1, buckets).sum(axis=0, dtype=np.int64) for x in (a, b))
+    return int(np.abs(a - b).sum())
+
+
 def shingle_rarity(docs: DataFrame) -> np.ndarray:
     """How common the shingles of each of a million hash buckets are: 0 for ordinary.
 
@@ -80,7 +94,7 @@ def shingle_rarity(docs: DataFrame) -> np.ndarray:
 def shingled(docs: DataFrame, rarity: np.ndarray) -> DataFrame:
     """Each document's set size, set digest, rarest shingles and folded set.
 
-    The folded set counts shingles by 128 hash buckets.  Each count is the set's
+    The folded set counts shingles by hash bucket.  Each count is the set's
     overlap with a pivot set, so by the triangle inequality the counts of two
     documents differ by no more than their sets do.
     """
@@ -101,7 +115,7 @@ def shingled(docs: DataFrame, rarity: np.ndarray) -> DataFrame:
                 level = levels[(found >> np.uint64(44)).astype(np.int64)]
                 order = np.argsort(level, kind="stable")[: n - -(-n * PERCENT // 100) + 1]
                 rarest.append(found[order].view(np.int64))
-                folds.append(np.minimum(np.bincount((found & np.uint64(_FOLD - 1)).astype(np.int64), minlength=_FOLD), 255).astype(np.uint8).tobytes())
+                folds.append(fold(found).tobytes())
             else:
                 rarest.append(None)
                 folds.append(None)
@@ -149,11 +163,11 @@ def _within_windows(pairs: DataFrame, classes: DataFrame) -> DataFrame:
 
     def near(batches):
         for batch in batches:
-            a, b = (np.frombuffer(b"".join(batch.column(k).to_pylist()), np.uint8).reshape(-1, _FOLD).astype(np.int16) for k in (4, 5))
-            size = batch.column(2).to_numpy() + batch.column(3).to_numpy()
-            apart = np.abs(a - b).sum(axis=1)
-            keep = apart * (100 + PERCENT) <= size * (100 - PERCENT)
-            yield batch.select([0, 1]).filter(pa.array(keep))
+            keep = []
+            for n, m, x, y in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist(), batch.column(4), batch.column(5)):
+                apart = folds_apart(*(np.frombuffer(v.as_buffer(), np.uint8) for v in (x, y)))
+                keep.append(apart * (100 + PERCENT) <= (n + m) * (100 - PERCENT))
+            yield batch.select([0, 1]).filter(pa.array(keep, pa.bool_()))
 
     joined = pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", "n_a", "n_b", "fold_a", "fold_b")
     return joined.mapInArrow(near, "a long, b long")
@@ -161,7 +175,7 @@ def _within_windows(pairs: DataFrame, classes: DataFrame) -> DataFrame:
 
 def _linked(pairs: DataFrame, docs: DataFrame) -> DataFrame:
     """Pairs whose whole shingle sets are similar enough."""
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    wanted = stored(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "paired-ids")
 
     def sets(rows: pa.RecordBatch, data: np.ndarray, offsets: np.ndarray) -> dict:
         words, bounds = hash_words(data, offsets, SPACED)
