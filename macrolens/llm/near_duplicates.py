@@ -5,12 +5,15 @@ their summed sizes, and they share one of their rarest shingles.  So:
 
 1. Equal sets become one class, represented by its smallest ``doc_id``.
 2. Classes that share one of their rarest shingles form a region.
-3. In each region some members are pivots.  Every other member is compared with
-   them, within windows that the triangle inequality allows, and joins the
-   component of those it is near.
+3. In each region one member is the pivot.  The others are compared with it and
+   join its component if they are near.
 4. Regions that still hold separate components are joined again with more
    pivots, until every pair is compared or already connected.
 
+Pairs outside the window that the triangle inequality allows are never formed:
+each class carries marks of its distance from fixed pivot sets, and marks of two
+sets cannot differ by more than the sets do.
+
 A large group of near copies thus costs a few comparisons for each copy, not one
 for each pair.  Every link comes from the whole shingle sets.
 """
@@ -32,8 +35,8 @@ from macrolens.llm.words import SPACED, hash_runs, hash_words, shingle_sets
 SHINGLE = 5
 #: Least similarity of linked documents, in percent.
 PERCENT = 80
-#: Pivots of each region in the first round; each further round takes 32 times as many.
-PIVOTS = 16
+#: After the first round, each takes this many times as many pivots.
+MORE_PIVOTS = 256
 
 _BUCKETS = 1 << 20
 _SLICE = 1 << 14
@@ -47,6 +50,12 @@ def fold(found: np.ndarray) -> np.ndarray:
     return np.minimum(counts, 255).astype(np.uint8)
 
 
+def marks(found: np.ndarray) -> np.ndarray:
+    """For 256 hash buckets, whether the set holds an odd number of each: four 64-bit values."""
+    odd = np.bincount((found & np.uint64(255)).astype(np.int64), minlength=256) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
 def folds_apart(a: np.ndarray, b: np.ndarray) -> int:
     """Least number of shingles that two sets must differ in, from their folds."""
     buckets = min(len(a), len(b))
@@ -92,7 +101,7 @@ def shingle_rarity(docs: DataFrame) -> np.ndarray:
 
 
 def shingled(docs: DataFrame, rarity: np.ndarray) -> DataFrame:
-    """Each document's set size, set digest, rarest shingles and folded set.
+    """Each document's set size, set digest, rarest shingles, marks and folded set.
 
     The folded set counts shingles by hash bucket.  Each count is the set's
     overlap with a pivot set, so by the triangle inequality the counts of two
@@ -103,7 +112,7 @@ def shingled(docs: DataFrame, rarity: np.ndarray) -> DataFrame:
     def describe(rows: pa.RecordBatch, data: np.ndarray, offsets: np.ndarray) -> dict:
         levels = shared.value
         words, bounds = hash_words(data, offsets, SPACED)
-        sizes, keys, rarest, folds = [], [], [], []
+        sizes, keys, rarest, folds, marked = [], [], [], [], []
         seen = set()
         for found in shingle_sets(words, bounds, SHINGLE):
             n = len(found)
@@ -116,18 +125,21 @@ def shingled(docs: DataFrame, rarity: np.ndarray) -> DataFrame:
                 order = np.argsort(level, kind="stable")[: n - -(-n * PERCENT // 100) + 1]
                 rarest.append(found[order].view(np.int64))
                 folds.append(fold(found).tobytes())
+                marked.append(marks(found))
             else:
                 rarest.append(None)
                 folds.append(None)
+                marked.append(None)
         return {
             "doc_id": rows.column(0),
             "n": pa.array(sizes, pa.int64()),
             "key": pa.array(keys, pa.binary()),
             "rarest": pa.array(rarest, pa.list_(pa.int64())),
             "fold": pa.array(folds, pa.binary()),
+            "marks": pa.array(marked, pa.list_(pa.int64())),
         }
 
-    return map_texts(docs, describe, "doc_id long, n long, key binary, rarest array<long>, fold binary")
+    return map_texts(docs, describe, "doc_id long, n long, key binary, rarest array<long>, fold binary, marks array<long>")
 
 
 def _regions(classes: DataFrame) -> DataFrame:
@@ -136,21 +148,22 @@ def _regions(classes: DataFrame) -> DataFrame:
     by_id = Window.partitionBy("token").orderBy("rep")
     near = (F.lag("n").over(by_size) * 100 >= F.col("n") * PERCENT) | (F.col("n") * 100 >= F.lead("n").over(by_size) * PERCENT)
     return (
-        classes.select(F.explode("rarest").alias("token"), "rep", "n")
+        classes.select(F.explode("rarest").alias("token"), "rep", "n", "marks")
         .withColumn("near", near)
         .where("near")
-        .select("token", "rep", "n", F.row_number().over(by_id).alias("place"), F.col("rep").alias("label"))
+        .select("token", "rep", "n", *[F.col("marks")[k].alias(f"m{k}") for k in range(4)], F.row_number().over(by_id).alias("place"), F.col("rep").alias("label"))
     )
 
 
 def _candidates(regions: DataFrame, done: int, pivots: int) -> DataFrame:
-    """Pairs of a pivot and a member that are not connected yet and alike in size."""
+    """Pairs of a pivot and a member within its window that are not connected yet."""
     pivot = regions.where(F.col("place").between(done + 1, pivots)).select(
-        "token", *[F.col(c).alias(f"p_{c}") for c in ("rep", "n", "place", "label")]
+        "token", *[F.col(c).alias(f"p_{c}") for c in ("rep", "n", "place", "label", "m0", "m1", "m2", "m3")]
     )
     return (
         regions.join(pivot, "token")
         .where("place > p_place and label <> p_label")
+        .where(f"({' + '.join(f'bit_count(m{k} ^ p_m{k})' for k in range(4))}) * {100 + PERCENT} <= (n + p_n) * {100 - PERCENT}")
         .where(f"least(n, p_n) * 100 >= greatest(n, p_n) * {PERCENT}")
         .select(F.col("rep").alias("a"), F.col("p_rep").alias("b"))
         .distinct()
@@ -213,11 +226,12 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
             F.min("doc_id").alias("rep"),
             F.first("rarest", ignorenulls=True).alias("rarest"),
             F.first("fold", ignorenulls=True).alias("fold"),
+            F.first("marks", ignorenulls=True).alias("marks"),
         ),
         "shingle-classes",
     )
     regions = stored(_regions(classes), "regions")
-    links, roots, done, pivots = None, None, 0, PIVOTS
+    links, roots, done, pivots = None, None, 0, 1
     while True:
         pairs = stored(_within_windows(_candidates(regions, done, pivots), classes), "pairs")
         found = stored(_linked(pairs, docs), "links")
@@ -229,7 +243,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         regions = stored(labelled.join(open_.where(f"last > {pivots + 1} and x <> y").select("token"), "token", "left_semi"), "regions")
         if regions.isEmpty():
             break
-        done, pivots = pivots, pivots * 32
+        done, pivots = pivots, pivots * MORE_PIVOTS
     return (
         described.select("doc_id", "n", "key")
         .join(classes.select("key", "rep"), "key", "left")
