@@ -22,8 +22,13 @@ def _small_star(links: DataFrame) -> DataFrame:
     return moved.unionByName(least.select("a", F.col("m").alias("b"))).distinct()
 
 
-def _digest(links: DataFrame) -> tuple:
-    return tuple(links.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b")), F.bit_xor(F.xxhash64("b", "a"))).first())
+def _all_stars(links: DataFrame) -> bool:
+    """Whether every linked node hangs on one node that hangs on none."""
+    nodes = links.select(F.col("a").alias("node"), F.lit(1).alias("hangs"), F.lit(0).alias("carries")).unionByName(
+        links.select(F.col("b").alias("node"), F.lit(0).alias("hangs"), F.lit(1).alias("carries"))
+    )
+    counts = nodes.groupBy("node").agg(F.sum("hangs").alias("hangs"), F.max("carries").alias("carries"))
+    return counts.where("hangs > 1 or (hangs = 1 and carries = 1)").isEmpty()
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -35,10 +40,6 @@ def components(links: DataFrame) -> DataFrame:
     its diameter, and no round gathers a node's neighbours in one place.
     """
     links = stored(links.distinct(), "links")
-    before = _digest(links)
-    while True:
+    while not _all_stars(links):
         links = stored(_small_star(_large_star(links)), "links")
-        after = _digest(links)
-        if after == before:
-            return links
-        before = after
+    return links

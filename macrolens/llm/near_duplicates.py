@@ -231,12 +231,12 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         "shingle-classes",
     )
     regions = stored(_regions(classes), "regions")
-    links, roots, done, pivots = None, None, 0, 1
+    roots = docs.sparkSession.createDataFrame([], "a long, b long")
+    done, pivots = 0, 1
     while True:
         pairs = stored(_within_windows(_candidates(regions, done, pivots), classes), "pairs")
-        found = stored(_linked(pairs, docs), "links")
-        links = found if links is None else links.unionByName(found)
-        roots = components(links)
+        if not pairs.isEmpty():
+            roots = components(roots.unionByName(_linked(pairs, docs)))
         # Only regions with members left to compare and more than one component go on.
         labelled = regions.drop("label").join(roots.toDF("rep", "root"), "rep", "left").withColumn("label", F.coalesce("root", "rep")).drop("root")
         open_ = labelled.groupBy("token").agg(F.max("place").alias("last"), F.min("label").alias("x"), F.max("label").alias("y"))
