@@ -49,9 +49,9 @@ def budgets(leaves: DataFrame, weights: Mapping[str, Mapping[str, float]], share
         before, after = order.rowsBetween(Window.unboundedPreceding, -1), order.rowsBetween(0, Window.unboundedFollowing)
         rate = F.greatest(F.lit(0.0), F.col("budget") - F.coalesce(F.sum("room").over(before), F.lit(0.0))) / F.sum("weight").over(after)
         nodes = nodes.withColumn("rate", rate).withColumn("open", F.col("room") > F.col("rate") * F.col("weight"))
-        # All siblings from the first that is not filled on share at its rate.
-        first = F.min(F.when(F.col("open"), F.struct(F.col("room") / F.col("weight"), F.col("rate")))).over(Window.partitionBy(*parent or [F.lit(0)]))
-        tree = nodes.withColumn("level", first["rate"]).select(*path, F.least("room", F.coalesce(F.col("level") * F.col("weight"), "room")).alias("budget"))
+        # The first that is not filled has the highest rate of the open ones; all of those share at it.
+        level = F.max(F.when(F.col("open"), F.col("rate"))).over(Window.partitionBy(*parent or [F.lit(0)]))
+        tree = nodes.withColumn("level", level).select(*path, F.least("room", F.coalesce(F.col("level") * F.col("weight"), "room")).alias("budget"))
     return leaves.join(tree, list(LEVELS))
 
 

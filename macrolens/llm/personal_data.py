@@ -187,12 +187,13 @@ def learn(docs: DataFrame) -> Field:
                 label = [x % _LABELS for x in tokens.fixed]
                 seen.update(("shape", s, x) for s, x in zip(tokens.shapes, label))
                 seen.update(("near", label[i], label[j]) for i, j in tokens.near)
-                seen.update(("skip", int(label[i] == label[j]), 0) for i, j in tokens.skip)
+                # A token that no pattern covers may still be a mention, so it is no evidence.
+                seen.update(("skip", int(label[i] == label[j]), 0) for i, j in tokens.skip if tokens.fixed[i] >= 0 <= tokens.fixed[j])
         what, x, y = zip(*seen) if seen else ((), (), ())
         return {"what": pa.array(what, pa.string()), "x": pa.array(x, pa.int32()), "y": pa.array(y, pa.int32()), "n": pa.array(seen.values(), pa.int64())}
 
     counts = map_texts(docs.select("text"), count, "what string, x int, y int, n long").groupBy("what", "x", "y").agg(F.sum("n").alias("n"))
-    shape, near, skip = np.full((_SHAPES, _LABELS), 0.1), np.ones((_LABELS, _LABELS)), np.ones(2)
+    shape, near, skip = np.full((_SHAPES, _LABELS), 0.1), np.ones((_LABELS, _LABELS)), np.array([1.0, 50.0])
     shape[:, -1] = 1.0
     for row in counts.collect():
         if row.what == "skip":

@@ -1,7 +1,7 @@
 """Vectorised word and shingle hashing over Arrow text columns.
 
 Tokenising in NumPy over the raw UTF-8 bytes costs a few nanoseconds a byte,
-with no Python object per word.  Work goes through pieces of about a megabyte,
+with no Python object per word.  Work goes through pieces of half a megabyte,
 so memory follows the piece and not the Arrow batch or the longest text.
 
 A word's hash is a polynomial in its bytes modulo 2**64 over a table of random
@@ -16,7 +16,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-PIECE_BYTES = 1 << 20
+PIECE_BYTES = 1 << 19
 
 _BASE = 0x9E3779B97F4A7C15 | 1
 _rng = np.random.Generator(np.random.PCG64(20240229))
