@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 MISSING_PLACEHOLDER = "."
 
 # Exact shape of a delivered date: four digits, dash, two digits, dash, two digits.
-DATE_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+DATE_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 # A decimal number: optional sign, digits with an optional fraction or a
 # fraction alone, optional exponent; surrounding white space is ignored.
@@ -99,7 +99,7 @@ def with_parsed_fields(df: DataFrame, date_col: str = "date", value_col: str = "
     d, v = F.col(date_col), F.col(value_col)
     parts = df.withColumns(
         {
-            "_vt": F.trim(v),
+            "_vt": F.btrim(v, F.lit(" \t\n\v\f\r")),
             "_vshape": v.rlike(NUMBER_SHAPE),
             "_dshape": d.rlike(DATE_SHAPE),
             "_dy": F.substring(d, 1, 4).try_cast("int"),

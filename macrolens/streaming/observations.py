@@ -62,12 +62,10 @@ def merge_batch(batch: DataFrame, batch_id: int, catalog: DataFrame, state: Stre
     newest = both.join(landings.current_landing_keys(both), landings.LANDING_KEY, "left_semi")
     rows = landings.distinct_records(landings.by_series(newest))
     store.write_version(rows, touched, state.landing_rows, version)
-    merged = landings.by_series(
-        spark.read.parquet(f"{state.landing_rows}/data/version={version}").drop(store.BUCKET_COLUMN)
-    )
+    merged = landings.by_series(store.read_version(spark, state.landing_rows, version, RAW_SCHEMA))
     obs = cleaning.clean_landings(merged, catalog)
     store.write_version(obs, touched, state.observations, version)
-    written = spark.read.parquet(f"{state.observations}/data/version={version}").drop(store.BUCKET_COLUMN)
+    written = store.read_version(spark, state.observations, version, OBSERVATIONS_SCHEMA)
     store.write_version(summary.latest_value(written), touched, state.latest, version)
 
 
