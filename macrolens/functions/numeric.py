@@ -63,23 +63,6 @@ def slope_p_value(n: Column, r_squared: Column) -> Column:
     return F.when(n >= 3, F.least(F.greatest(p, F.lit(0.0)), F.lit(1.0)))
 
 
-def compensated_sum(xs: Column) -> Column:
-    """Sum of a double array with Neumaier compensation.
-
-    The result is the correctly rounded sum in all but pathological cases, so
-    it does not depend on the order rows arrived in; a mean computed from it
-    lands on the same side of a rounding tie on every run.
-    """
-    start = F.struct(F.lit(0.0).alias("s"), F.lit(0.0).alias("c"))
-
-    def step(acc, x):
-        t = acc["s"] + x
-        comp = F.when(F.abs(acc["s"]) >= F.abs(x), (acc["s"] - t) + x).otherwise((x - t) + acc["s"])
-        return F.struct(t.alias("s"), (acc["c"] + comp).alias("c"))
-
-    return F.aggregate(xs, start, step, lambda acc: acc["s"] + acc["c"])
-
-
 def _sum_parts(xs: Column) -> Column:
     start = F.struct(F.lit(0.0).alias("s"), F.lit(0.0).alias("c"))
 

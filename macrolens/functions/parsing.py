@@ -40,58 +40,21 @@ def days_in_month(y: Column, m: Column) -> Column:
     )
 
 
-def parse_date(c: str | Column) -> Column:
-    """The DATE of a well-shaped, real calendar date string, else NULL.
-
-    The shape is checked by pattern and the calendar by comparing the day with
-    the month's length, so no date parser runs and nothing can raise: the date
-    is built only once the parts are known to be valid.
-    """
-    c = _col(c)
-    shaped = c.rlike(DATE_SHAPE)
-    y = F.substring(c, 1, 4).try_cast("int")
-    m = F.substring(c, 6, 2).try_cast("int")
-    d = F.substring(c, 9, 2).try_cast("int")
-    month_ok = (y >= 1) & m.between(1, 12)
-    day_ok = (d >= 1) & (d <= days_in_month(y, m))
-    return F.when(shaped, F.when(month_ok, F.when(day_ok, F.make_date(y, m, d))))
-
-
 def is_missing(c: str | Column) -> Column:
     """True when the value is exactly the placeholder (white space counts)."""
     return F.coalesce(_col(c) == F.lit(MISSING_PLACEHOLDER), F.lit(False))
 
 
-def value_wellformed(c: str | Column) -> Column:
-    """True for NULL, the placeholder, the special words or a decimal number."""
-    c = _col(c)
-    trimmed = F.regexp_replace(c, r"^\s+|\s+$", "")
-    return (
-        c.isNull()
-        | (c == F.lit(MISSING_PLACEHOLDER))
-        | trimmed.isin(*SPECIAL_WORDS)
-        | c.rlike(NUMBER_SHAPE)
-    )
-
-
-def finite_or_null(x: Column) -> Column:
-    """NULL for NaN and infinities, else the value."""
-    return F.when(~F.isnan(x) & (F.abs(x) != F.lit(float("inf"))), x)
-
-
-def parse_number(c: str | Column) -> Column:
-    """The finite number a well-formed decimal string denotes, else NULL."""
-    c = _col(c)
-    trimmed = F.regexp_replace(c, r"^\s+|\s+$", "")
-    return finite_or_null(F.when(c.rlike(NUMBER_SHAPE), trimmed.try_cast("double")))
-
-
 def with_parsed_fields(df: DataFrame, date_col: str = "date", value_col: str = "value") -> DataFrame:
     """``df`` plus ``date_value``, ``num``, ``missing``, ``bad_date``, ``bad_value`` and ``bad``.
 
-    The same rules as ``parse_date``, ``parse_number`` and ``value_wellformed``,
-    computed in stages: each expensive part (the number pattern, the trimmed
-    text, the date parts) is evaluated once per row in a lower projection and
+    A date must have the exact shape and be a real calendar day; its parts are
+    checked by arithmetic, so no date parser runs and nothing can raise.  A value
+    is well formed when it is NULL, the placeholder, a special word or a decimal
+    number; white space around the last two is ignored.
+
+    Each expensive part (the number pattern, the trimmed text, the date parts) is
+    evaluated once per row in a lower projection and
     only referenced above it.  Catalyst keeps such projections apart rather
     than repeat a costly expression, whereas inside one conditional expression
     it would evaluate the shared part once per branch.

@@ -46,7 +46,7 @@ def forecast_series(obs: DataFrame, horizon: int = FORECAST_HORIZON, window: int
     ybar = F.aggregate(ys, F.lit(0.0), lambda a, y: a + y) / n
     sxx = n * (n * n - 1) / 12
     sxy = F.aggregate(F.transform(ys, lambda y, i: (i.cast("double") - xbar) * (y - ybar)), F.lit(0.0), lambda a, t: a + t)
-    gaps = F.transform(F.slice(ds, 2, 1_000_000), lambda d, i: F.datediff(d, F.element_at(ds, i + 1)))
+    gaps = F.transform(F.slice(ds, 2, F.size(ds)), lambda d, i: F.datediff(d, F.element_at(ds, i + 1)))
     fit = (
         pts.filter(F.size("_p") >= 3)
         .withColumns({"_n": n, "_xbar": xbar, "_sxx": sxx})

@@ -98,11 +98,6 @@ def recent_months(panel: DataFrame, n: int = 36) -> DataFrame:
     return panel.join(F.broadcast(ranked), "month").select("month", "series_id", "value", "month_rank")
 
 
-def month_axis_of(monthly: DataFrame, require_value: bool = False) -> DataFrame:
-    src = monthly.filter(F.col("value").isNotNull()) if require_value else monthly
-    return src.select("month").distinct()
-
-
 def drop_empty_months(panel: DataFrame, value: Column | str = "value") -> DataFrame:
     """Removes months where every series is NULL."""
     v = F.col(value) if isinstance(value, str) else value

@@ -41,9 +41,9 @@ def duplicate_dates(current: DataFrame) -> DataFrame:
 
 def cleaned_two_landings(raw: DataFrame, catalog: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Cleaned current and previous landings of series with both loadable."""
-    keys = previous_landing_keys(raw)
-    pairs = keys.groupBy("series_id").agg(F.count(F.lit(1)).alias("_n")).filter("_n = 2").select("series_id")
-    keys = keys.join(pairs, "series_id", "left_semi")
+    # Stored, because the log would be read again at each use.
+    landed = F.count(F.lit(1)).over(Window.partitionBy("series_id"))
+    keys = materialize(previous_landing_keys(raw).withColumn("_n", landed).filter("_n = 2").drop("_n"))
     rows = by_series(raw.join(keys.select(*LANDING_KEY), LANDING_KEY, "left_semi"))
     # A series is dropped when either landing holds a malformed record; the flag
     # is a window over the series, so the rows are read once, in one partitioning.

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from builders import T0, catalog, landing, raw
-from macrolens.functions.parsing import is_missing, parse_date, parse_number, value_wellformed
+from macrolens.functions.parsing import is_missing, with_parsed_fields
 from macrolens.operators import cleaning, landings
 
 # Every record in these tests is made up, including the deliberately malformed
@@ -119,9 +119,11 @@ def test_value_parsing_rules(spark):
         "12.5%": (False, None),
         "1d": (False, None),
         "--": (False, None),
+        "\tNaN\t": (True, None),
+        "\t1.5\n": (True, 1.5),
     }
-    df = spark.createDataFrame([(k,) for k in cases], "v string")
-    got = {r["v"]: (r["ok"], r["num"]) for r in df.select("v", value_wellformed("v").alias("ok"), parse_number("v").alias("num")).collect()}
+    df = spark.createDataFrame([("2020-01-01", k) for k in cases], "date string, value string")
+    got = {r["value"]: (not r["bad_value"], r["num"]) for r in with_parsed_fields(df).collect()}
     assert got == cases
 
 
@@ -141,11 +143,12 @@ def test_date_parsing_rules(spark):
         "20200105": None,
         "2024-13-01": None,
         "01/05/2020": None,
+        "2020-01-01\n": None,
         "": None,
         None: None,
     }
-    df = spark.createDataFrame([(k,) for k in cases], "d string")
-    got = {r["d"]: r["p"] for r in df.select("d", parse_date("d").alias("p")).collect()}
+    df = spark.createDataFrame([(k, "1") for k in cases], "date string, value string")
+    got = {r["date"]: r["date_value"] for r in with_parsed_fields(df).collect()}
     assert got == cases
 
 

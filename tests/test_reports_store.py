@@ -115,6 +115,17 @@ def _payloads(spark, rows):
     return spark.createDataFrame(rows, PAYLOAD_SCHEMA)
 
 
+def test_records_keep_only_text_members(spark):
+    """Bodies made up for the test: elements and members of other kinds, and a repeated delivery."""
+    at = datetime(2026, 1, 1, tzinfo=timezone.utc)
+    elements = [{"date": "2020-01-01", "value": 1.5}, {"date": "2020-02-01", "value": "2"}, 7, "x", None, {"value": {"a": "1"}}]
+    row = (1, "A", at, at, 200, json.dumps({"observations": elements}), None)
+    payloads = _payloads(spark, [row, row])
+    expected = [(0, "2020-01-01", None), (1, "2020-02-01", "2"), (2, None, None), (3, None, None), (4, None, None), (5, None, None)]
+    for found in (pay.parse_payloads(payloads), pay.ingest_records(payloads)):
+        assert sorted((r["seq"], r["date"], r["value"]) for r in found.collect()) == expected
+
+
 def test_payload_reasons_in_order(spark):
     t = AS_OF - timedelta(hours=1)
     rows = [

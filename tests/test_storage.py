@@ -45,5 +45,5 @@ def test_json_bodies_without_observations(spark):
     # Made-up response bodies.
     bodies = ["null", '"oops"', "{}", '{"observations": []} extra', '{"observations": []}', "{"]
     rows = spark.createDataFrame([(i, 200, b) for i, b in enumerate(bodies)], "i int, status int, body string")
-    found = rows.select("i", payloads.failure_reason(F.col("status"), F.col("body")).alias("reason")).orderBy("i").collect()
+    found = payloads.judged(rows.withColumnRenamed("status", "http_status")).select("i", "reason").orderBy("i").collect()
     assert [r.reason for r in found] == ["no_observations"] * 3 + ["bad_json", "empty", "bad_json"]
