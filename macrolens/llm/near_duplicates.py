@@ -188,7 +188,7 @@ def _within_windows(pairs: DataFrame, classes: DataFrame) -> DataFrame:
 
 def _linked(pairs: DataFrame, docs: DataFrame) -> DataFrame:
     """Pairs whose whole shingle sets are similar enough."""
-    wanted = stored(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "paired-ids")
+    wanted = stored(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")), "paired-ids")
 
     def sets(rows: pa.RecordBatch, data: np.ndarray, offsets: np.ndarray) -> dict:
         words, bounds = hash_words(data, offsets, SPACED)
@@ -236,7 +236,9 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     while True:
         pairs = stored(_within_windows(_candidates(regions, done, pivots), classes), "pairs")
         if not pairs.isEmpty():
-            roots = components(roots.unionByName(_linked(pairs, docs)))
+            links = stored(_linked(pairs, docs), "similar-pairs")
+            if not links.isEmpty():
+                roots = components(roots.unionByName(links))
         # Only regions with members left to compare and more than one component go on.
         labelled = regions.drop("label").join(roots.toDF("rep", "root"), "rep", "left").withColumn("label", F.coalesce("root", "rep")).drop("root")
         open_ = labelled.groupBy("token").agg(F.max("place").alias("last"), F.min("label").alias("x"), F.max("label").alias("y"))
