@@ -48,19 +48,22 @@ def by_series(df: DataFrame) -> DataFrame:
     return df.repartition("series_id")
 
 
-# Largest number of landing keys (one per series) shipped to every task.
-BROADCAST_KEY_ROWS = 2_000_000
+# Largest size of the landing keys (one per series) shipped to every task.
+BROADCAST_KEY_BYTES = 128 << 20
+# What a row takes in a broadcast table besides the text of its id.
+_KEY_ROW_BYTES = 64
 
 
-def checked_keys(keys: DataFrame, max_rows: int = BROADCAST_KEY_ROWS) -> DataFrame:
-    """``keys`` stored once and broadcast when its counted size allows.
+def checked_keys(keys: DataFrame, max_bytes: int = BROADCAST_KEY_BYTES) -> DataFrame:
+    """``keys`` stored once and broadcast when their measured size allows.
 
-    The count is exact because the keys are checkpointed first; beyond the
+    The size is exact because the keys are checkpointed first; beyond the
     bound the join falls back to a shuffle join on the full key, which spreads
     a frequently landed series over its landings.
     """
     stored = materialize(keys)
-    return F.broadcast(stored) if stored.count() <= max_rows else stored
+    size = stored.agg(F.sum(F.octet_length("series_id") + F.lit(_KEY_ROW_BYTES))).first()[0] or 0
+    return F.broadcast(stored) if size <= max_bytes else stored
 
 
 def newest_landing_rows(raw: DataFrame) -> DataFrame:

@@ -258,7 +258,7 @@ def run_approx_correlation_matrix(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_top_correlated_pairs(spark: SparkSession, root: str) -> DataFrame:
-    return correlation.top_correlated_pairs(reports.correlation_for(clean_observations(spark, root)))
+    return correlation.top_correlated_pairs(*reports.correlation_inputs(clean_observations(spark, root)))
 
 
 # ----------------------------------------------------------------------------
@@ -481,9 +481,11 @@ def run_stream_latest_values(spark: SparkSession, root: str) -> DataFrame:
 
 def run_resume_refresh(spark: SparkSession, root: str) -> DataFrame:
     """Refreshes the store in chunks under a folder named for the inputs, resuming if present."""
-    from macrolens.plans.refresh import resumable_refresh, run_key
+    from macrolens.plans.refresh import DEFAULT_CHUNKS, input_state, resumable_refresh, run_key
 
-    run_dir = run_folder(spark, "resume_refresh", run_key(root, DEFAULT_AS_OF.isoformat(), snap.DEFAULT_TTL, False))
+    inputs = [input_state(T.read_table(spark, root, name)) for name in ("snapshots", "payloads")]
+    key = run_key(root, *inputs, DEFAULT_AS_OF.isoformat(), snap.DEFAULT_TTL, False, DEFAULT_CHUNKS)
+    run_dir = run_folder(spark, "resume_refresh", key)
     return resumable_refresh(spark, T.snapshots(spark, root), T.payloads(spark, root), run_dir)
 
 

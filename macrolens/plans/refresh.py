@@ -38,6 +38,13 @@ def run_key(*parts: object) -> str:
     return hashlib.sha256("|".join(str(p) for p in parts).encode()).hexdigest()[:16]
 
 
+def input_state(table: DataFrame) -> tuple[int, int]:
+    """What tells one state of a table's files from another: their names, sizes, times and rows."""
+    files = table.select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time")
+    per_file = files.groupBy(*files.columns).agg(F.count(F.lit(1)).alias("n"))
+    return tuple(per_file.agg(F.count(F.lit(1)), F.coalesce(F.bit_xor(F.xxhash64(*per_file.columns)), F.lit(0))).first())
+
+
 def chunk_of(n_chunks: int) -> F.Column:
     return F.pmod(F.xxhash64("series_id"), F.lit(n_chunks)).cast("int")
 

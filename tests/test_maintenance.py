@@ -13,7 +13,7 @@ from macrolens.operators import cleaning, landings
 from macrolens.operators.alerts import RULE_SCHEMA, threshold_alerts
 from macrolens.operators.forecast import forecast_series
 from macrolens.plans.incremental import ObservationStore, apply_landings, arrival_batches
-from macrolens.plans.refresh import RefreshInterrupted, resumable_refresh
+from macrolens.plans.refresh import RefreshInterrupted, input_state, resumable_refresh
 from macrolens.sources import snapshots as snap
 from macrolens.sources.fetch import fetch_series
 from macrolens.streaming.observations import RAW_SCHEMA, run_stream
@@ -102,6 +102,15 @@ def _inputs(spark):
     return as_of, store, payloads
 
 
+def test_input_state_follows_the_files(spark, scratch):
+    path = os.path.join(scratch, "table")
+    spark.range(5).write.parquet(path)
+    before = input_state(spark.read.parquet(path))
+    assert input_state(spark.read.parquet(path)) == before
+    spark.range(1).write.mode("append").parquet(path)
+    assert input_state(spark.read.parquet(path)) != before
+
+
 def test_resume_after_interruption_equals_one_run(spark, scratch):
     as_of, store, payloads = _inputs(spark)
     expected = sorted(snap.refresh_store(store, payloads, as_of).collect())

@@ -2,6 +2,7 @@ from __future__ import annotations
 
 from datetime import date, datetime, timezone
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -97,6 +98,23 @@ def test_correlation_blocks_agree_with_one_block(spark):
     assert all(-1 <= v <= 1 for v in one.values())
 
 
+def test_strongest_partners_agree_with_the_whole_matrix(spark):
+    rng = np.random.default_rng(5)
+    days = [date(2020, m, 28) for m in range(1, 13)]
+    rows = [(f"S{i}", d, float(v)) for i in range(9) for d, v in zip(days, rng.normal(size=12).round(2))]
+    rows += [("S9", d, v) for s, d, v in rows if s == "S0"] + [("flat", d, 1.0) for d in days]
+    df = spark.createDataFrame(rows, "series_id string, date date, value double")
+    monthly, members = reports.correlation_inputs(df)
+    matrix = correlation.correlation_matrix(monthly, members).collect()
+    want = set()
+    for a in {r["series_a"] for r in matrix}:
+        others = [r for r in matrix if r["series_a"] == a != r["series_b"] and r["r"] is not None]
+        others.sort(key=lambda r: (-abs(r["r"]), -r["r"], r["series_b"]))
+        want |= {(a, r["series_b"], r["r"], k + 1) for k, r in enumerate(others[:3])}
+    got = correlation.top_correlated_pairs(monthly, members, k=3, block_size=3).collect()
+    assert {tuple(r) for r in got} == want and len(got) == len(want) == 30
+
+
 def test_approximate_correlation_within_bound(spark):
     import random
 
@@ -139,12 +157,12 @@ def test_overlap_clip_touch_miss(spark):
     assert intervals.overlap_ranges(_ranges(spark, date(2010, 1, 1), date(2019, 12, 31)), _intervals(spark)).count() == 0
 
 
-def test_overlap_year_bucket_path_agrees(spark, monkeypatch):
-    r = _ranges(spark, date(2000, 6, 1), date(2020, 3, 1))
-    fast = sorted(intervals.overlap_ranges(r, _intervals(spark)).collect())
-    monkeypatch.setattr(intervals, "BROADCAST_INTERVAL_ROWS", 0)
-    slow = sorted(intervals.overlap_ranges(r, _intervals(spark)).collect())
-    assert fast == slow and len(fast) == 3
+def test_overlap_over_many_years_is_one_row_for_each_interval(spark):
+    spans = [("x", date(1999, 5, 1), date(2003, 2, 1)), ("x", date(2001, 1, 1), date(2001, 1, 1)), ("y", date(2002, 12, 31), date(2030, 1, 1))]
+    ivs = spark.createDataFrame(spans, "label string, start_date date, end_date date")
+    lo, hi = date(2000, 6, 1), date(2020, 3, 1)
+    got = sorted((r["label"], r["start"], r["end"]) for r in intervals.overlap_ranges(_ranges(spark, lo, hi), ivs).collect())
+    assert got == sorted((label, max(a, lo), min(b, hi)) for label, a, b in spans)
 
 
 def test_flag_intervals_overlapping_do_not_duplicate(spark):
