@@ -4,16 +4,16 @@ Patterns find e-mail addresses, IP addresses, card and phone numbers.  People
 then refer to the same things in other forms: a phone number without its country
 code, a mailbox without its host.  A conditional random field finds those.  Its
 nodes are the tokens with a digit or an ``@``; patterns fix the labels of the
-tokens that they cover.  Neighbouring tokens share potentials, and so do distant
-tokens of one document that repeat each other wholly or in part (skip edges).
-Loopy message passing then carries labels along these edges.
+tokens that they cover.  Neighbouring tokens share potentials, and so do covered
+tokens and distant ones that repeat them wholly or in part (skip edges).
+Message passing then carries labels along these edges.
 """
 
 from __future__ import annotations
 
 import re
 import zlib
-from collections import Counter
+from collections import Counter, defaultdict, deque
 from dataclasses import dataclass
 
 import numpy as np
@@ -26,7 +26,8 @@ from macrolens.llm.arrow import map_texts
 KINDS = ("email", "ip", "card", "phone")
 #: A token is marked when its label has at least this probability.
 CONFIDENCE = 0.5
-ROUNDS = 10
+#: Messages are passed until none changes by more than this.
+SETTLED = 1e-4
 
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 _HOST = re.compile(r"[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]+)++")
@@ -86,7 +87,10 @@ def pattern_spans(text: str) -> list[tuple[int, int, int]]:
 
 @dataclass
 class Tokens:
-    """A document's nodes: places, labels fixed by patterns (or -1), shapes, and edges."""
+    """A document's nodes: places, labels fixed by patterns (or -1), shapes, and edges.
+
+    Skip edges start at a token with a fixed label.
+    """
 
     spans: list[tuple[int, int]]
     fixed: list[int]
@@ -94,6 +98,10 @@ class Tokens:
     near: list[tuple[int, int]]
     skip: list[tuple[int, int]]
 
+    def mentions(self) -> list[int]:
+        """Tokens that no pattern covers, but that skip edges link to one that is covered."""
+        return sorted({j for _, j in self.skip if self.fixed[j] < 0})
+
 
 def _shape(token: str) -> int:
     form = re.sub(r"[0-9]+", lambda m: f"9{min(len(m[0]), 20)}", re.sub(r"[^\W0-9_]+", "a", token[:64]))
@@ -112,12 +120,35 @@ def _keys(token: str, covering: str | None) -> set[str]:
     return keys
 
 
+def _skip_edges(fixed: list[int], keys: list[set[str]]) -> list[tuple[int, int]]:
+    """Links from covered tokens to all that share a key with them, directly or through others.
+
+    Each key links its tokens to one covered token, so edges grow with the text and
+    not with its square, and a mention is one step from its source however often it repeats.
+    """
+    sharing = defaultdict(list)
+    for i, own in enumerate(keys):
+        for key in own:
+            sharing[key].append(i)
+    source = {i: i for i, label in enumerate(fixed) if label >= 0}
+    edges, reached = [], deque(source)
+    while reached:
+        i = reached.popleft()
+        for key in sorted(keys[i]):
+            for j in sharing.pop(key, ()):
+                if j != i and (fixed[i] >= 0 or j not in source):
+                    edges.append((source[i], j))
+                    if j not in source:
+                        source[j] = source[i]
+                        reached.append(j)
+    return edges
+
+
 def tokens_of(text: str, spans: list[tuple[int, int, int]]) -> Tokens:
-    """Nodes and edges of a text.  A key links each token to the one before it only,
-    so edges grow with the text and not with its square."""
+    """Nodes and edges of a text."""
     found = Tokens([], [], [], [], [])
     cover = sorted((a, b, kind) for kind, a, b in spans)
-    last: dict[str, int] = {}
+    keys: list[set[str]] = []
     k = 0
     for m in _TOKEN.finditer(text):
         word = m[0].strip(".,;:!?()[]{}<>\"'")
@@ -131,13 +162,12 @@ def tokens_of(text: str, spans: list[tuple[int, int, int]]) -> Tokens:
         i = len(found.spans)
         if i and text[found.spans[-1][1] : a].isspace() and a - found.spans[-1][1] <= 2:
             found.near.append((i - 1, i))
-        for key in _keys(word, text[inside[0] : inside[1]] if inside else None):
-            if key in last:
-                found.skip.append((last[key], i))
-            last[key] = i
+        if cover:
+            keys.append(_keys(word, text[inside[0] : inside[1]] if inside else None))
         found.spans.append((a, b))
         found.fixed.append(inside[2] if inside else -1)
         found.shapes.append(_shape(word))
+    found.skip += _skip_edges(found.fixed, keys) if cover else []
     return found
 
 
@@ -150,11 +180,11 @@ class Field:
     skip: float
 
     def marginals(self, tokens: Tokens) -> np.ndarray:
-        """Label probabilities of every token after loopy message passing."""
+        """Label probabilities of every token after message passing."""
         node = self.shape[tokens.shapes].copy()
         for i, label in enumerate(tokens.fixed):
             if label >= 0:
-                node[i] = -50.0
+                node[i] = -np.inf  # no number of messages can outweigh a pattern
                 node[i, label] = 0.0
         edges = [(i, j, self.near) for i, j in tokens.near] + [(i, j, np.eye(_LABELS) * self.skip) for i, j in tokens.skip]
         if edges:
@@ -163,11 +193,14 @@ class Field:
             pair = np.array([e[2] for e in edges] + [e[2].T for e in edges])
             back = np.roll(np.arange(len(source)), len(edges))
             sent = np.zeros((len(source), _LABELS))
-            for _ in range(ROUNDS):
+            change = np.inf
+            while change > SETTLED:
                 belief = node.copy()
                 np.add.at(belief, target, sent)
                 out = np.logaddexp.reduce((belief[source] - sent[back])[:, :, None] + pair, axis=1)
-                sent = 0.5 * sent + 0.5 * (out - np.logaddexp.reduce(out, axis=1, keepdims=True))
+                step = 0.5 * (out - np.logaddexp.reduce(out, axis=1, keepdims=True) - sent)
+                sent += step
+                change = np.abs(step).max()
             np.add.at(node, target, sent)
         return np.exp(node - np.logaddexp.reduce(node, axis=1, keepdims=True))
 
@@ -185,10 +218,11 @@ def learn(docs: DataFrame) -> Field:
             if text and _TELLING.search(text):
                 tokens = tokens_of(text, pattern_spans(text))
                 label = [x % _LABELS for x in tokens.fixed]
-                seen.update(("shape", s, x) for s, x in zip(tokens.shapes, label))
-                seen.update(("near", label[i], label[j]) for i, j in tokens.near)
-                # A token that no pattern covers may still be a mention, so it is no evidence.
-                seen.update(("skip", int(label[i] == label[j]), 0) for i, j in tokens.skip if tokens.fixed[i] >= 0 <= tokens.fixed[j])
+                # A linked token that no pattern covers may still be a mention, so it is no evidence.
+                unsure = set(tokens.mentions())
+                seen.update(("shape", s, x) for i, (s, x) in enumerate(zip(tokens.shapes, label)) if i not in unsure)
+                seen.update(("near", label[i], label[j]) for i, j in tokens.near if i not in unsure and j not in unsure)
+                seen.update(("skip", int(label[i] == label[j]), 0) for i, j in tokens.skip if j not in unsure)
         what, x, y = zip(*seen) if seen else ((), (), ())
         return {"what": pa.array(what, pa.string()), "x": pa.array(x, pa.int32()), "y": pa.array(y, pa.int32()), "n": pa.array(seen.values(), pa.int64())}
 
@@ -217,11 +251,7 @@ def personal_spans(text: str | None, field: Field) -> tuple[list[tuple[int, int,
     if not base:
         return base, base
     tokens = tokens_of(text, base)
-    sure = [x >= 0 for x in tokens.fixed]
-    for edges in (tokens.skip, tokens.skip[::-1]):  # edges lead from token to token in text order
-        for i, j in edges:
-            sure[i] = sure[j] = sure[i] or sure[j]
-    linked = [i for i, known in enumerate(sure) if known and tokens.fixed[i] < 0]
+    linked = tokens.mentions()
     if not linked:
         return base, base
     likely = field.marginals(tokens)

@@ -92,6 +92,15 @@ def test_repeated_mentions_are_found_and_redacted(spark):
     assert (clean[5], clean[6], clean[7]) == (None, "", "nothing 12 here")
 
 
+@pytest.mark.parametrize("others", [0, 500])
+def test_mentions_are_found_however_often_they_repeat(spark, others):
+    # Made-up phone number, and part numbers of the same form.
+    texts = ["ring +1 (489) 555-0950 now" + ", or later 555-0950 again" * n for n in (2, 15, 50)]
+    field = personal_data.learn(docs(spark, *texts, *[f"part {200 + k}-{1000 + k} is sold out" for k in range(others)]))
+    for n, text in zip((2, 15, 50), texts):
+        assert [text[a:b] for _, a, b in personal_data.personal_spans(text, field)[1]] == ["+1 (489) 555-0950"] + ["555-0950"] * n
+
+
 def test_nearest_vectors_match_exact_search(spark):
     rng = np.random.default_rng(1)
     rows = [(i, v.tolist()) for i, v in enumerate(rng.normal(size=(400, 16)))]
