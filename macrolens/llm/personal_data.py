@@ -3,8 +3,8 @@
 Patterns find e-mail addresses, IP addresses, card and phone numbers.  People
 then refer to the same things in other forms: a phone number without its country
 code, a mailbox without its host.  A conditional random field finds those.  Its
-nodes are the tokens with a digit or an ``@``; patterns fix the labels of the
-tokens that they cover.  Neighbouring tokens share potentials, and so do covered
+nodes are the tokens with a digit or an ``@``, and those that name the mailbox of
+an address in the same text; patterns fix the labels of the tokens that they cover.  Neighbouring tokens share potentials, and so do covered
 tokens and distant ones that repeat them wholly or in part (skip edges).
 Message passing then carries labels along these edges.
 """
@@ -36,6 +36,14 @@ _CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _TELLING = re.compile(r"[0-9@]")
 _TOKEN = re.compile(r"(?<!\S)[^\s0-9@]*+[0-9@]\S*+")
+_WORD = re.compile(r"\S+")
+_AROUND = ".,;:!?()[]{}<>\"'"
+#: Mailboxes of a function and not of a person: in a text, these are ordinary words.
+ROLES = frozenset(
+    "abuse accounts admin administrator billing careers contact customerservice editor enquiries events feedback hello helpdesk hostmaster "
+    "inquiries legal library mailbox marketing media membership office orders postmaster press privacy reception registrar sales school "
+    "security service services subscribe support training webmaster".split()
+)
 _SHAPES = 1024
 _LABELS = len(KINDS) + 1  # the last: none
 
@@ -144,15 +152,22 @@ def _skip_edges(fixed: list[int], keys: list[set[str]]) -> list[tuple[int, int]]
     return edges
 
 
+def _mailboxes(text: str, spans: list[tuple[int, int, int]]) -> set[str]:
+    """Names before the ``@`` of a text's addresses, where a token of that name has no digit to tell it by."""
+    names = {text[a : text.index("@", a)].strip(_AROUND).lower() for kind, a, _ in spans if KINDS[kind] == "email"}
+    return {x for x in names if len(x) >= 5 and x not in ROLES and not _TELLING.search(x)}
+
+
 def tokens_of(text: str, spans: list[tuple[int, int, int]]) -> Tokens:
     """Nodes and edges of a text."""
     found = Tokens([], [], [], [], [])
     cover = sorted((a, b, kind) for kind, a, b in spans)
     keys: list[set[str]] = []
+    names = _mailboxes(text, spans)
     k = 0
-    for m in _TOKEN.finditer(text):
-        word = m[0].strip(".,;:!?()[]{}<>\"'")
-        if not _TELLING.search(word):
+    for m in (_WORD if names else _TOKEN).finditer(text):
+        word = m[0].strip(_AROUND)
+        if not _TELLING.search(word) and word.lower() not in names:
             continue
         a = text.index(word, m.start())
         b = a + len(word)

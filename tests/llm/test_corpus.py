@@ -101,6 +101,15 @@ def test_mentions_are_found_however_often_they_repeat(spark, others):
         assert [text[a:b] for _, a, b in personal_data.personal_spans(text, field)[1]] == ["+1 (489) 555-0950"] + ["555-0950"] * n
 
 
+def test_mailboxes_without_digits_are_found_without_their_host(spark):
+    # Made-up addresses.
+    text = "Write to jane.doe@example.org or support@example.org. Our support team asks Jane.Doe, (jane.doe) or jane."
+    field = personal_data.learn(docs(spark, text, "plain words, and jane.doe alone"))
+    found = [text[a:b] for _, a, b in personal_data.personal_spans(text, field)[1]]
+    assert found == ["jane.doe@example.org", "support@example.org", "Jane.Doe", "jane.doe"]
+    assert personal_data.personal_spans("plain words, and jane.doe alone", field)[1] == []
+
+
 def test_nearest_vectors_match_exact_search(spark):
     rng = np.random.default_rng(1)
     rows = [(i, v.tolist()) for i, v in enumerate(rng.normal(size=(400, 16)))]
