@@ -112,7 +112,7 @@ class Tokens:
 
 
 def _shape(token: str) -> int:
-    form = re.sub(r"[0-9]+", lambda m: f"9{min(len(m[0]), 20)}", re.sub(r"[^\W0-9_]+", "a", token[:64]))
+    form = re.sub(r"[0-9]+", lambda m: f"9{min(len(m[0]), 20)}", re.sub(r"[^\W0-9_]+", "a", token))
     return zlib.crc32(form.encode()) % _SHAPES
 
 

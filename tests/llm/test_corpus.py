@@ -101,6 +101,12 @@ def test_mentions_are_found_however_often_they_repeat(spark, others):
         assert [text[a:b] for _, a, b in personal_data.personal_spans(text, field)[1]] == ["+1 (489) 555-0950"] + ["555-0950"] * n
 
 
+def test_forms_cover_whole_tokens():
+    long = "/".join(["path"] * 40)
+    forms = [personal_data.tokens_of(long + end, []).shapes for end in ("/12", "/12/page", "@page")]
+    assert len({s for (s,) in forms}) == 3
+
+
 def test_mailboxes_without_digits_are_found_without_their_host(spark):
     # Made-up addresses.
     text = "Write to jane.doe@example.org or support@example.org. Our support team asks Jane.Doe, (jane.doe) or jane."
