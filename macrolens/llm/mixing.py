@@ -55,30 +55,32 @@ def budgets(leaves: DataFrame, weights: Mapping[str, Mapping[str, float]], share
     return leaves.join(tree, list(LEVELS))
 
 
-def mix(docs: DataFrame, weights: Mapping = WEIGHTS, share: float = SHARE, epochs: int = EPOCHS, seed: int = 0) -> DataFrame:
+def mix(docs: DataFrame, weights: Mapping = WEIGHTS, share: float = SHARE, epochs: int = EPOCHS, seed: int = 0, row: str | None = None) -> DataFrame:
     """Choose documents by weight: ``doc_id, domain, lang, source, epoch, n_tokens``.
 
     Tokens are words between white space.  A document chosen in several epochs has a
     row for each.  A source's last epoch takes documents in seeded order while their
     running total stays within the budget.  A null domain, language or source is a
     branch of its own; texts without words are not chosen; repeated rows are
-    separate documents.
+    separate documents.  Where ids may be missing or repeated, ``row`` names a column
+    that tells rows apart; it is returned too.
 
     Running totals add up over 4,096 slots of the order, so one source's documents
     are spread over as many tasks.
     """
     text = F.trim(F.regexp_replace("text", r"\s+", " "))
     named = [F.coalesce(F.col(c).cast("string"), F.lit("(none)")).alias(c) for c in LEVELS]
-    slim = docs.select("doc_id", *named, F.when(text == "", 0).otherwise(F.length(text) - F.length(F.replace(text, F.lit(" "))) + 1).cast("long").alias("n_tokens"))
+    ids = ["doc_id", row] if row else ["doc_id"]
+    slim = docs.select(*ids, *named, F.when(text == "", 0).otherwise(F.length(text) - F.length(F.replace(text, F.lit(" "))) + 1).cast("long").alias("n_tokens"))
     slim = stored(slim.where("n_tokens > 0"), "document-sizes")
     leaf = stored(budgets(slim.groupBy(*LEVELS).agg(F.sum("n_tokens").alias("tokens")), weights, share, epochs), "budgets")
     leaf = leaf.select(*LEVELS, F.floor(F.col("budget") / F.col("tokens")).alias("full"), F.expr("budget - floor(budget / tokens) * tokens").alias("rest"))
-    placed = slim.join(leaf, list(LEVELS)).withColumn("at", F.xxhash64("doc_id", F.lit(seed), "full")).withColumn("slot", F.pmod("at", F.lit(_SLOTS)))
+    placed = slim.join(leaf, list(LEVELS)).withColumn("at", F.xxhash64(F.coalesce(*ids), F.lit(seed), "full")).withColumn("slot", F.pmod("at", F.lit(_SLOTS)))
     slots = placed.groupBy(*LEVELS, "slot").agg(F.sum("n_tokens").alias("slot_tokens"))
     slots = slots.select(*LEVELS, "slot", (F.sum("slot_tokens").over(Window.partitionBy(*LEVELS).orderBy("slot")) - F.col("slot_tokens")).alias("before"))
-    running = F.col("before") + F.sum("n_tokens").over(Window.partitionBy(*LEVELS, "slot").orderBy("at", "doc_id").rowsBetween(Window.unboundedPreceding, 0))
+    running = F.col("before") + F.sum("n_tokens").over(Window.partitionBy(*LEVELS, "slot").orderBy("at", *ids).rowsBetween(Window.unboundedPreceding, 0))
     chosen = placed.join(slots, [*LEVELS, "slot"]).withColumn("times", F.col("full") + (running <= F.col("rest")).cast("long"))
-    return chosen.where("times > 0").select("doc_id", *LEVELS, F.explode(F.sequence(F.lit(1), F.col("times").cast("int"))).alias("epoch"), "n_tokens")
+    return chosen.where("times > 0").select(*ids, *LEVELS, F.explode(F.sequence(F.lit(1), F.col("times").cast("int"))).alias("epoch"), "n_tokens")
 
 
 def with_domain(docs: DataFrame, crawls: tuple[str, ...] = CRAWLS) -> DataFrame:

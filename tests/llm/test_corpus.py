@@ -6,6 +6,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from macrolens.llm import chat, contamination, mixing, near_duplicates, neighbours, personal_data, quality, revisits, token_lengths, url_filter
 
 DOCS = "doc_id long, text string, lang string, source string"
@@ -167,6 +168,21 @@ def test_mixing_keeps_budgets(spark):
     assert {r[0]: r[1] for r in short} == {"crawl": 800, "curated": 800}  # curated text runs out after two epochs
 
 
+def test_pipeline_keeps_repeated_and_unnamed_documents_once(spark, scratch):
+    texts = [prose(k, 40) for k in range(8)]
+    rows = [(5, texts[0]), (5, texts[0]), (5, texts[0]), (3, texts[1]), (2, texts[1]), (None, texts[1]), (7, texts[2]), (7, texts[3])]
+    rows += [(None, texts[4]), (None, texts[4]), (None, texts[5]), (None, texts[6]), (8, None), (8, None)]
+    spark.createDataFrame([(i, t, "en", "a") for i, t in rows], DOCS).write.parquet(f"{scratch}/documents.parquet")
+    spark.createDataFrame([], "doc_id long, quality int, toxic int").write.parquet(f"{scratch}/labels.parquet")
+    spark.createDataFrame([("1", texts[6])], "item_id string, text string").write.parquet(f"{scratch}/benchmark.parquet")
+    expected = [(5, texts[0]), (2, texts[1]), (7, texts[2]), (7, texts[3]), (None, texts[4]), (None, texts[5])]
+    found = corpus_pipeline.run(spark, scratch)
+    assert found.columns == ["doc_id", "text", "lang", "source", "epoch"]
+    assert sorted((r.text, r.doc_id, r.epoch) for r in found.collect()) == sorted((t, i, 1) for i, t in expected)
+    apart = corpus_pipeline.drop_near_duplicates(spark, spark.read.parquet(f"{scratch}/documents.parquet"), scratch)
+    assert apart.where("text is null").count() == 1
+
+
 def test_revisits_take_the_latest_earlier_body(spark):
     tag = lambda v: [("ETag", v), ("Content-Type", "text/html")]
     rows = [
