@@ -17,13 +17,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from macrolens.llm.arrow import map_texts
+from macrolens.llm.stored import stored
 from macrolens.llm.words import ALPHANUMERIC, hash_runs, hash_words, text_bytes
 
 WINDOW = 10
 #: Windows sent to the tasks at once (about 40 bytes each); more go in further passes.
 BLOCK = 500_000
 
-_HITS = "doc_id long, n_words long, spans array<struct<first:long,last:long>>, items array<string>"
+_HITS = "doc_id long, row long, n_words long, spans array<struct<first:long,last:long>>, items array<string>"
 _SCREEN_BITS = 20
 
 
@@ -120,6 +121,7 @@ def _occurrences(docs: DataFrame, windows: Windows) -> DataFrame:
                 items[r].add(known.names[i])
         return {
             "doc_id": rows.column(0),
+            "row": rows.column(1),
             "n_words": np.diff(bounds).astype(np.int64),
             "spans": pa.array(spans, pa.list_(pa.struct([("first", pa.int64()), ("last", pa.int64())]))),
             "items": pa.array([sorted(x) for x in items], pa.list_(pa.string())),
@@ -138,24 +140,25 @@ def find_benchmark_text(docs: DataFrame, items: DataFrame, block: int = BLOCK) -
 
     Items are read in blocks of at most ``block`` windows' worth of words, so the
     part in memory is bounded; every further block is one more pass over the
-    documents, and the passes are brought together by ``doc_id``.
+    documents, and the passes are brought together by row numbers stored with the texts.
     """
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.monotonically_increasing_id().alias("row"), "text")
     items = items.select(F.col("item_id").cast("string").alias("name"), "text").where("length(text) > 0")
     size = items.agg(F.sum(F.length("text"))).first()[0] or 0
     passes = max(1, -(-size // (2 * block)))  # a word and its gap take two characters at least
+    docs = stored(docs, "numbered-texts") if passes > 1 else docs
     found = None
     for k in range(passes):
         part = items.where(F.pmod(F.xxhash64("name", "text"), F.lit(passes)) == k).distinct().collect()
         hits = _occurrences(docs, index_windows([x.name for x in part], [x.text for x in part]))
         found = hits if found is None else found.unionByName(hits)
     if passes == 1:
-        return found
-    together = found.groupBy("doc_id", "n_words").agg(
+        return found.drop("row")
+    together = found.groupBy("row", "doc_id", "n_words").agg(
         F.array_sort(F.flatten(F.collect_list("spans"))).alias("spans"),
         F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items"),
     )
-    return together.withColumn("spans", F.expr("""
+    return together.drop("row").withColumn("spans", F.expr("""
         aggregate(spans, cast(array() as array<struct<first:long,last:long>>), (done, x) ->
           if(size(done) > 0 and element_at(done, -1).last >= x.first,
              concat(slice(done, 1, size(done) - 1), array(named_struct(

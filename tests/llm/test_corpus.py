@@ -54,6 +54,15 @@ def test_benchmark_windows(spark):
         assert {r.doc_id: (r.n_words, r.n_hit, r.n_items) for r in report.collect()} == expected
 
 
+def test_each_row_has_its_own_benchmark_hits(spark):
+    items = spark.createDataFrame([(str(k), prose(k, 12)) for k in range(3)], "item_id string, text string")
+    rows = [(1, prose(0, 12)), (1, prose(0, 12)), (None, prose(1, 12)), (None, prose(2, 12)), (None, prose(9, 12))]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    for block in (contamination.BLOCK, 20):  # in one pass, and in several
+        found = contamination.find_benchmark_text(table, items, block).collect()
+        assert sorted((r.doc_id or 0, r["items"], len(r.spans)) for r in found) == [(0, [], 0), (0, ["1"], 1), (0, ["2"], 1), (1, ["0"], 1), (1, ["0"], 1)]
+
+
 def test_quality_learns_from_labels(spark):
     good, bad = [prose(k, 40) for k in range(60)], [prose(k, 40).replace(" ", "*** ") for k in range(60)]
     table = docs(spark, *good, *bad, None, "")
