@@ -96,6 +96,8 @@ class Nearest:
         """Take some rows into account."""
         d = vectors.shape[1]
         signs = (np.unpackbits(code, axis=1, count=d).astype(np.float32) * 2 - 1) / np.float32(np.sqrt(d))
+        order = np.argsort(ids, kind="stable")
+        first = np.flatnonzero(np.diff(ids[order], prepend=ids[order[:1]] - 1))
         error = BOUND * np.sqrt(np.maximum(1 - fit**2, 0) / max(d - 1, 1)) / fit
         for at in range(0, len(self.ids), _QUERIES):
             own = slice(at, at + _QUERIES)
@@ -103,9 +105,12 @@ class Nearest:
             across = 2 * self.length[own, None] * length
             square = self.length[own, None] ** 2 + length**2
             limit = self.apart[own, -1] ** 2
-            if len(ids) > self.k and np.isinf(limit).any():
+            if len(first) > self.k and np.isinf(limit).any():
+                most = square - across * (cosine - error)
+                if len(first) < len(ids):  # repeated rows count once
+                    most = np.minimum.reduceat(most[:, order], first, axis=1)
                 # One more than asked for, as the query itself may be among them.
-                limit = np.minimum(limit, np.partition(square - across * (cosine - error), self.k, axis=1)[:, self.k])
+                limit = np.minimum(limit, np.partition(most, self.k, axis=1)[:, self.k])
             slack = 1e-9 * (square + 1)
             which, row = np.nonzero(square - across * (cosine + error) <= limit[:, None] + slack)
             self._measure(which + at, row, ids, vectors)

@@ -140,6 +140,16 @@ def test_nearest_vectors_match_exact_search(spark):
         assert [r.vec_id for r in sorted(found, key=lambda r: r["rank"]) if r.query_id == q] == ids[exact].tolist()
 
 
+def test_repeated_vectors_do_not_hide_farther_neighbours(spark):
+    matrix = np.random.default_rng(2).normal(size=(300, 64))
+    matrix[1] = matrix[0] + 0.001
+    rows = [(i, v.tolist()) for i, v in enumerate(matrix)]
+    table = spark.createDataFrame(rows + [rows[1]] * 30, "vec_id long, embedding array<double>").coalesce(1)
+    index, rotation = neighbours.index_vectors(table)
+    found = neighbours.nearest_vectors(index, rotation, index.where("vec_id = 0")).orderBy("rank").collect()
+    assert [r.vec_id for r in found] == np.argsort(np.linalg.norm(matrix - matrix[0], axis=1), kind="stable")[1:11].tolist()
+
+
 @pytest.mark.parametrize("url, expected", [
     ("http://A.Example.org/es/x?y", ("a.example.org", "/es/x", "example.org/es/", "block")),
     ("http://example.org/en/12", ("example.org", "/en/12", "example.org/en/1", "block")),
