@@ -35,6 +35,8 @@ MISSED = 0.01
 _CROWD = 0.25
 #: Vectors of a bucket that one task compares with as many others.
 PART = 1024
+#: Vectors of small buckets that are measured together.
+PACK = 128
 
 
 def hadamard(x: np.ndarray) -> np.ndarray:
@@ -110,61 +112,73 @@ def _shared_buckets(entered: DataFrame) -> DataFrame:
     return members.where("members > 1").groupBy("members", "who").agg(F.min("bucket").alias("bucket")).select("bucket", "members")
 
 
-def _groups(batches: Iterator[pa.RecordBatch], keys: int) -> Iterator[pa.Table]:
-    """Runs of rows with the same first ``keys`` columns."""
-    held: list[pa.RecordBatch] = []
-    last = None
+def _packs(batches: Iterator[pa.RecordBatch], keys: int) -> Iterator[tuple[pa.Table, np.ndarray]]:
+    """Runs of whole groups of rows, small groups together, with the number of each row's group.
+
+    A group has the same values in the first ``keys`` columns.
+    """
+
+    def split(rows: pa.Table, group: np.ndarray) -> Iterator[tuple[pa.Table, np.ndarray]]:
+        starts = np.flatnonzero(np.diff(group, prepend=-1, append=-1))
+        at = 0
+        while at < len(group):
+            to = starts[np.searchsorted(starts, at + PACK, "right") - 1]
+            to = to if to > at else starts[np.searchsorted(starts, at, "right")]
+            yield rows.slice(at, to - at), group[at:to]
+            at = to
+
+    rest = None
     for batch in batches:
-        if not batch.num_rows:
-            continue
-        columns = [batch.column(k).to_numpy() for k in range(keys)]
-        cuts = np.flatnonzero(np.any([c[1:] != c[:-1] for c in columns], axis=0)) + 1
-        for a, b in zip([0, *cuts], [*cuts, batch.num_rows]):
-            key = tuple(c[a] for c in columns)
-            if held and key != last:
-                yield pa.Table.from_batches(held)
-                held = []
-            held.append(batch.slice(a, b - a))
-            last = key
-    if held:
-        yield pa.Table.from_batches(held)
-
-
-def _met_before(lists: list[np.ndarray], bucket: int) -> np.ndarray | None:
-    """Which rows share a bucket of a lower number; None if none can."""
-    earlier = [x[x < bucket] for x in lists]
-    codes, place = np.unique(np.concatenate(earlier), return_inverse=True)
-    if not len(codes):
-        return None
+        rows = pa.Table.from_batches([batch])
+        rows = pa.concat_tables([rest, rows]).combine_chunks() if rest else rows
+        columns = [rows.column(k).to_numpy() for k in range(keys)]
+        group = np.zeros(rows.num_rows, np.int64)
+        group[1:] = np.cumsum(np.any([c[1:] != c[:-1] for c in columns], axis=0))
+        # The last group may go on in the next batch.
+        whole = int(np.searchsorted(group, group[-1])) if len(group) else 0
+        yield from split(rows.slice(0, whole), group[:whole])
+        rest = rows.slice(whole)
+    if rest:
+        yield from split(rest, np.zeros(rest.num_rows, np.int64))
+
+
+def _met_before(lists: pa.ListArray, bucket: np.ndarray) -> np.ndarray:
+    """Which rows share a bucket of a lower number than their own."""
+    owner = np.repeat(np.arange(len(lists)), np.asarray(pa.compute.list_value_length(lists)))
+    codes = lists.flatten().to_numpy()
+    earlier = codes < bucket[owner]
+    codes, place = np.unique(codes[earlier], return_inverse=True)
     inside = np.zeros((len(lists), len(codes)), np.float32)
-    inside[np.repeat(np.arange(len(lists)), [len(x) for x in earlier]), place] = 1
+    inside[owner[earlier], place] = 1
     return inside @ inside.T > 0
 
 
-def measure(ids: np.ndarray, part: np.ndarray, copies: np.ndarray, vectors: np.ndarray, lists: list[np.ndarray], bucket: int, cosine: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Linked vectors of one bucket: their ids, one id for each group, and their new links.
+def measure(rows: pa.Table, group: np.ndarray, cosine: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Linked vectors of some groups: their ids, one id for all that hang together, and their new links.
 
-    With two parts, only pairs across them count.  A pair counts in the bucket of the
-    lowest number that both are in.
+    In a group of two parts of a bucket, only pairs across them count.  A pair counts in
+    the bucket of the lowest number that both are in.
     """
-    unit = vectors / np.abs(vectors).max(axis=1, keepdims=True)
+    bucket, low, high, part, ids, copies = (rows.column(k).to_numpy() for k in range(6))
+    vectors = rows.column(6).combine_chunks()
+    sizes = np.asarray(pa.compute.list_value_length(vectors))
+    unit = np.zeros((len(ids), sizes.max()))
+    unit[np.arange(sizes.max()) < sizes[:, None]] = vectors.flatten().to_numpy()
+    unit /= np.abs(unit).max(axis=1, keepdims=True)
     unit /= np.linalg.norm(unit, axis=1, keepdims=True)
     linked = unit @ unit.T >= cosine
-    if part.min() != part.max():
-        linked &= part[:, None] != part
+    linked &= (group[:, None] == group) & (sizes[:, None] == sizes)
+    linked &= (low == high)[:, None] | (part[:, None] != part)
     np.fill_diagonal(linked, False)
-    if not linked.any():
-        return ids[:0], ids[:0], copies[:0]
     own = np.flatnonzero(linked.any(axis=1))
+    if not len(own):
+        return ids[:0], ids[:0], copies[:0]
     a, b = np.nonzero(np.triu(linked))
     leaf, top = stars(ids[a], ids[b])
     root = ids[own].copy()
-    at = np.searchsorted(leaf, root)
-    found = (at < len(leaf)) & (leaf[np.minimum(at, len(leaf) - 1)] == root)
-    root[found] = top[at[found]]
-    before = _met_before(lists, bucket)
-    if before is not None:
-        linked &= ~before
+    at = np.minimum(np.searchsorted(leaf, root), len(leaf) - 1)
+    root = np.where(leaf[at] == root, top[at], root)
+    linked &= ~_met_before(rows.column(7).combine_chunks(), bucket)
     return ids[own], root, (linked @ copies)[own]
 
 
@@ -200,13 +214,9 @@ def link_vectors(vectors: DataFrame, cosine: float = COSINE) -> DataFrame:
     keys = ["bucket", "low", "high"]
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in _groups(batches, len(keys)):
-            if rows.num_rows > 1:
-                part, ids, copies = (rows.column(k).to_numpy() for k in (3, 4, 5))
-                matrix = np.concatenate([x.flatten().to_numpy(zero_copy_only=False) for x in rows.column(6).chunks])
-                lists = [np.asarray(x.values) for x in rows.column(7)]
-                found = measure(ids, part, copies, matrix.reshape(rows.num_rows, -1).astype(float), lists, rows.column(0)[0].as_py(), cosine)
-                yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in found], ["a", "b", "links"])
+        for rows, group in _packs(batches, len(keys)):
+            found = measure(rows, group, cosine)
+            yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in found], ["a", "b", "links"])
 
     met = stored(placed.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(compare, "a long, b long, links long"), "linked-vectors")
     links = met.groupBy(F.col("a").alias("vec_id")).agg(F.sum("links").alias("links"))
