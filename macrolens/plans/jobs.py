@@ -17,7 +17,7 @@ from macrolens.functions import formatting as fmt
 from macrolens.operators import catalog as cat_ops
 from macrolens.operators import changes, cleaning, correlation, intervals, landings, lookback, panel, summary
 from macrolens.operators.revisions import landing_revisions, withdrawn_dates
-from macrolens.plans import reports, watchlists
+from macrolens.plans import reports, service, watchlists
 from macrolens.session import materialize, run_folder
 from macrolens.sources import payloads as pay
 from macrolens.sources import snapshots as snap
@@ -420,21 +420,8 @@ def run_refresh_series(spark: SparkSession, root: str) -> DataFrame:
 
 def run_load_from_snapshots(spark: SparkSession, root: str) -> DataFrame:
     """Writes observations and a load status row per snapshot series; returns observations."""
-    out = run_folder(spark, "load_from_snapshots")
-    snaps = T.snapshots(spark, root)
-    recs = landings.by_series(snap.scan_snapshots(snaps))
-    verdicts = cleaning.landing_verdicts(recs)
-    status = snaps.select("series_id", "fetched_at").join(verdicts.drop("fetched_at"), "series_id", "left").select(
-        "series_id",
-        "fetched_at",
-        F.coalesce("ok", F.lit(False)).alias("ok"),
-        F.coalesce("reason", F.lit("empty")).alias("reason"),
-        F.coalesce("n_records", F.lit(0).cast("bigint")).alias("n_records"),
-        F.coalesce("n_bad", F.lit(0).cast("bigint")).alias("n_bad"),
-    )
-    store.write_table(status, f"{out}/load_status")
-    obs = cleaning.clean_landings(recs, T.indicators(spark, root))
-    return store.write_by_series(obs, f"{out}/observations", sort_cols=["series_id", "date"])
+    observations, _ = service.load_store(T.snapshots(spark, root), T.indicators(spark, root), run_folder(spark, "load_from_snapshots"))
+    return observations
 
 
 def run_replay_refresh_runs(spark: SparkSession, root: str) -> DataFrame:

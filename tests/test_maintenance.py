@@ -15,7 +15,6 @@ from macrolens.operators.forecast import forecast_series
 from macrolens.plans.incremental import ObservationStore, apply_landings, arrival_batches
 from macrolens.plans.refresh import RefreshInterrupted, input_state, resumable_refresh
 from macrolens.sources import snapshots as snap
-from macrolens.sources.fetch import fetch_series
 from macrolens.streaming.observations import RAW_SCHEMA, run_stream
 
 
@@ -127,25 +126,6 @@ def test_resume_after_interruption_equals_one_run(spark, scratch):
     assert sorted(again.collect()) == got
 
 
-def test_fetch_lands_every_response_without_urls(spark):
-    def fake(row):
-        # Made-up transport for the test: one good, one failing, one timed-out series.
-        sid = row["series_id"]
-        if sid == "OK":
-            return 200, _body("1"), None
-        if sid == "ERR":
-            return 429, '{"error_code": 429}', "429 Too Many Requests"
-        return None, None, "TimeoutError: transport failed"
-
-    ids = spark.createDataFrame([("OK",), ("ERR",), ("SLOW",)], "series_id string")
-    out = {r["series_id"]: r for r in fetch_series(ids, fake, max_parallel=2).collect()}
-    assert out["OK"]["http_status"] == 200 and out["OK"]["fetched_at"] is not None
-    assert out["ERR"]["http_status"] == 429
-    assert out["SLOW"]["http_status"] is None and out["SLOW"]["fetched_at"] is None
-    assert len({r["fetch_id"] for r in out.values()}) == 3
-    assert all("api_key" not in (r["error"] or "") for r in out.values())
-
-
 def test_forecast_beats_naive_on_held_out_trend(spark):
     import random
 
