@@ -117,6 +117,23 @@ def year_over_year_expr(value: str, prev: str, unit: str) -> F.Column:
     return F.when(is_rate, v - p).otherwise(pct)
 
 
+def dated_values(landings: DataFrame) -> DataFrame:
+    """``series_id, fetched_at, date, value`` of every landing that loads.
+
+    A landing with any malformed record gives no rows.  Otherwise placeholders
+    are dropped, and the greatest ``seq`` per date wins.
+    """
+    # Repeated deliveries are identical copies: they change neither the
+    # rejection flag nor the greatest seq per date, so no dedup pass is needed.
+    parsed = with_parsed(landings)
+    # A window over the landing (not a join) keeps the existing partitioning.
+    landing_bad = F.max("bad").over(Window.partitionBy(*LANDING_KEY))
+    usable = parsed.withColumn("_landing_bad", landing_bad).filter(~F.col("_landing_bad") & ~F.col("missing"))
+    return usable.groupBy("series_id", "fetched_at", F.col("date_value").alias("date")).agg(
+        F.max_by("num", "seq").alias("value")
+    )
+
+
 def clean_landings(
     landings: DataFrame,
     catalog: DataFrame,
@@ -129,15 +146,7 @@ def clean_landings(
     are dropped, the greatest ``seq`` per date wins (its value kept even when
     NULL), and ``yoy_pct`` compares with the value ``lag`` rows earlier.
     """
-    # Repeated deliveries are identical copies: they change neither the
-    # rejection flag nor the greatest seq per date, so no dedup pass is needed.
-    parsed = with_parsed(landings)
-    # A window over the landing (not a join) keeps the existing partitioning.
-    landing_bad = F.max("bad").over(Window.partitionBy(*LANDING_KEY))
-    usable = parsed.withColumn("_landing_bad", landing_bad).filter(~F.col("_landing_bad") & ~F.col("missing"))
-    per_date = usable.groupBy("series_id", "fetched_at", F.col("date_value").alias("date")).agg(
-        F.max_by("num", "seq").alias("value")
-    )
+    per_date = dated_values(landings)
     meta = catalog.select(
         "series_id",
         F.col("unit").alias("_unit"),
@@ -163,6 +172,7 @@ __all__ = [
     "OBSERVATION_COLUMNS",
     "RECORD_KEY",
     "clean_landings",
+    "dated_values",
     "dedup_last",
     "drop_missing",
     "landing_verdicts",

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from macrolens.functions import formatting as fmt
 from macrolens.operators import catalog as cat_ops
-from macrolens.operators import changes, cleaning, correlation, intervals, landings, lookback, panel, summary
+from macrolens.operators import changes, cleaning, correlation, intervals, landings, lookback, panel, summary, vintages
 from macrolens.operators.revisions import landing_revisions, withdrawn_dates
 from macrolens.plans import reports, service, watchlists
 from macrolens.session import materialize, run_folder
@@ -109,6 +109,14 @@ def run_withdrawn_dates(spark: SparkSession, root: str) -> DataFrame:
     return withdrawn_dates(T.raw_observations(spark, root), T.indicators(spark, root))
 
 
+def run_observation_vintages(spark: SparkSession, root: str) -> DataFrame:
+    return vintages.observation_vintages(T.raw_observations(spark, root))
+
+
+def run_known_at_panel(spark: SparkSession, root: str) -> DataFrame:
+    return vintages.known_at_panel(T.raw_observations(spark, root))
+
+
 # ----------------------------------------------------------------------------
 # Per-series operators over clean observations
 # ----------------------------------------------------------------------------
