@@ -63,6 +63,35 @@ def slope_p_value(n: Column, r_squared: Column) -> Column:
     return F.when(n >= 3, F.least(F.greatest(p, F.lit(0.0)), F.lit(1.0)))
 
 
+def _t_inside(t: float, nu: int) -> float:
+    """Chance that Student's t with ``nu`` degrees of freedom lies within ``-t`` and ``t``."""
+    angle = math.atan(t / math.sqrt(nu))
+    cosine, term, total = math.cos(angle), 1.0, 0.0
+    for k in range(nu // 2):
+        total += term
+        term *= cosine**2 * ((2 * k + 1) / (2 * k + 2) if nu % 2 == 0 else (2 * k + 2) / (2 * k + 3))
+    if nu % 2 == 0:
+        return math.sin(angle) * total
+    return 2 / math.pi * (angle + math.sin(angle) * cosine * total)
+
+
+def t_quantile(level: float, nu: Column, most: int) -> Column:
+    """How far Student's t reaches to both sides with chance ``level``, for whole ``nu`` from 1 to ``most``.
+
+    The quantiles are found once by bisection; the expression looks ``nu`` up among them.
+    """
+    found = []
+    for degrees in range(1, most + 1):
+        low, high = 0.0, 1.0
+        while _t_inside(high, degrees) < level:
+            low, high = high, high * 2
+        for _ in range(60):
+            middle = (low + high) / 2
+            low, high = (middle, high) if _t_inside(middle, degrees) < level else (low, middle)
+        found.append(F.lit(high))
+    return F.get(F.array(*found), nu.cast("int") - 1)
+
+
 def _sum_parts(xs: Column) -> Column:
     start = F.struct(F.lit(0.0).alias("s"), F.lit(0.0).alias("c"))
 

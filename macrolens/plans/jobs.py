@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from macrolens.functions import formatting as fmt
 from macrolens.operators import catalog as cat_ops
-from macrolens.operators import changes, cleaning, correlation, intervals, landings, lookback, panel, summary, vintages
+from macrolens.operators import alerts, changes, cleaning, correlation, intervals, landings, leads, lookback, panel, summary, vintages
 from macrolens.operators.revisions import landing_revisions, withdrawn_dates
 from macrolens.plans import reports, service, watchlists
 from macrolens.session import materialize, run_folder
@@ -490,6 +490,20 @@ def run_forecast_series(spark: SparkSession, root: str) -> DataFrame:
     return forecast_series(clean_observations(spark, root))
 
 
+def run_forecast_backtest(spark: SparkSession, root: str) -> DataFrame:
+    from macrolens.operators.forecast import forecast_backtest
+
+    return forecast_backtest(clean_observations(spark, root))
+
+
+def run_leading_indicators(spark: SparkSession, root: str) -> DataFrame:
+    return leads.leading_indicators(clean_observations(spark, root), T.indicators(spark, root))
+
+
+def run_threshold_alerts(spark: SparkSession, root: str) -> DataFrame:
+    return alerts.threshold_alerts(T.raw_observations(spark, root), T.indicators(spark, root), T.alert_rules(spark, root))
+
+
 def run_series_frequency(spark: SparkSession, root: str) -> DataFrame:
     from macrolens.operators.frequency import series_frequency
 

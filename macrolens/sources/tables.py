@@ -63,3 +63,8 @@ def watchlists(spark: SparkSession, root: str) -> DataFrame:
 
 def watchlist_series(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "watchlist_series")
+
+
+def alert_rules(spark: SparkSession, root: str) -> DataFrame:
+    """Thresholds that users want to be told about."""
+    return read_table(spark, root, "alert_rules", ["rule_id", "owner", "series_id", "threshold", "direction"])

@@ -19,6 +19,7 @@ TABLES = [
     "raw_observations",
     "watchlists",
     "watchlist_series",
+    "alert_rules",
 ]
 
 

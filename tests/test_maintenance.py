@@ -1,17 +1,15 @@
-"""Incremental runs, streaming, resumable refresh, fetching, forecasts and alerts."""
+"""Incremental runs, streaming and resumable refresh."""
 
 from __future__ import annotations
 
 import json
 import os
-from datetime import date, datetime, timedelta, timezone
+from datetime import datetime, timedelta, timezone
 
 import pytest
 
-from builders import T0, catalog, landing, obs, raw, union
+from builders import T0, catalog, landing, raw
 from macrolens.operators import cleaning, landings
-from macrolens.operators.alerts import RULE_SCHEMA, threshold_alerts
-from macrolens.operators.forecast import forecast_series
 from macrolens.plans.incremental import ObservationStore, apply_landings, arrival_batches
 from macrolens.plans.refresh import RefreshInterrupted, input_state, resumable_refresh
 from macrolens.sources import snapshots as snap
@@ -126,51 +124,6 @@ def test_resume_after_interruption_equals_one_run(spark, scratch):
     assert sorted(again.collect()) == got
 
 
-def test_forecast_beats_naive_on_held_out_trend(spark):
-    import random
-
-    rnd = random.Random(3)
-    values = [100 + 2.5 * i + rnd.gauss(0, 1.0) for i in range(30)]
-    train, test = values[:24], values[24:]
-    df = obs(spark, "S", date(2020, 1, 1), train)
-    fc = forecast_series(df, horizon=6).orderBy("step").collect()
-    assert [r["date"] for r in fc][:2] == [date(2022, 1, 1), date(2022, 2, 1)]
-    err = sum(abs(r["forecast"] - y) for r, y in zip(fc, test)) / 6
-    naive = sum(abs(train[-1] - y) for y in test) / 6
-    assert err < naive / 2
-    assert all(r["lower"] < r["forecast"] < r["upper"] for r in fc)
-    inside = sum(r["lower"] <= y <= r["upper"] for r, y in zip(fc, test))
-    assert inside >= 3
-
-
-def test_forecast_quarterly_steps_and_short_series(spark):
-    df = union(obs(spark, "Q", date(2019, 1, 1), [1, 2, 3, 4, 5], months=3), obs(spark, "T", date(2020, 1, 1), [1, 2]))
-    fc = forecast_series(df, horizon=2).collect()
-    assert {r["series_id"] for r in fc} == {"Q"}
-    assert sorted(r["date"] for r in fc) == [date(2020, 4, 1), date(2020, 7, 1)]
-    assert sorted(r["forecast"] for r in fc) == pytest.approx([6.0, 7.0])
-
-
-def test_threshold_alerts_against_brute_force(spark):
-    cat = catalog(spark, [(s, "n", s, "%", "c", None, None, i) for i, s in enumerate("ABCD")])
-    t1, t2 = T0, T0 + timedelta(days=1)
-    rows = (
-        landing("A", [("2020-01-01", "1"), ("2020-02-01", "4")], t1)
-        + landing("A", [("2020-01-01", "1"), ("2020-02-01", "4"), ("2020-03-01", "6")], t2)
-        + landing("B", [("2020-01-01", "8")], t1)
-        + landing("B", [("2020-01-01", "8"), ("2020-02-01", "2")], t2)
-        + landing("C", [("2020-01-01", "3")], t1)
-        + landing("D", [("2020-01-01", "3")], t1)
-        + landing("D", [("2020-01-01", "x")], t2)
-    )
-    rules = spark.createDataFrame(
-        [(1, "A", 5.0, "up"), (2, "A", 5.0, "down"), (3, "B", 5.0, "both"), (4, "C", 1.0, "both"), (5, "D", 1.0, "both")],
-        RULE_SCHEMA,
-    )
-    got = {(r["rule_id"], r["crossed"]) for r in threshold_alerts(raw(spark, rows), cat, rules).collect()}
-    assert got == {(1, "up"), (3, "down")}
-
-
 def test_compacted_table_reads_the_same(spark, scratch):
     from macrolens.plans.incremental import OBSERVATIONS_SCHEMA
     from macrolens.sources import store
