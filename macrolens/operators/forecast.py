@@ -8,6 +8,8 @@ methods.  Both leave ``n - 2`` degrees of freedom for the spread ``s``:
 ``drift``  the last value plus the mean step, for series that wander:
            yhat(h) = last + b h,           se(h) = s sqrt(h (1 + h / (n - 1)))
 
+``drift`` is the default: on indicator series its error is smaller, and its
+intervals hold as many values as they promise, while those of lines are too narrow.
 Intervals use Student's t, as the spread is estimated from few values.  Fits run
 over bounded arrays as built-in higher-order functions, so they stay JVM-side.
 """
@@ -20,7 +22,7 @@ from pyspark.sql.window import Window
 
 from macrolens.functions.numeric import t_quantile
 
-FORECAST_WINDOW = 24
+FORECAST_WINDOW = 60
 FORECAST_HORIZON = 6
 FORECAST_LEVEL = 0.8
 METHODS = ("trend", "drift")
@@ -103,7 +105,7 @@ def forecast_series(
     horizon: int = FORECAST_HORIZON,
     window: int = FORECAST_WINDOW,
     level: float = FORECAST_LEVEL,
-    method: str = "trend",
+    method: str = "drift",
 ) -> DataFrame:
     """``horizon`` future values per series, each with an interval that holds it with chance ``level``.
 
@@ -121,7 +123,7 @@ def forecast_backtest(
     folds: int = BACKTEST_FOLDS,
     window: int = FORECAST_WINDOW,
     level: float = BACKTEST_LEVEL,
-    method: str = "trend",
+    method: str = "drift",
 ) -> DataFrame:
     """Error and interval coverage on held-out values, beside a seasonal naive forecast.
 

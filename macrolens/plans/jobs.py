@@ -440,38 +440,26 @@ def run_replay_refresh_runs(spark: SparkSession, root: str) -> DataFrame:
 # Incremental, streaming, resumable and forecasting jobs
 # ----------------------------------------------------------------------------
 
-INCREMENTAL_RUNS = 4
+def _maintained(spark: SparkSession, root: str, job: str):
+    """Tables kept from run to run in a folder named for the job and its source."""
+    from macrolens.plans.refresh import run_key
+    from macrolens.streaming.observations import maintain_observations
 
-
-def run_incremental_observations(spark: SparkSession, root: str) -> DataFrame:
-    """Replays the landed log in arrival order as several incremental runs, then a rerun."""
-    from macrolens.plans.incremental import ObservationStore, apply_landings, arrival_batches
-
-    state = ObservationStore(spark, run_folder(spark, "incremental_observations"))
-    catalog = T.indicators(spark, root)
-    batches = arrival_batches(T.raw_observations(spark, root), INCREMENTAL_RUNS)
-    for batch in batches:
-        apply_landings(batch, catalog, state)
-    apply_landings(batches[-1], catalog, state)
-    return state.read_observations()
+    source = T.table_path(root, "raw_observations").replace(".parquet", "*.parquet")
+    return maintain_observations(spark, source, T.indicators(spark, root), run_folder(spark, job, run_key(source)))
 
 
-def _raw_stream_source(root: str) -> str:
-    return T.table_path(root, "raw_observations").replace(".parquet", "*.parquet")
+def run_incremental_observations(spark: SparkSession, root: str) -> DataFrame:
+    """Handles the landings added since the last run; returns all current observations."""
+    return _maintained(spark, root, "incremental_observations").current("observations")
 
 
 def run_stream_observations(spark: SparkSession, root: str) -> DataFrame:
-    from macrolens.streaming.observations import run_stream
-
-    state = run_stream(spark, _raw_stream_source(root), T.indicators(spark, root), run_folder(spark, "stream_observations"))
-    return state.read_observations()
+    return _maintained(spark, root, "stream_observations").current("observations")
 
 
 def run_stream_latest_values(spark: SparkSession, root: str) -> DataFrame:
-    from macrolens.streaming.observations import run_stream
-
-    state = run_stream(spark, _raw_stream_source(root), T.indicators(spark, root), run_folder(spark, "stream_latest_values"))
-    return state.read_latest()
+    return _maintained(spark, root, "stream_latest_values").current("latest")
 
 
 def run_resume_refresh(spark: SparkSession, root: str) -> DataFrame:

@@ -1,14 +1,13 @@
 """A store refresh that can be stopped and restarted without loss or duplicates.
 
-The refresh is cut into chunks of series (a hash of ``series_id``):
-
 1. The refresh plan (which series are kept, replaced or new, and from which
    response) is written once, so every restart works from the same decisions.
-2. Each chunk's store rows are written to ``store/chunk=C`` and then marked
-   done with a marker file; a restart skips chunks already marked.  A chunk
-   rewritten after an interruption replaces its partial files whole, so a
-   series is never written twice nor mixed across attempts.
-3. Only when every chunk is marked is the store published (a final marker);
+   The chosen responses are written beside it, one folder for each chunk of series.
+2. The kept series are one step, and each chunk of refreshed series is another.
+   A step writes its rows and is then marked done with a marker file; a restart
+   skips marked steps.  A step repeated after an interruption replaces its partial
+   files whole, so a series is never written twice nor mixed across attempts.
+3. Only when every step is marked is the store published (a final marker);
    readers take a run's store only once it is published.
 
 The run folder is derived from the inputs and parameters, so running the job
@@ -50,7 +49,7 @@ def chunk_of(n_chunks: int) -> F.Column:
 
 
 def published_store(spark: SparkSession, run_dir: str) -> DataFrame:
-    return spark.read.parquet(f"{run_dir}/store").drop("chunk")
+    return spark.read.parquet(f"{run_dir}/store").drop("step")
 
 
 def resumable_refresh(
@@ -67,22 +66,29 @@ def resumable_refresh(
     """Refresh the store into ``run_dir``, resuming any earlier attempt there."""
     if store.exists(spark, f"{run_dir}/_PUBLISHED"):
         return published_store(spark, run_dir)
-    plan_path = f"{run_dir}/plan"
+    plan_path, chosen_path = f"{run_dir}/plan", f"{run_dir}/responses"
     if not store.exists(spark, f"{plan_path}/_SUCCESS"):
         plan = snap.refresh_plan(snapshots, payloads, as_of, ttl, force).withColumn("chunk", chunk_of(n_chunks))
         plan.write.mode("overwrite").parquet(plan_path)
     plan = spark.read.parquet(plan_path)
-    written = 0
-    for chunk in range(n_chunks):
-        marker = f"{run_dir}/done/chunk={chunk}"
+    bodies = payloads.select("fetch_id", "body")
+    if not store.exists(spark, f"{chosen_path}/_SUCCESS"):
+        chosen = bodies.join(plan.select("fetch_id", "chunk"), "fetch_id")
+        chosen.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("chunk").parquet(chosen_path)
+    chosen = spark.read.schema("fetch_id long, body string, chunk int").parquet(chosen_path)
+    written, steps = 0, ["kept", *range(n_chunks)]
+    for step in steps:
+        marker = f"{run_dir}/done/{step}"
         if store.exists(spark, marker):
             continue
-        part = plan.filter(F.col("chunk") == chunk).drop("chunk")
-        rows = snap.store_rows(part, snapshots, payloads)
-        rows.write.mode("overwrite").parquet(f"{run_dir}/store/chunk={chunk}")
+        if step == "kept":
+            rows = snap.kept_rows(plan, snapshots)
+        else:
+            rows = snap.fresh_rows(plan.filter(F.col("chunk") == step), chosen.filter(F.col("chunk") == step))
+        rows.write.mode("overwrite").parquet(f"{run_dir}/store/step={step}")
         store.touch(spark, marker)
         written += 1
-        if stop_after is not None and written >= stop_after and chunk < n_chunks - 1:
-            raise RefreshInterrupted(f"stopped after {written} chunk(s)")
+        if stop_after is not None and written >= stop_after and step != steps[-1]:
+            raise RefreshInterrupted(f"stopped after {written} step(s)")
     store.touch(spark, f"{run_dir}/_PUBLISHED")
     return published_store(spark, run_dir)

@@ -120,14 +120,16 @@ def refresh_plan(
     )
 
 
-def store_rows(plan: DataFrame, snapshots: DataFrame, payloads: DataFrame) -> DataFrame:
-    """Store rows for a refresh plan: old rows for kept series, parsed responses for the rest."""
-    kept = plan.filter(F.col("source") == "kept").select("series_id", "source").join(
-        snapshots.select(*STORE_COLUMNS), "series_id"
-    )
+def kept_rows(plan: DataFrame, snapshots: DataFrame) -> DataFrame:
+    """Old store rows of the series that a refresh plan keeps."""
+    kept = plan.filter(F.col("source") == "kept").select("series_id", "source")
+    return kept.join(snapshots.select(*STORE_COLUMNS), "series_id").select(*STORE_COLUMNS, "source")
+
+
+def fresh_rows(plan: DataFrame, payloads: DataFrame) -> DataFrame:
+    """New store rows, parsed from the responses that a refresh plan chose."""
     taken = plan.filter(F.col("source") != "kept").select("series_id", "source", "fetched_at", "fetch_id")
-    fresh_rows = records_of(taken, payloads).select(*STORE_COLUMNS, "source")
-    return kept.select(*STORE_COLUMNS, "source").unionByName(fresh_rows)
+    return records_of(taken, payloads).select(*STORE_COLUMNS, "source")
 
 
 def refresh_store(
@@ -138,7 +140,8 @@ def refresh_store(
     force: bool = False,
 ) -> DataFrame:
     """The store after one refresh at ``as_of``, with ``source`` kept, replaced or new."""
-    return store_rows(refresh_plan(snapshots, payloads, as_of, ttl, force), snapshots, payloads)
+    plan = refresh_plan(snapshots, payloads, as_of, ttl, force)
+    return kept_rows(plan, snapshots).unionByName(fresh_rows(plan, payloads))
 
 
 def _replay_fold(start_us: int, step_us: int, ttl_us: int):

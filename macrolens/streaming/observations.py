@@ -1,21 +1,20 @@
-"""Maintain clean observations while landed records stream in.
-
-The landed log is read with Structured Streaming in stored order.  Every
-micro-batch goes through ``foreachBatch``:
-
-1. The rows of the series the batch touches are merged into the landing
-   state (the newest landing's rows per series).  A landing older than the
-   stored one never replaces it; rows of the current landing that arrive
-   over several batches accumulate, so a landing is complete once its last
-   row has arrived.
-2. The touched series are re-cleaned from that state and written as a new
-   version of the observations table and of the latest-value table.
-
-All three tables are versioned series tables keyed by the batch id, so a
-batch replayed after a failure rewrites the same version with the same rows,
-and the stream's checkpoint makes a restart resume with the next batch.  A
-batch reads the stored state only in the series buckets it touches, so its
-cost follows the batch, not the size of the state.
+"""Keep clean observations current while landed records arrive.
+
+New files of landed records are read with Structured Streaming.  The stream's
+checkpoint knows which files were seen, so a scheduled run handles what has
+arrived since the last one, and a run that was stopped goes on with its batch.
+
+The maintained tables are plain Parquet folders, one ``batch=N`` partition for
+each batch; a repeated batch overwrites its own partition:
+
+``records``       rows of landings that were the newest of their series on arrival
+``load_status``   for each series that a batch touched, its landing and verdict
+``observations``  the clean rows of those series, whole
+``latest``        their latest non-missing values
+
+A series' current rows are those of its newest ``load_status`` row, found with a
+semi-join.  A landing may arrive over several batches: ``since`` names the first
+of them, so its earlier rows are read from those partitions alone.
 """
 
 from __future__ import annotations
@@ -24,74 +23,83 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from macrolens.operators import cleaning, landings, summary
+from macrolens.operators.landings import LANDING_KEY
 from macrolens.sources import store
 from macrolens.sources.tables import RAW_COLUMNS
 
 RAW_SCHEMA = "series_id string, fetched_at timestamp, seq bigint, date string, value string"
-OBSERVATIONS_SCHEMA = "series_id string, date date, value double, yoy_pct double, series_name string"
-LATEST_SCHEMA = "series_id string, latest_value double, latest_date date"
+SCHEMAS = {
+    "records": RAW_SCHEMA,
+    "load_status": "series_id string, fetched_at timestamp, ok boolean, reason string, n_records bigint, n_bad bigint, since int",
+    "observations": "series_id string, date date, value double, yoy_pct double, series_name string",
+    "latest": "series_id string, latest_value double, latest_date date",
+}
 
 
-class StreamState:
+class MaintainedTables:
+    """The tables that the stream keeps under ``root``."""
+
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.landing_rows = f"{self.root}/landing_rows"
-        self.observations = f"{self.root}/observations"
-        self.latest = f"{self.root}/latest_values"
-        self.checkpoint = f"{self.root}/_checkpoint"
-
-    def read_observations(self) -> DataFrame:
-        return store.read_current(self.spark, self.observations, OBSERVATIONS_SCHEMA)
-
-    def read_latest(self) -> DataFrame:
-        return store.read_current(self.spark, self.latest, LATEST_SCHEMA)
-
-
-def merge_batch(batch: DataFrame, batch_id: int, catalog: DataFrame, state: StreamState) -> None:
-    """Fold one micro-batch into the maintained tables."""
-    spark = state.spark
-    version = batch_id + 1
-    batch = batch.select(*RAW_COLUMNS)
-    touched = batch.select("series_id").distinct()
-    touched_path = f"{state.root}/touched/version={version}"
-    touched.write.mode("overwrite").parquet(touched_path)
-    touched = spark.read.parquet(touched_path)
-    stored = store.read_current(spark, state.landing_rows, RAW_SCHEMA, series=touched)
-    both = stored.unionByName(batch)
-    newest = both.join(landings.current_landing_keys(both), landings.LANDING_KEY, "left_semi")
-    rows = landings.distinct_records(landings.by_series(newest))
-    store.write_version(rows, touched, state.landing_rows, version)
-    merged = landings.by_series(store.read_version(spark, state.landing_rows, version, RAW_SCHEMA))
-    obs = cleaning.clean_landings(merged, catalog)
-    store.write_version(obs, touched, state.observations, version)
-    written = store.read_version(spark, state.observations, version, OBSERVATIONS_SCHEMA)
-    store.write_version(summary.latest_value(written), touched, state.latest, version)
-
-
-def run_stream(
-    spark: SparkSession,
-    source: str,
-    catalog: DataFrame,
-    state_root: str,
-    max_files_per_trigger: int | None = None,
-) -> StreamState:
-    """Process every landed-record file available under ``source``, then stop.
-
-    ``source`` is a folder or glob of Parquet files with the landed-log
-    columns.  Uses ``availableNow``, so a scheduled run drains what has
-    arrived and a restart continues from the checkpoint.
+
+    def read(self, name: str) -> DataFrame:
+        """All rows that batches wrote, with their ``batch``; a new table is empty."""
+        schema = f"{SCHEMAS[name]}, batch int"
+        path = f"{self.root}/{name}"
+        return self.spark.read.schema(schema).parquet(path) if store.exists(self.spark, path) else self.spark.createDataFrame([], schema)
+
+    def write(self, name: str, batch: int, rows: DataFrame) -> None:
+        rows.write.mode("overwrite").parquet(f"{self.root}/{name}/batch={batch}")
+
+    def status(self) -> DataFrame:
+        """Each series' newest landing with its load verdict and the ``batch`` that wrote it."""
+        status = self.read("load_status")
+        return status.groupBy("series_id").agg(F.max_by(F.struct(*[c for c in status.columns if c != "series_id"]), "batch").alias("_s")).select("series_id", "_s.*")
+
+    def current(self, name: str) -> DataFrame:
+        """Current rows of ``observations`` or ``latest``."""
+        return self.read(name).join(self.status().select("series_id", "batch"), ["series_id", "batch"], "left_semi").drop("batch")
+
+
+def merge_batch(batch: DataFrame, batch_id: int, catalog: DataFrame, tables: MaintainedTables) -> None:
+    """Rewrite whole the series for which ``batch`` brings a newer landing, or more of the newest.
+
+    A landing older than a series' current one changes nothing.
+    """
+    arrived = landings.current_landing_keys(batch)
+    # A batch that is repeated must not see what its first attempt wrote.
+    known = tables.read("load_status").where(F.col("batch") < batch_id).groupBy("series_id").agg(F.max(F.struct("fetched_at", "batch", "since")).alias("_k"))
+    goes_on = F.col("fetched_at") == F.col("_k.fetched_at")
+    newer = arrived.join(known, "series_id", "left").where(F.col("_k").isNull() | (F.col("fetched_at") >= F.col("_k.fetched_at")))
+    newer = newer.select(*LANDING_KEY, F.when(goes_on, F.col("_k.since")).otherwise(batch_id).cast("int").alias("since"))
+    touched = store.write_table(newer, f"{tables.root}/touched/batch={batch_id}")
+    first = touched.agg(F.min("since")).first()[0]
+    if first is None:
+        return
+    tables.write("records", batch_id, batch.select(*RAW_COLUMNS).join(touched, LANDING_KEY, "left_semi"))
+    records = tables.read("records").where(F.col("batch").between(first, batch_id)).drop("batch")
+    rows = landings.by_series(records.join(touched, LANDING_KEY, "left_semi"))
+    tables.write("observations", batch_id, cleaning.clean_landings(rows, catalog))
+    written = tables.read("observations").where(F.col("batch") == batch_id).drop("batch")
+    tables.write("latest", batch_id, summary.latest_value(written))
+    # The status makes the other tables' rows current, so it comes last.
+    tables.write("load_status", batch_id, cleaning.load_status(rows).join(touched, LANDING_KEY))
+
+
+def maintain_observations(
+    spark: SparkSession, source: str, catalog: DataFrame, root: str, files_per_batch: int | None = None
+) -> MaintainedTables:
+    """Handle every file under ``source`` that earlier runs have not seen, then stop.
+
+    ``source`` is a folder or pattern of Parquet files with the landed-log columns, to
+    which files are added and never changed.  ``root`` keeps the tables and the stream's
+    progress from run to run.
     """
-    state = StreamState(spark, state_root)
+    tables = MaintainedTables(spark, root)
     reader = spark.readStream.schema(RAW_SCHEMA)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    stream = reader.parquet(source)
-    query = (
-        stream.writeStream.foreachBatch(lambda b, i: merge_batch(b, i, catalog, state))
-        .option("checkpointLocation", state.checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
-    return state
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    stream = reader.parquet(source).writeStream.foreachBatch(lambda batch, number: merge_batch(batch, number, catalog, tables))
+    stream.option("checkpointLocation", f"{tables.root}/progress").trigger(availableNow=True).start().awaitTermination()
+    return tables

@@ -5,15 +5,15 @@ from __future__ import annotations
 import json
 import os
 from datetime import datetime, timedelta, timezone
+from itertools import groupby
 
 import pytest
 
 from builders import T0, catalog, landing, raw
 from macrolens.operators import cleaning, landings
-from macrolens.plans.incremental import ObservationStore, apply_landings, arrival_batches
 from macrolens.plans.refresh import RefreshInterrupted, input_state, resumable_refresh
 from macrolens.sources import snapshots as snap
-from macrolens.streaming.observations import RAW_SCHEMA, run_stream
+from macrolens.streaming.observations import RAW_SCHEMA, maintain_observations, merge_batch
 
 
 def _expected(spark, rows, cat):
@@ -32,53 +32,53 @@ def _log(spark):
     )
 
 
-def test_incremental_any_grouping_equals_full_load(spark, scratch):
-    rows = _log(spark)
-    cat = catalog(spark)
-    expected = _expected(spark, rows, cat)
-    for n in [1, 2, 3]:
-        state = ObservationStore(spark, os.path.join(scratch, f"n{n}"))
-        batches = arrival_batches(raw(spark, rows), n)
-        for b in batches:
-            apply_landings(b, cat, state)
-        assert sorted(state.read_observations().collect()) == expected
-        # a rerun over landings already seen changes nothing
-        assert apply_landings(batches[0], cat, state) == 0
-        assert sorted(state.read_observations().collect()) == expected
-
-
-def test_incremental_late_landing_changes_nothing(spark, scratch):
-    cat = catalog(spark)
-    state = ObservationStore(spark, scratch)
-    new = landing("A", [("2020-01-01", "2")], T0 + timedelta(days=1))
-    old = landing("A", [("2020-01-01", "1")], T0)
-    assert apply_landings(raw(spark, new), cat, state) == 1
-    assert apply_landings(raw(spark, old), cat, state) == 0
-    assert [r["value"] for r in state.read_observations().collect()] == [2.0]
-    status = state.read_status().collect()
-    assert len(status) == 1 and status[0]["ok"]
-
-
-def test_stream_in_many_batches_equals_full_load(spark, scratch):
-    rows = _log(spark)
-    cat = catalog(spark)
-    src = os.path.join(scratch, "incoming")
-    # rows arrive in stored order, a few rows per file, so landings span batches
-    for i in range(0, len(rows), 2):
-        spark.createDataFrame(rows[i : i + 2], RAW_SCHEMA).coalesce(1).write.parquet(os.path.join(src, f"part{i:03d}"))
-    state_root = os.path.join(scratch, "state")
-    run_stream(spark, os.path.join(src, "*"), cat, state_root, max_files_per_trigger=2)
-    first = sorted(state_root_obs(spark, state_root))
-    assert first == _expected(spark, rows, cat)
-    # a restart with nothing new changes nothing
-    run_stream(spark, os.path.join(src, "*"), cat, state_root, max_files_per_trigger=2)
-    assert sorted(state_root_obs(spark, state_root)) == first
+def _deliver(spark, rows, folder):
+    spark.createDataFrame(rows, RAW_SCHEMA).coalesce(1).write.mode("append").parquet(folder)
+
 
+def _run(spark, folder, root, **options):
+    return maintain_observations(spark, folder, catalog(spark), root, **options)
 
-def state_root_obs(spark, root):
-    from macrolens.streaming.observations import StreamState
 
-    return StreamState(spark, root).read_observations().collect()
+@pytest.mark.parametrize("grouping", [[6], [3, 3], [1, 1, 2, 2]])
+def test_runs_over_any_grouping_equal_a_full_load(spark, scratch, grouping):
+    rows = _log(spark)
+    arrivals = [list(x) for _, x in groupby(rows, lambda r: r[:2])]
+    for size in grouping:
+        delivery, arrivals = arrivals[:size], arrivals[size:]
+        _deliver(spark, [r for landing in delivery for r in landing], f"{scratch}/landed")
+        tables = _run(spark, f"{scratch}/landed", f"{scratch}/state")
+    assert not arrivals
+    assert sorted(tables.current("observations").collect()) == _expected(spark, rows, catalog(spark))
+    status = sorted(cleaning.load_status(landings.newest_landing_rows(raw(spark, rows))).collect())
+    assert sorted(tables.status().drop("since", "batch").collect()) == status
+    # A run without new files writes nothing.
+    before = tables.read("load_status").count()
+    assert _run(spark, f"{scratch}/landed", f"{scratch}/state").read("load_status").count() == before
+
+
+def test_only_newer_landings_rewrite_a_series(spark, scratch):
+    new = landing("A", [("2020-01-01", "2")], T0 + timedelta(days=1)) + landing("B", [("2020-01-01", "5")])
+    late = landing("A", [("2020-01-01", "1"), ("2020-02-01", "1")], T0) + landing("B", [("2020-01-01", "6")], T0 + timedelta(days=2))
+    for rows in (new, late):
+        _deliver(spark, rows, f"{scratch}/landed")
+        tables = _run(spark, f"{scratch}/landed", f"{scratch}/state")
+    assert sorted((r.series_id, r.value) for r in tables.current("observations").collect()) == [("A", 2.0), ("B", 6.0)]
+    assert sorted((r.series_id, r.batch) for r in tables.read("load_status").collect()) == [("A", 0), ("B", 0), ("B", 1)]
+
+
+def test_landings_may_arrive_over_several_batches(spark, scratch):
+    rows = _log(spark)
+    for i in range(0, len(rows), 2):  # rows in stored order, two in a file
+        _deliver(spark, rows[i : i + 2], f"{scratch}/landed/part{i:03d}")
+    tables = _run(spark, f"{scratch}/landed/*", f"{scratch}/state", files_per_batch=1)
+    expected = _expected(spark, rows, catalog(spark))
+    assert sorted(tables.current("observations").collect()) == expected
+    # A batch that is repeated after a failure leaves the same rows.
+    last = tables.read("load_status").agg({"batch": "max"}).first()[0]
+    newest = sorted(os.listdir(f"{scratch}/landed"))[-1]
+    merge_batch(spark.read.schema(RAW_SCHEMA).parquet(f"{scratch}/landed/{newest}"), last, catalog(spark), tables)
+    assert sorted(tables.current("observations").collect()) == expected
 
 
 # Made-up service responses for the tests.
@@ -122,17 +122,3 @@ def test_resume_after_interruption_equals_one_run(spark, scratch):
     assert len({r["series_id"] for r in got}) == len(got) == 13
     again = resumable_refresh(spark, store, payloads, run_dir, as_of, n_chunks=4)
     assert sorted(again.collect()) == got
-
-
-def test_compacted_table_reads_the_same(spark, scratch):
-    from macrolens.plans.incremental import OBSERVATIONS_SCHEMA
-    from macrolens.sources import store
-
-    rows = _log(spark)
-    cat = catalog(spark)
-    state = ObservationStore(spark, os.path.join(scratch, "state"))
-    for b in arrival_batches(raw(spark, rows), 3):
-        apply_landings(b, cat, state)
-    before = sorted(state.read_observations().collect())
-    after = store.compact_versions(spark, state.observations, os.path.join(scratch, "compacted"), OBSERVATIONS_SCHEMA)
-    assert sorted(after.collect()) == before

@@ -19,7 +19,7 @@ def test_forecast_beats_naive_on_held_out_trend(spark):
     values = [100 + 2.5 * i + rnd.gauss(0, 1.0) for i in range(30)]
     train, test = values[:24], values[24:]
     df = obs(spark, "S", date(2020, 1, 1), train)
-    fc = forecast_series(df, horizon=6).orderBy("step").collect()
+    fc = forecast_series(df, horizon=6, method="trend").orderBy("step").collect()
     assert [r["date"] for r in fc][:2] == [date(2022, 1, 1), date(2022, 2, 1)]
     err = sum(abs(r["forecast"] - y) for r, y in zip(fc, test)) / 6
     naive = sum(abs(train[-1] - y) for y in test) / 6

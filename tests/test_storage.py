@@ -23,16 +23,16 @@ def test_write_tasks_follow_the_data(spark, scratch):
 
 
 def test_batch_with_only_rejected_series(spark, scratch):
-    state = observations.StreamState(spark, scratch)
+    state = observations.MaintainedTables(spark, scratch)
     catalog = spark.createDataFrame([("A", "a", "a", "%")], "series_id string, name string, short string, unit string")
     # Deliberately malformed, made-up record.
     bad = spark.createDataFrame([("A", datetime(2026, 1, 1), 0, "2020-13-01", "1")], observations.RAW_SCHEMA)
     good = spark.createDataFrame([("A", datetime(2026, 1, 2), 0, "2020-12-01", "1")], observations.RAW_SCHEMA)
     for _ in range(2):  # the second time as a replay
         observations.merge_batch(bad, 0, catalog, state)
-        assert state.read_observations().collect() == [] and state.read_latest().collect() == []
+        assert state.current("observations").collect() == [] and state.current("latest").collect() == []
     observations.merge_batch(good, 1, catalog, state)
-    assert [r.value for r in state.read_observations().collect()] == [1.0]
+    assert [r.value for r in state.current("observations").collect()] == [1.0]
 
 
 def test_white_space_in_records(spark):
