@@ -1,10 +1,13 @@
 """Exact join of documents whose five-word shingles overlap by four fifths.
 
-Two sets with Jaccard similarity of at least 0.8 differ in at most a ninth of
-their summed sizes, and they share one of their rarest shingles.  So:
+Put the shingles of two sets in one order, the rarest first.  With a Jaccard
+similarity of at least 0.8 the sets differ in so few shingles that two shingles
+next to each other in one set are also next to each other in the other, and such
+a pair stands near the front of both.  Unrelated texts share a shingle now and then,
+but hardly ever such a pair.  So:
 
 1. Equal sets become one class, represented by its smallest ``doc_id``.
-2. Classes that share one of their rarest shingles form a region.
+2. Classes that share a pair of neighbouring rare shingles form a region.
 3. In each region one member is the pivot.  The others are compared with it and
    join its component if they are near.
 4. Regions that still hold separate components are joined again with more
@@ -100,8 +103,18 @@ def shingle_rarity(docs: DataFrame) -> np.ndarray:
     return np.where(above > 1, 1 + 2 * np.log2(np.maximum(above, 1)), 0).astype(np.uint8)
 
 
+def neighbours_needed(n: int) -> int:
+    """How many pairs of neighbours of a set of ``n`` hold one that every similar set has too.
+
+    A shingle that the other set lacks parts two pairs, and one that only the other set
+    has parts one.  With ``x`` and ``y`` of them, ``2 x + y`` is greatest for the smallest
+    similar set, which is a part of this one.
+    """
+    return 2 * n * (100 - PERCENT) // 100 + 1
+
+
 def shingled(docs: DataFrame, rarity: np.ndarray) -> DataFrame:
-    """Each document's set size, set digest, rarest shingles, marks and folded set.
+    """Each document's set size, set digest, pairs of neighbouring rare shingles, marks and folded set.
 
     The folded set counts shingles by hash bucket.  Each count is the set's
     overlap with a pivot set, so by the triangle inequality the counts of two
@@ -122,8 +135,8 @@ def shingled(docs: DataFrame, rarity: np.ndarray) -> DataFrame:
             if n and key not in seen:  # copies in this group of rows need the rest only once
                 seen.add(key)
                 level = levels[(found >> np.uint64(44)).astype(np.int64)]
-                order = np.argsort(level, kind="stable")[: n - -(-n * PERCENT // 100) + 1]
-                rarest.append(found[order].view(np.int64))
+                order = np.argsort(level, kind="stable")[: neighbours_needed(n) + 1]
+                rarest.append(hash_runs(found[order], 2).view(np.int64))
                 folds.append(fold(found).tobytes())
                 marked.append(marks(found))
             else:
@@ -143,16 +156,15 @@ def shingled(docs: DataFrame, rarity: np.ndarray) -> DataFrame:
 
 
 def _regions(classes: DataFrame) -> DataFrame:
-    """Classes by shared rare shingle, where some neighbour in size is within reach."""
-    by_size = Window.partitionBy("token").orderBy("n", "rep")
+    """Classes by shared pair of neighbouring rare shingles, where there are several."""
     by_id = Window.partitionBy("token").orderBy("rep")
-    near = (F.lag("n").over(by_size) * 100 >= F.col("n") * PERCENT) | (F.col("n") * 100 >= F.lead("n").over(by_size) * PERCENT)
-    return (
-        classes.select(F.explode("rarest").alias("token"), "rep", "n", "marks")
-        .withColumn("near", near)
-        .where("near")
-        .select("token", "rep", "n", *[F.col("marks")[k].alias(f"m{k}") for k in range(4)], F.row_number().over(by_id).alias("place"), F.col("rep").alias("label"))
+    shared = (
+        classes.select(F.explode("rarest").alias("token"), "rep")
+        .select("token", "rep", F.row_number().over(by_id).alias("place"), F.lead("rep").over(by_id).alias("next"))
+        .where("place > 1 or next is not null")
     )
+    described = classes.select("rep", "n", *[F.col("marks")[k].alias(f"m{k}") for k in range(4)])
+    return shared.drop("next").join(described, "rep").withColumn("label", F.col("rep"))
 
 
 def _candidates(regions: DataFrame, done: int, pivots: int) -> DataFrame:

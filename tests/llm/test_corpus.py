@@ -40,6 +40,25 @@ def test_near_duplicates_match_all_pairs(spark):
     assert found == {i: (len(s), r) for i, (s, r) in enumerate(zip(sets, root))}
 
 
+def test_similar_sets_share_a_pair_of_neighbours():
+    needed = near_duplicates.neighbours_needed
+    for n in range(1, 300):
+        for m in range(n * 8 // 10, n * 5 // 4 + 1):
+            both = max(-(-80 * (n + m) // 180), 1)  # the least overlap of similar sets
+            if both <= min(n, m) and (n, m) != (both, both):
+                parted = 2 * (n - both) + m - both
+                assert parted < min(needed(n), n - 1)
+
+
+def test_near_duplicates_in_a_large_region(spark):
+    # All share a long passage; every fifth text also has a near copy.
+    shared = prose(99, 60)
+    texts = [f"{prose(k, 20)} {shared} {prose(k + 5000, 20)}" for k in range(1100)]
+    texts += [t + " again" for t in texts[::5]]
+    found = {r.doc_id: r.component_id for r in near_duplicates.near_duplicates(docs(spark, *texts)).collect()}
+    assert found == {i: i if i < 1100 else 5 * (i - 1100) for i in range(len(texts))}
+
+
 def test_near_duplicates_of_nothing(spark):
     assert near_duplicates.near_duplicates(docs(spark, "a").limit(0)).collect() == []
 
