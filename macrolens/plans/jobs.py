@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from macrolens.functions import formatting as fmt
 from macrolens.operators import catalog as cat_ops
-from macrolens.operators import alerts, changes, cleaning, correlation, intervals, landings, leads, lookback, panel, summary, vintages
+from macrolens.operators import alerts, breaks, changes, cleaning, correlation, cycles, intervals, landings, leads, lookback
+from macrolens.operators import panel, seasonal, summary, vintages
 from macrolens.operators.revisions import landing_revisions, withdrawn_dates
 from macrolens.plans import reports, service, watchlists
 from macrolens.session import materialize, run_folder
@@ -492,6 +493,18 @@ def run_threshold_alerts(spark: SparkSession, root: str) -> DataFrame:
     return alerts.threshold_alerts(T.raw_observations(spark, root), T.indicators(spark, root), T.alert_rules(spark, root))
 
 
+def run_turning_points(spark: SparkSession, root: str) -> DataFrame:
+    return cycles.turning_points(clean_observations(spark, root))
+
+
+def run_trend_breaks(spark: SparkSession, root: str) -> DataFrame:
+    return breaks.trend_breaks(clean_observations(spark, root))
+
+
+def run_seasonal_adjustment(spark: SparkSession, root: str) -> DataFrame:
+    return seasonal.seasonal_adjustment(clean_observations(spark, root))
+
+
 def run_series_frequency(spark: SparkSession, root: str) -> DataFrame:
     from macrolens.operators.frequency import series_frequency
 
