@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from macrolens.functions import formatting as fmt
 from macrolens.operators import catalog as cat_ops
-from macrolens.operators import alerts, breaks, changes, cleaning, correlation, cycles, intervals, landings, leads, lookback
+from macrolens.operators import alerts, breaks, changes, cleaning, comovement, correlation, cycles, intervals, landings, leads, lookback
 from macrolens.operators import panel, seasonal, summary, vintages
 from macrolens.operators.revisions import landing_revisions, withdrawn_dates
 from macrolens.plans import reports, service, watchlists
@@ -505,6 +505,10 @@ def run_seasonal_adjustment(spark: SparkSession, root: str) -> DataFrame:
     return seasonal.seasonal_adjustment(clean_observations(spark, root))
 
 
+def run_correlation_groups(spark: SparkSession, root: str) -> DataFrame:
+    return comovement.correlation_groups(clean_observations(spark, root))
+
+
 def run_series_frequency(spark: SparkSession, root: str) -> DataFrame:
     from macrolens.operators.frequency import series_frequency
 
