@@ -10,7 +10,11 @@ import pytest
 from macrolens.plans import jobs, reports
 from macrolens.sources import tables as T
 
-PANDAS_ALLOWED = {"correlation_matrix", "approx_correlation_matrix", "correlation_report", "top_correlated_pairs", "replay_refresh_runs"}
+PANDAS_ALLOWED = {
+    "correlation_matrix", "approx_correlation_matrix", "correlation_report", "top_correlated_pairs", "replay_refresh_runs",
+    # One series' history at a time, by a dynamic programme or local regressions.
+    "turning_points", "trend_breaks", "seasonal_adjustment",
+}
 NESTED_LOOP_ALLOWED = {"overlap_intervals"}
 
 JOBS = sorted(n[len("run_"):] for n in dir(jobs) if n.startswith("run_") and n != "run_folder")
