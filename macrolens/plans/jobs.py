@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from macrolens.functions import formatting as fmt
 from macrolens.operators import catalog as cat_ops
-from macrolens.operators import alerts, breaks, changes, cleaning, comovement, correlation, cycles, intervals, landings, leads, lookback
-from macrolens.operators import panel, seasonal, summary, vintages
+from macrolens.operators import activity, alerts, breaks, changes, cleaning, comovement, correlation, cycles, intervals, landings, leads, lookback
+from macrolens.operators import panel, repeats, seasonal, summary, vintages
 from macrolens.operators.revisions import landing_revisions, withdrawn_dates
 from macrolens.plans import reports, service, watchlists
 from macrolens.session import materialize, run_folder
@@ -509,6 +509,14 @@ def run_correlation_groups(spark: SparkSession, root: str) -> DataFrame:
     return comovement.correlation_groups(clean_observations(spark, root))
 
 
+def run_repeated_series(spark: SparkSession, root: str) -> DataFrame:
+    return repeats.repeated_series(clean_observations(spark, root))
+
+
+def run_activity_index(spark: SparkSession, root: str) -> DataFrame:
+    return activity.activity_index(clean_observations(spark, root), T.indicators(spark, root))
+
+
 def run_series_frequency(spark: SparkSession, root: str) -> DataFrame:
     from macrolens.operators.frequency import series_frequency
 
