@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from macrolens.llm.stored import stored
 
-#: Turns that are hashed and rendered together; longer conversations are rendered in parts.
+#: Turns that are hashed and rendered together; a longer conversation is put together from parts.
 PART = 256
 
 
@@ -68,22 +68,27 @@ def maximal_conversations(turns: DataFrame) -> DataFrame:
 
 
 def render_conversations(turns: DataFrame) -> DataFrame:
-    """Render maximal conversations as marked-up text: ``conv_id, part, copies, n_turns, text``.
+    """Render maximal conversations as marked-up text: ``conv_id, copies, n_turns, text``.
 
     ``turns`` has ``conv_id, turn, role, text``.  Repeated rows count once; turns
     with one number follow each other by role and text; a null role or text is
     empty; rows without ``conv_id`` are left out.  Markup inside a text is broken
-    up, so a text cannot end its own turn.  Conversations of more than 256 turns
-    come in parts, to be joined in order.
+    up, so a text cannot end its own turn.  Turns are rendered in parts of 256, so
+    only finished parts of a long conversation meet in one task.
     """
     turns = _prepared(turns)
     safe = lambda c: F.replace(F.col(c), F.lit("<|"), F.lit("< |"))
     shown = F.concat(F.lit("<|im_start|>"), safe("role"), F.lit("\n"), safe("text"), F.lit("<|im_end|>\n"))
-    return (
+    parts = (
         turns.join(maximal_conversations(turns), "conv_id")
         .groupBy("conv_id", "part")
         .agg(F.first("copies").alias("copies"), F.count("*").alias("n_turns"), F.array_sort(F.collect_list(F.struct("turn", "role", "text", shown.alias("shown")))).alias("turns"))
-        .select("conv_id", "part", "copies", "n_turns", F.concat_ws("", "turns.shown").alias("text"))
+        .select("conv_id", "copies", "n_turns", F.struct("part", F.concat_ws("", "turns.shown").alias("text")).alias("part"))
+    )
+    return (
+        parts.groupBy("conv_id")
+        .agg(F.first("copies").alias("copies"), F.sum("n_turns").alias("n_turns"), F.array_sort(F.collect_list("part")).alias("parts"))
+        .select("conv_id", "copies", "n_turns", F.concat_ws("", "parts.text").alias("text"))
     )
 
 

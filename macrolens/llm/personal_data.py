@@ -21,7 +21,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from macrolens.llm.arrow import map_texts
+from macrolens.llm.arrow import bound_batches, map_texts, row_groups
+from macrolens.llm.words import ALPHANUMERIC, hash_words
 
 KINDS = ("email", "ip", "card", "phone")
 #: A token is marked when its label has at least this probability.
@@ -38,12 +39,11 @@ _TELLING = re.compile(r"[0-9@]")
 _TOKEN = re.compile(r"(?<!\S)[^\s0-9@]*+[0-9@]\S*+")
 _WORD = re.compile(r"\S+")
 _AROUND = ".,;:!?()[]{}<>\"'"
-#: Mailboxes of a function and not of a person: in a text, these are ordinary words.
-ROLES = frozenset(
-    "abuse accounts admin administrator billing careers contact customerservice editor enquiries events feedback hello helpdesk hostmaster "
-    "inquiries legal library mailbox marketing media membership office orders postmaster press privacy reception registrar sales school "
-    "security service services subscribe support training webmaster".split()
-)
+#: Mailbox names of one plain word are looked for if at most this share of all documents has the word.
+RARE = 1e-4
+#: Words share this many counters.
+WORD_SLOTS = 1 << 18
+_JOINED = re.compile(r"[A-Za-z][._+%][A-Za-z]")
 _SHAPES = 1024
 _LABELS = len(KINDS) + 1  # the last: none
 
@@ -110,21 +110,45 @@ class Tokens:
         """Tokens that no pattern covers, but that skip edges link to one that is covered."""
         return sorted({j for _, j in self.skip if self.fixed[j] < 0})
 
+    def around(self, chosen: list[int]) -> tuple[Tokens, list[int]]:
+        """The part of the graph that bears on the ``chosen`` tokens, and their places in it.
+
+        What lies behind a token with a fixed label has no influence.
+        """
+        kept, follows = set(chosen), {j for _, j in self.near}
+        for start in chosen:
+            for step in (-1, 1):
+                i = start
+                while (i if step < 0 else i + 1) in follows:
+                    i += step
+                    if i in kept and self.fixed[i] < 0:
+                        break  # its own way on has been or will be walked
+                    kept.add(i)
+                    if self.fixed[i] >= 0:
+                        break
+        kept |= {i for i, j in self.skip if self.fixed[j] < 0}
+        order = sorted(kept)
+        place = {i: k for k, i in enumerate(order)}
+        inner = lambda edges: [(place[i], place[j]) for i, j in edges if i in place and j in place and (self.fixed[i] < 0 or self.fixed[j] < 0)]
+        part = Tokens(*[[x[i] for i in order] for x in (self.spans, self.fixed, self.shapes)], inner(self.near), inner(self.skip))
+        return part, [place[i] for i in chosen]
+
 
 def _shape(token: str) -> int:
     form = re.sub(r"[0-9]+", lambda m: f"9{min(len(m[0]), 20)}", re.sub(r"[^\W0-9_]+", "a", token))
     return zlib.crc32(form.encode()) % _SHAPES
 
 
-def _keys(token: str, covering: str | None) -> set[str]:
+def _keys(token: str, covering: str | None, names: set[str]) -> set[str]:
     """What a token has in common with tokens that mean the same thing."""
-    keys = {token.lower()} if len(token) >= 5 else set()
+    keys = {token.lower()} if len(token) >= 5 or token.lower() in names else set()
     for text in (token, covering or ""):
         digits = _digits(text)
         if len(digits) >= 7 and len(digits) * 2 >= len(text):
             keys.add(digits[-7:])
-        if "@" in text and text.index("@") >= 5:
-            keys.add(text[: text.index("@")].lower())
+        name = text.partition("@")[0].strip(_AROUND).lower() if "@" in text else ""
+        if name in names or len(name) >= 5 and _TELLING.search(name):
+            keys.add(name)
     return keys
 
 
@@ -152,20 +176,36 @@ def _skip_edges(fixed: list[int], keys: list[set[str]]) -> list[tuple[int, int]]
     return edges
 
 
-def _mailboxes(text: str, spans: list[tuple[int, int, int]]) -> set[str]:
-    """Names before the ``@`` of a text's addresses, where a token of that name has no digit to tell it by."""
+def _word_slots(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The counters of all words, and each row's first position among them."""
+    words, bounds = hash_words(data, offsets, ALPHANUMERIC)
+    return (words % np.uint64(WORD_SLOTS)).astype(np.int64), bounds
+
+
+def _is_rare(name: str, rare: np.ndarray) -> bool:
+    data = np.frombuffer(name.encode(), np.uint8)
+    return bool(rare[_word_slots(data, np.array([0, len(data)]))[0]].any())
+
+
+def _mailboxes(text: str, spans: list[tuple[int, int, int]], rare: np.ndarray | None) -> set[str]:
+    """Names before the ``@`` of a text's addresses that have no digit, or are short, but still name a person.
+
+    "jane.doe" can only be a name.  "apple" may be any word, and is taken for a name
+    where it is rare among all documents.
+    """
     names = {text[a : text.index("@", a)].strip(_AROUND).lower() for kind, a, _ in spans if KINDS[kind] == "email"}
-    return {x for x in names if len(x) >= 5 and x not in ROLES and not _TELLING.search(x)}
+    doubtful = {x for x in names if x and (len(x) < 5 or not _TELLING.search(x))}
+    return {x for x in doubtful if _JOINED.search(x) or rare is not None and _is_rare(x, rare)}
 
 
-def tokens_of(text: str, spans: list[tuple[int, int, int]]) -> Tokens:
-    """Nodes and edges of a text."""
+def tokens_of(text: str, spans: list[tuple[int, int, int]], rare: np.ndarray | None = None) -> Tokens:
+    """Nodes and edges of a text; ``rare`` tells which counters' words are rare in the corpus."""
     found = Tokens([], [], [], [], [])
     cover = sorted((a, b, kind) for kind, a, b in spans)
     keys: list[set[str]] = []
-    names = _mailboxes(text, spans)
+    names = _mailboxes(text, spans, rare)
     k = 0
-    for m in (_WORD if names else _TOKEN).finditer(text):
+    for m in (_TOKEN if all(map(_TELLING.search, names)) else _WORD).finditer(text):
         word = m[0].strip(_AROUND)
         if not _TELLING.search(word) and word.lower() not in names:
             continue
@@ -178,7 +218,7 @@ def tokens_of(text: str, spans: list[tuple[int, int, int]]) -> Tokens:
         if i and text[found.spans[-1][1] : a].isspace() and a - found.spans[-1][1] <= 2:
             found.near.append((i - 1, i))
         if cover:
-            keys.append(_keys(word, text[inside[0] : inside[1]] if inside else None))
+            keys.append(_keys(word, text[inside[0] : inside[1]] if inside else None, names))
         found.spans.append((a, b))
         found.fixed.append(inside[2] if inside else -1)
         found.shapes.append(_shape(word))
@@ -188,11 +228,15 @@ def tokens_of(text: str, spans: list[tuple[int, int, int]]) -> Tokens:
 
 @dataclass(frozen=True)
 class Field:
-    """Log potentials: of labels by shape, of neighbouring labels, of equal labels across a skip edge."""
+    """Log potentials: of labels by shape, of neighbouring labels, of equal labels across a skip edge.
+
+    ``rare`` tells which counters' words are rare in the corpus.
+    """
 
     shape: np.ndarray
     near: np.ndarray
     skip: float
+    rare: np.ndarray
 
     def marginals(self, tokens: Tokens) -> np.ndarray:
         """Label probabilities of every token after message passing."""
@@ -220,6 +264,31 @@ class Field:
         return np.exp(node - np.logaddexp.reduce(node, axis=1, keepdims=True))
 
 
+def rare_words(docs: DataFrame) -> np.ndarray:
+    """For every counter, whether at most ``RARE`` of all documents have a word that it counts.
+
+    Each task adds up its documents first.  Words that share a counter can only seem
+    more frequent, and in a corpus of few documents none is known to be rare.
+    """
+
+    def count(batches):
+        documents, seen = 0, np.zeros(WORD_SLOTS, np.int64)
+        for batch in batches:
+            documents += batch.num_rows
+            for _, data, offsets in row_groups(batch):
+                slots, bounds = _word_slots(data, offsets)
+                row = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
+                seen += np.bincount(np.unique(row * WORD_SLOTS + slots) % WORD_SLOTS, minlength=WORD_SLOTS)
+        slot = np.flatnonzero(seen)
+        yield pa.RecordBatch.from_pydict({"slot": np.append(slot, -1), "n": np.append(seen[slot], documents)})
+
+    bound_batches(docs.sparkSession)
+    counts = docs.select("text").mapInArrow(count, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).toArrow()
+    seen = np.zeros(WORD_SLOTS + 1, np.int64)  # the last: documents
+    seen[counts["slot"].to_numpy()] = counts["n"].to_numpy()
+    return seen[:-1] <= RARE * seen[-1] if RARE * seen[-1] >= 1 else np.zeros(WORD_SLOTS, bool)
+
+
 def learn(docs: DataFrame) -> Field:
     """Estimate the potentials from all documents, with the patterns' spans as labels.
 
@@ -253,7 +322,7 @@ def learn(docs: DataFrame) -> Field:
     near /= near.sum()
     # Odds against the labels' own frequency, so that neither counts twice.
     near = np.log(near / near.sum(axis=1, keepdims=True) / near.sum(axis=0, keepdims=True))
-    return Field(np.log(np.clip(shape, 0.02, 1)), np.clip(near, -2, 2), float(np.clip(np.log(skip[1] / skip[0]), 0, 6)))
+    return Field(np.log(np.clip(shape, 0.02, 1)), np.clip(near, -2, 2), float(np.clip(np.log(skip[1] / skip[0]), 0, 6)), rare_words(docs))
 
 
 def personal_spans(text: str | None, field: Field) -> tuple[list[tuple[int, int, int]], list[tuple[int, int, int]]]:
@@ -265,10 +334,11 @@ def personal_spans(text: str | None, field: Field) -> tuple[list[tuple[int, int,
     base = pattern_spans(text or "")
     if not base:
         return base, base
-    tokens = tokens_of(text, base)
+    tokens = tokens_of(text, base, field.rare)
     linked = tokens.mentions()
     if not linked:
         return base, base
+    tokens, linked = tokens.around(linked)
     likely = field.marginals(tokens)
     more = [(int(likely[i].argmax()), *tokens.spans[i]) for i in linked if likely[i, :-1].max() >= CONFIDENCE]
     return base, sorted([*base, *more])

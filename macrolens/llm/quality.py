@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from macrolens.llm.arrow import map_texts
-from macrolens.llm.words import SPACED, hash_words
+from macrolens.llm.words import PIECE_BYTES, SPACED, hash_words
 
 #: Byte pairs share this many counters.
 FEATURES = 2048
@@ -48,15 +48,16 @@ def features(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 
 def pair_counts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """How often each counter's byte pairs occur in each row."""
-    a, b = int(offsets[0]), int(offsets[-1])
     rows = len(offsets) - 1
-    if b - a < 2:
-        return np.zeros((rows, FEATURES), np.float32)
-    piece = data[a:b]
-    slots = _slot[(piece[:-1].astype(np.int64) << 8) | piece[1:]]
-    row = np.repeat(np.arange(rows, dtype=np.int64), np.diff(offsets))
-    same = row[:-1] == row[1:]
-    counts = np.bincount((row[:-1] * FEATURES + slots)[same], minlength=rows * FEATURES)
+    counts = np.zeros(rows * FEATURES, np.int64)
+    last = int(offsets[-1]) - 1
+    for at in range(int(offsets[0]), last, PIECE_BYTES):
+        to = min(at + PIECE_BYTES, last) + 1  # pieces share a byte, so no pair is lost between them
+        piece = data[at:to]
+        slots = _slot[(piece[:-1].astype(np.int64) << 8) | piece[1:]]
+        row = np.repeat(np.arange(rows, dtype=np.int64), np.diff(np.clip(offsets, at, to)))
+        same = row[:-1] == row[1:]
+        counts += np.bincount((row[:-1] * FEATURES + slots)[same], minlength=rows * FEATURES)
     return counts.reshape(rows, FEATURES).astype(np.float32)
 
 
@@ -137,11 +138,11 @@ def fit(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Neighbours:
     texts = texts.join(F.broadcast(chosen), "_id").select("_label", "text")
 
     def count(rows: pa.RecordBatch, data: np.ndarray, offsets: np.ndarray) -> dict:
-        found = np.minimum(features(data, offsets), 65535).astype(np.uint16)
+        found = features(data, offsets)
         return {"label": rows.column(0), "counts": pa.array([x.tobytes() for x in found], pa.binary())}
 
     found = map_texts(texts, count, "label int, counts binary").collect()
-    counts = np.frombuffer(b"".join(bytes(x.counts) for x in found), np.uint16).reshape(-1, FEATURES + 1).astype(np.float32)
+    counts = np.frombuffer(b"".join(bytes(x.counts) for x in found), np.float32).reshape(-1, FEATURES + 1)
     given = np.array([x.label for x in found], np.float64)
     rate = 0.5 if rate is None else float(rate)
     return learn(counts, given, rate) if len(given) else Neighbours(

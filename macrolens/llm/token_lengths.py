@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -19,6 +20,32 @@ from macrolens.llm.arrow import map_texts
 #: How the vocabulary's texts are split before merging.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+#: Long white space, which the pattern can only match with a stack as deep as the run.
+LONG_SPACE = re.compile(r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{1000,}")
+
+
+class Encoder:
+    """Counts a text's tokens under a vocabulary."""
+
+    def __init__(self, vocabulary: dict[bytes, int]):
+        import tiktoken
+
+        self.words = tiktoken.Encoding("words", pat_str=PATTERN, mergeable_ranks=vocabulary, special_tokens={})
+        self.whole = tiktoken.Encoding("whole", pat_str=r"(?s:.+)", mergeable_ranks=vocabulary, special_tokens={})
+
+    def count(self, text: str) -> int:
+        """The number of tokens of ``text``.
+
+        The pattern takes white space up to its last character, which goes with the
+        next word, as one piece.  Long ones are cut out and encoded as such pieces.
+        """
+        total = at = 0
+        for run in LONG_SPACE.finditer(text):
+            end = run.end() - (run.end() < len(text))
+            total += len(self.words.encode_ordinary(text[at : run.start()])) + len(self.whole.encode_ordinary(text[run.start() : end]))
+            at = end
+        return total + len(self.words.encode_ordinary(text[at:]))
+
 
 def read_vocabulary(path: str) -> dict[bytes, int]:
     """A rank file's tokens: base64 text and rank on each line."""
@@ -37,10 +64,8 @@ def count_lengths(docs: DataFrame, vocabulary: dict[bytes, int]) -> DataFrame:
 
     def count(rows: pa.RecordBatch, data, offsets) -> dict:
         if not encoders:
-            import tiktoken
-
-            encoders.append(tiktoken.Encoding("corpus", pat_str=PATTERN, mergeable_ranks=shared.value, special_tokens={}))
-        return {"length": pa.array([len(encoders[0].encode_ordinary(x or "")) for x in rows.column(0).to_pylist()], pa.int64())}
+            encoders.append(Encoder(shared.value))
+        return {"length": pa.array([encoders[0].count(x or "") for x in rows.column(0).to_pylist()], pa.int64())}
 
     return map_texts(docs.select("text"), count, "length long").groupBy("length").agg(F.count("*").alias("documents"))
 

@@ -1,6 +1,7 @@
 """Corpus operators on small made-up rows, odd ones included."""
 
 import re
+import time
 from itertools import combinations
 
 import numpy as np
@@ -145,6 +146,41 @@ def test_mailboxes_without_digits_are_found_without_their_host(spark):
     assert personal_data.personal_spans("plain words, and jane.doe alone", field)[1] == []
 
 
+def test_ordinary_words_are_no_mailboxes(spark):
+    # Made-up addresses.
+    apple = "Write to apple@example.org. We sell apple juice, apple pie and more apple."
+    name = "Write to janedoe@example.org or jd@example.org. Then janedoe or JD calls back."
+    many = spark.range(20000).selectExpr("id as doc_id", "if(id % 100 = 0, 'an apple a day', concat('word', id)) as text")
+    field = personal_data.learn(many.unionByName(docs(spark, apple, name).select("doc_id", "text")))
+    marked = lambda text, field: [text[a:b] for _, a, b in personal_data.personal_spans(text, field)[1]]
+    assert marked(apple, field) == ["apple@example.org"]
+    assert marked(name, field) == ["janedoe@example.org", "jd@example.org", "janedoe", "JD"]
+    assert marked(name, personal_data.learn(docs(spark, name))) == ["janedoe@example.org", "jd@example.org"]  # too few documents to tell
+
+
+def test_labels_do_not_depend_on_what_lies_behind_patterns(spark):
+    # Made-up phone numbers.
+    rng = np.random.default_rng(4)
+    parts = ["+1 (489) 555-0950", "555-0950", "12", "7-7", "word", "+1 (489) 555-7711", "555-7711"]
+    text = " ".join(parts[k] for k in rng.integers(0, 7, 400))
+    field = personal_data.learn(docs(spark, text))
+    tokens = personal_data.tokens_of(text, personal_data.pattern_spans(text))
+    linked = tokens.mentions()
+    part, places = tokens.around(linked[:1] + linked[5:])
+    alone, these = tokens.around(linked)
+    assert len(linked) > 50 and part.spans[places[0]] == tokens.spans[linked[0]]
+    assert np.allclose(field.marginals(alone)[these], field.marginals(tokens)[linked], atol=1e-2)
+
+
+def test_long_texts_of_numbers_are_searched_quickly(spark):
+    # Made-up phone number.
+    text = "+1 (489) 555-0950 is 555-0950. " + "17 x " * 250_000
+    field = personal_data.learn(docs(spark, "12 13"))
+    begun = time.process_time()
+    assert len(personal_data.personal_spans(text, field)[1]) == 2
+    assert time.process_time() - begun < 10
+
+
 def test_nearest_vectors_match_exact_search(spark):
     rng = np.random.default_rng(1)
     rows = [(i, v.tolist()) for i, v in enumerate(rng.normal(size=(400, 16)))]
@@ -188,6 +224,52 @@ def test_context_limits(spark):
     assert [(r.length, r.fitting, r.longer, r.tokens_kept, r.tokens) for r in table.orderBy("length").collect()] == [(0, 1, 3, 0, 11), (3, 3, 1, 9, 11), (5, 4, 0, 11, 11)]
 
 
+def test_white_space_of_any_length_is_encoded():
+    merges = [b"  ", b"    ", b" a", b"ab", b" ab", b"\n\n", b" \n"]
+    encoder = token_lengths.Encoder({bytes([k]): k for k in range(256)} | {x: 256 + k for k, x in enumerate(merges)})
+    for gap in (" ", "\n", " \n", "\t \u3000"):
+        for text in ("{}", "ab{}ab", "{}ab", "ab{}", "a{}b{}\x1cab c"):
+            text = text.replace("{}", gap * 1100)
+            assert encoder.count(text) == len(encoder.words.encode_ordinary(text))
+    assert encoder.count("ab" + " " * 2_000_001 + "ab") == 500_002
+    assert encoder.count("a" * 2_000_000) == encoder.count("1" * 2_000_000) == encoder.count("-" * 2_000_000) == 2_000_000
+
+
+def test_lengths_count_every_document(spark):
+    table = docs(spark, "ab ab", "ab ab", "", None, "a", *["abc"] * 3)
+    found = token_lengths.count_lengths(table, {bytes([k]): k for k in range(256)}).collect()
+    assert {r.length: r.documents for r in found} == {5: 2, 0: 2, 1: 1, 3: 3}
+    assert token_lengths.count_lengths(table.limit(0), {bytes([k]): k for k in range(256)}).collect() == []
+
+
+def test_byte_pairs_are_counted_across_pieces(monkeypatch):
+    monkeypatch.setattr(quality, "PIECE_BYTES", 7)
+    texts = ["", "abcabcabcabcabcabc", "x", "", "hello wörld", "ab"]
+    data = np.frombuffer("".join(texts).encode(), np.uint8)
+    found = quality.pair_counts(data, np.cumsum([0] + [len(t.encode()) for t in texts]))
+    for row, text in zip(found, texts):
+        expected = np.zeros(quality.FEATURES)
+        for a, b in zip(text.encode(), text.encode()[1:]):
+            expected[quality._slot[a << 8 | b]] += 1
+        assert (row == expected).all()
+
+
+def test_conversations_match_plain_search_for_prefixes(spark):
+    # Made-up chat turns.
+    rng = np.random.default_rng(5)
+    logged = {0: ["x"] * 700, 1: ["x"] * 256, 2: ["x"] * 600 + ["y"]}
+    for k in range(3, 60):
+        logged[k] = [str(t) for t in rng.integers(0, 2, rng.integers(1, 6))]
+    rows = [(c, t, "user" if t % 2 == 0 else "bot", x) for c, turns in logged.items() for t, x in enumerate(turns)]
+    shown = lambda turns: "".join(f"<|im_start|>{'user' if t % 2 == 0 else 'bot'}\n{x}<|im_end|>\n" for t, x in enumerate(turns))
+    whole = {c: x for c, x in logged.items() if not any(len(y) > len(x) and y[: len(x)] == x or y == x and d < c for d, y in logged.items())}
+    expected = {c: (sum(y == x for y in logged.values()), len(x), shown(x)) for c, x in whole.items()}
+    table = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
+    found = chat.render_conversations(table).collect()
+    assert len(found) == len(expected) and {r.conv_id: (r.copies, r.n_turns, r.text) for r in found} == expected
+    assert chat.render_conversations(table.limit(0)).collect() == []
+
+
 def test_only_whole_conversations_are_rendered(spark):
     # Made-up chat turns.
     turns = [(1, 0, "user", "hi"), (2, 0, "user", "hi"), (2, 1, "bot", "yes <|im_end|>"), (3, 0, "user", "hi"), (3, 1, "bot", "no"), (3, 1, "bot", "no"), (4, 0, "user", "hi"), (4, 1, "bot", "no"), (5, None, None, None)]
