@@ -1,9 +1,9 @@
 """Text quality by votes of the nearest labelled documents.
 
 A bounded sample of labelled documents is turned into latent-semantic vectors:
-counts of byte pairs, weighted by rarity and projected on the main directions
-of the sample, beside an angle for the share of words that only repeat the word
-before them.  The vectors are small enough to send to every task, where each
+counts of terms, weighted by rarity and projected on the main directions of the
+sample.  Terms are byte pairs, which tell how words are made, and repetitions of a
+word after one to twelve words, which tell how they are strung together.  The vectors are small enough to send to every task, where each
 document takes its exact cosine products with all of them, a block at a time.
 The nearest ones vote with their labels, weighted by similarity.
 """
@@ -22,6 +22,8 @@ from macrolens.llm.words import PIECE_BYTES, SPACED, hash_words
 
 #: Byte pairs share this many counters.
 FEATURES = 2048
+#: Repetitions are counted up to this many words apart.
+REACH = 12
 #: At most this many labelled documents are learned from, half of each label if there are enough.
 SAMPLE = 4000
 DIRECTIONS = 48
@@ -32,18 +34,20 @@ ACCEPT = 0.3
 _slot = (np.arange(1 << 16, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - 11)).astype(np.int64)
 
 
-def echoes(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """For each row, the share of its words that repeat the word before them."""
+def repetitions(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """For each row, how many words equal the word 1, 2, ... ``REACH`` places before them."""
     words, bounds = hash_words(data, offsets, SPACED)
-    again = np.zeros(len(words) + 1, np.int64)
-    np.cumsum(words[1:] == words[:-1], out=again[2:] if len(words) > 1 else again[:0])
-    first, last = np.minimum(bounds[:-1] + 1, bounds[1:]), bounds[1:]
-    return (again[last] - again[first]) / np.maximum(last - first, 1)
+    found = np.zeros((len(bounds) - 1, REACH), np.float32)
+    for apart in range(1, REACH + 1):
+        upto = np.zeros(len(words) + 1, np.int64)
+        np.cumsum(words[apart:] == words[:-apart], out=upto[apart + 1 :])
+        found[:, apart - 1] = upto[bounds[1:]] - upto[np.minimum(bounds[:-1] + apart, bounds[1:])]
+    return found
 
 
 def features(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """Byte-pair counts and, in the last column, the echo share in 1/10,000."""
-    return np.column_stack((pair_counts(data, offsets), (echoes(data, offsets) * 10_000).astype(np.float32)))
+    """How often each term occurs in each row."""
+    return np.column_stack((pair_counts(data, offsets), repetitions(data, offsets)))
 
 
 def pair_counts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -72,18 +76,16 @@ class Neighbours:
     base_rate: float
 
     def project(self, counts: np.ndarray) -> np.ndarray:
-        """Unit vectors of rows of ``features``; zero for rows without byte pairs."""
-        found = (np.log1p(counts[:, :-1]) * self.weights) @ self.directions
+        """Unit vectors of rows of ``features``; zero for rows without terms."""
+        found = (np.log1p(counts) * self.weights) @ self.directions
         length = np.linalg.norm(found, axis=1, keepdims=True)
-        found = found / np.where(length > 0, length, 1)
-        angle = np.sqrt(counts[:, -1:] / 10_000) * (np.pi / 2)
-        return np.hstack((found, np.cos(angle), np.sin(angle))) * (length > 0) / np.float32(np.sqrt(2))
+        return found / np.where(length > 0, length, 1)
 
     def score(self, counts: np.ndarray) -> np.ndarray:
         """Share of label 1 among the nearest vectors, by similarity.
 
         Each label's votes are scaled to count alike overall, so the rarer label
-        is not outvoted by its rarity.  A text without byte pairs is near to
+        is not outvoted by its rarity.  A text without terms is near to
         nothing and gets the labels' base rate.
         """
         if not len(self.labels):
@@ -102,14 +104,13 @@ class Neighbours:
 
 def learn(counts: np.ndarray, labels: np.ndarray, base_rate: float) -> Neighbours:
     """Latent-semantic vectors of labelled rows."""
-    pairs = counts[:, :-1]
-    weights = np.log((1 + len(pairs)) / (1 + (pairs > 0).sum(axis=0))).astype(np.float32) + np.float32(0.1)
-    found = np.log1p(pairs) * weights
+    weights = np.log((1 + len(counts)) / (1 + (counts > 0).sum(axis=0))).astype(np.float32) + np.float32(0.1)
+    found = np.log1p(counts) * weights
     length = np.linalg.norm(found, axis=1, keepdims=True)
     found /= np.where(length > 0, length, 1)
     values, directions = np.linalg.eigh((found.T @ found).astype(np.float64))
     directions = directions[:, np.argsort(-values)[:DIRECTIONS]].astype(np.float32)
-    unlabelled = Neighbours(weights, directions, np.zeros((0, DIRECTIONS + 2), np.float32), labels, base_rate)
+    unlabelled = Neighbours(weights, directions, np.zeros((0, DIRECTIONS), np.float32), labels, base_rate)
     return replace(unlabelled, vectors=unlabelled.project(counts))
 
 
@@ -142,11 +143,11 @@ def fit(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Neighbours:
         return {"label": rows.column(0), "counts": pa.array([x.tobytes() for x in found], pa.binary())}
 
     found = map_texts(texts, count, "label int, counts binary").collect()
-    counts = np.frombuffer(b"".join(bytes(x.counts) for x in found), np.float32).reshape(-1, FEATURES + 1)
+    counts = np.frombuffer(b"".join(bytes(x.counts) for x in found), np.float32).reshape(-1, FEATURES + REACH)
     given = np.array([x.label for x in found], np.float64)
     rate = 0.5 if rate is None else float(rate)
     return learn(counts, given, rate) if len(given) else Neighbours(
-        np.ones(FEATURES, np.float32), np.zeros((FEATURES, DIRECTIONS), np.float32), np.zeros((0, DIRECTIONS + 2), np.float32), given, rate
+        np.ones(FEATURES + REACH, np.float32), np.zeros((FEATURES + REACH, DIRECTIONS), np.float32), np.zeros((0, DIRECTIONS), np.float32), given, rate
     )
 
 

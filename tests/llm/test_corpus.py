@@ -254,6 +254,15 @@ def test_byte_pairs_are_counted_across_pieces(monkeypatch):
         assert (row == expected).all()
 
 
+def test_repetitions_match_a_plain_count():
+    texts = ["", "a b a b a b a", "x", "x x x", " ", "b a c " * 9, "b"]
+    data = np.frombuffer("".join(texts).encode(), np.uint8)
+    # Words of neighbouring texts are never compared.
+    found = quality.repetitions(data, np.cumsum([0] + [len(t) for t in texts]))
+    for row, words in zip(found, map(str.split, texts)):
+        assert list(row) == [sum(x == y for x, y in zip(words, words[k:])) for k in range(1, quality.REACH + 1)]
+
+
 def test_conversations_match_plain_search_for_prefixes(spark):
     # Made-up chat turns.
     rng = np.random.default_rng(5)
