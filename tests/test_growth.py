@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import pandas as pd
 
+from builders import OBS_SCHEMA
 from macrolens.operators.blocks import compared_blocks
+from macrolens.operators.summary import rolling_trend_history
 
 
 def test_every_two_series_meet_once(spark):
@@ -16,3 +18,10 @@ def test_every_two_series_meet_once(spark):
     series = spark.createDataFrame([(f"S{k:02d}",) for k in range(30)], "series_id string")
     met = [tuple(r) for r in compared_blocks(series, pairs, "a string, b string", 4).collect()]
     assert sorted(met) == [(f"S{a:02d}", f"S{b:02d}") for a in range(30) for b in range(a + 1, 30)]
+
+
+def test_trend_history_computes_each_sum_once(spark):
+    obs = spark.createDataFrame([], OBS_SCHEMA)
+    plan = rolling_trend_history(obs)._jdf.queryExecution().executedPlan().toString()
+    # Sums over arrays are repeated wherever a measure uses them.
+    assert "collect_list" not in plan
