@@ -44,7 +44,7 @@ def cleaned_two_landings(raw: DataFrame, catalog: DataFrame) -> tuple[DataFrame,
     # Stored, because the log would be read again at each use.
     landed = F.count(F.lit(1)).over(Window.partitionBy("series_id"))
     keys = materialize(previous_landing_keys(raw).withColumn("_n", landed).filter("_n = 2").drop("_n"))
-    rows = by_series(raw.join(keys.select(*LANDING_KEY), LANDING_KEY, "left_semi"))
+    rows = by_series(raw.join(keys.select(*LANDING_KEY), LANDING_KEY, "left_semi"), raw.count())
     # A series is dropped when either landing holds a malformed record; the flag
     # is a window over the series, so the rows are read once, in one partitioning.
     series_bad = F.max("bad").over(Window.partitionBy("series_id"))

@@ -6,6 +6,7 @@ import pandas as pd
 
 from builders import OBS_SCHEMA
 from macrolens.operators.blocks import compared_blocks
+from macrolens.operators.landings import TASK_RECORDS, by_series
 from macrolens.operators.summary import rolling_trend_history
 
 
@@ -25,3 +26,8 @@ def test_trend_history_computes_each_sum_once(spark):
     plan = rolling_trend_history(obs)._jdf.queryExecution().executedPlan().toString()
     # Sums over arrays are repeated wherever a measure uses them.
     assert "collect_list" not in plan
+
+
+def test_longer_logs_get_more_partitions(spark):
+    obs = spark.createDataFrame([], OBS_SCHEMA)
+    assert by_series(obs, 40 * TASK_RECORDS).rdd.getNumPartitions() == 40
