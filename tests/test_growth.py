@@ -8,6 +8,7 @@ from builders import OBS_SCHEMA
 from macrolens.operators.blocks import compared_blocks
 from macrolens.operators.landings import TASK_RECORDS, by_series
 from macrolens.operators.summary import rolling_trend_history
+from macrolens.plans.reports import correlation_report
 
 
 def test_every_two_series_meet_once(spark):
@@ -31,3 +32,9 @@ def test_trend_history_computes_each_sum_once(spark):
 def test_longer_logs_get_more_partitions(spark):
     obs = spark.createDataFrame([], OBS_SCHEMA)
     assert by_series(obs, 40 * TASK_RECORDS).rdd.getNumPartitions() == 40
+
+
+def test_labels_join_series_not_pairs(spark):
+    obs, labels = spark.createDataFrame([], OBS_SCHEMA), spark.createDataFrame([], "series_id string, short string")
+    plan = correlation_report(obs, labels)._jdf.queryExecution().executedPlan().toString()
+    assert "Join" not in plan.split("FlatMapGroups")[0]
