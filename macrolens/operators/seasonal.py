@@ -1,13 +1,15 @@
 """Seasonal adjustment: each monthly series as trend, season and rest.
 
 The decomposition is STL, seasonal-trend decomposition by local regression (Cleveland
-et al., 1990).  A local regression is linear in the values, so for a given number of
-months and span it is one matrix; series of equal length share it within a task.
+et al., 1990).  A local regression is linear in the values near each month, so for a given
+number of months and span it is one table of weights; series of equal length share it
+within a task.
 """
 
 from __future__ import annotations
 
 from functools import lru_cache
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -23,24 +25,28 @@ PASSES = 5
 MIN_MONTHS = 84
 
 
+class Smoother(NamedTuple):
+    """A local regression: for each place, the places near it and their weights."""
+
+    near: np.ndarray
+    weights: np.ndarray
+
+    def __matmul__(self, values: np.ndarray) -> np.ndarray:
+        return np.einsum("ij,ij->i", self.weights, values[self.near])
+
+
 @lru_cache(maxsize=64)
-def smoother(n: int, span: int, beyond: int = 0) -> np.ndarray:
-    """Local linear regression over ``n`` places as a matrix, carried on by ``beyond`` places at both ends."""
-    x = np.arange(n, dtype=float)
-    rows = []
-    for at in range(-beyond, n + beyond):
-        first = int(np.clip(at - span // 2, 0, max(n - span, 0)))
-        near = slice(first, min(first + span, n))
-        apart = np.abs(x[near] - at)
-        reach = apart.max() + max(span - n, 0) // 2
-        weights = np.where(apart < reach, (1 - (apart / reach) ** 3) ** 3, 0.0)
-        weights /= weights.sum()
-        middle = weights @ x[near]
-        spread = weights @ (x[near] - middle) ** 2
-        row = np.zeros(n)
-        row[near] = weights * (1 + (at - middle) * (x[near] - middle) / spread)
-        rows.append(row)
-    return np.array(rows)
+def smoother(n: int, span: int, beyond: int = 0) -> Smoother:
+    """Local linear regression over ``n`` places, carried on by ``beyond`` places at both ends."""
+    at = np.arange(-beyond, n + beyond)[:, None]
+    near = np.clip(at - span // 2, 0, max(n - span, 0)) + np.arange(min(span, n))
+    apart = np.abs(near - at)
+    reach = apart.max(axis=1, keepdims=True) + max(span - n, 0) // 2
+    weights = np.where(apart < reach, (1 - (apart / reach) ** 3) ** 3, 0.0)
+    weights /= weights.sum(axis=1, keepdims=True)
+    off = near - (weights * near).sum(axis=1, keepdims=True)
+    spread = (weights * off**2).sum(axis=1, keepdims=True)
+    return Smoother(near, weights * (1 + (at - near + off) * off / spread))
 
 
 def decompose(y: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -92,6 +92,10 @@ def test_smoothers_keep_straight_lines():
         assert smoother(n, span, beyond) @ (3 + 2.0 * np.arange(n)) == pytest.approx(3 + 2.0 * np.arange(-beyond, n + beyond))
 
 
+def test_local_regressions_keep_only_nearby_weights():
+    assert smoother(900, 23).weights.size == 900 * 23
+
+
 def test_planted_seasons_are_removed(spark):
     season = np.array([5, 3, 1, 0, -2, -4, -5, -3, 0, 1, 2, 2.0])
     line = 100 + 0.5 * np.arange(120)
