@@ -17,6 +17,7 @@ from macrolens.operators.panel import resample_monthly
 from macrolens.session import materialize
 
 ACTIVITY_SCHEMA = "month date, n_series long, activity double"
+PRODUCTS_SCHEMA = "k int, products array<double>"
 
 
 def scaled_changes(obs: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -42,8 +43,8 @@ def scaled_changes(obs: DataFrame, catalog: DataFrame) -> DataFrame:
     )
 
 
-def month_products(scaled: DataFrame, months: list) -> np.ndarray:
-    """For every two of ``months`` the sum over series of the product of their changes."""
+def products_by_task(scaled: DataFrame, months: list) -> DataFrame:
+    """Each task's products of months, ``k, products``; there are no more tasks than cores, however many series."""
     place = {month: k for k, month in enumerate(months)}
 
     def add_up(batches):
@@ -55,11 +56,17 @@ def month_products(scaled: DataFrame, months: list) -> np.ndarray:
             total += table.T @ table
         yield pd.DataFrame({"k": range(len(months)), "products": list(total)})
 
+    tasks = scaled.sparkSession.sparkContext.defaultParallelism
+    return scaled.select("months", "changes").coalesce(tasks).mapInPandas(add_up, PRODUCTS_SCHEMA)
+
+
+def month_products(scaled: DataFrame, months: list) -> np.ndarray:
+    """For every two of ``months`` the sum over series of the product of their changes."""
+
     def merge(pdf: pd.DataFrame) -> pd.DataFrame:
         return pd.DataFrame({"k": pdf["k"].iloc[:1], "products": [np.sum(pdf["products"].to_list(), axis=0)]})
 
-    schema = "k int, products array<double>"
-    rows = scaled.select("months", "changes").mapInPandas(add_up, schema).groupBy("k").applyInPandas(merge, schema).collect()
+    rows = products_by_task(scaled, months).groupBy("k").applyInPandas(merge, PRODUCTS_SCHEMA).collect()
     return np.array([row.products for row in sorted(rows, key=lambda row: row.k)])
 
 

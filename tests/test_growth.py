@@ -5,6 +5,7 @@ from __future__ import annotations
 import pandas as pd
 
 from builders import OBS_SCHEMA
+from macrolens.operators.activity import products_by_task
 from macrolens.operators.blocks import compared_blocks
 from macrolens.operators.landings import TASK_RECORDS, by_series
 from macrolens.operators.summary import rolling_trend_history
@@ -38,3 +39,8 @@ def test_labels_join_series_not_pairs(spark):
     obs, labels = spark.createDataFrame([], OBS_SCHEMA), spark.createDataFrame([], "series_id string, short string")
     plan = correlation_report(obs, labels)._jdf.queryExecution().executedPlan().toString()
     assert "Join" not in plan.split("FlatMapGroups")[0]
+
+
+def test_products_of_months_do_not_grow_with_partitions(spark):
+    series = spark.createDataFrame([([1, 2], [0.5, -0.5])] * 60, "months array<int>, changes array<double>").repartition(60)
+    assert products_by_task(series, [1, 2]).count() <= 2 * spark.sparkContext.defaultParallelism
