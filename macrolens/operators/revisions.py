@@ -14,7 +14,7 @@ from pyspark.sql.window import Window
 
 from macrolens.functions.parsing import is_missing, with_parsed_date
 from macrolens.operators.cleaning import clean_landings, with_parsed
-from macrolens.operators.landings import LANDING_KEY, by_series, previous_landing_keys
+from macrolens.operators.landings import LANDING_KEY, by_series, previous_landing_keys, spread
 from macrolens.session import materialize
 from macrolens.operators.cleaning import PARSED_RECORDS_CTE as _PARSED
 
@@ -50,16 +50,18 @@ def cleaned_two_landings(raw: DataFrame, catalog: DataFrame) -> tuple[DataFrame,
     series_bad = F.max("bad").over(Window.partitionBy("series_id"))
     loadable = with_parsed(rows).withColumn("_series_bad", series_bad).filter(~F.col("_series_bad")).select(*rows.columns)
     cleaned = clean_landings(loadable, catalog, keep_landing=True)
-    ranked = materialize(cleaned.join(keys, LANDING_KEY))
-    cur = ranked.filter("landing_rank = 1").select("series_id", "date", F.col("value").alias("new_value"))
-    prev = ranked.filter("landing_rank = 2").select("series_id", "date", F.col("value").alias("old_value"))
+    # Joined by series, which keeps the partitioning.
+    newest = keys.filter("landing_rank = 1").select("series_id", F.col("fetched_at").alias("_newest"))
+    ranked = materialize(cleaned.join(newest, "series_id"))
+    cur = ranked.filter("fetched_at = _newest").select("series_id", "date", F.col("value").alias("new_value"))
+    prev = ranked.filter("fetched_at <> _newest").select("series_id", "date", F.col("value").alias("old_value"))
     return cur, prev
 
 
 def landing_revisions(raw: DataFrame, catalog: DataFrame) -> DataFrame:
     """Dates in both landings whose value changed (NULL compared as a value)."""
     cur, prev = cleaned_two_landings(raw, catalog)
-    both = prev.join(cur, ["series_id", "date"])
+    both = spread(prev, prev.count(), "series_id", "date").join(cur, ["series_id", "date"])
     return both.filter(~F.col("old_value").eqNullSafe(F.col("new_value"))).select(
         "series_id", "date", "old_value", "new_value"
     )
@@ -68,7 +70,8 @@ def landing_revisions(raw: DataFrame, catalog: DataFrame) -> DataFrame:
 def withdrawn_dates(raw: DataFrame, catalog: DataFrame) -> DataFrame:
     """Dates the previous landing carried and the current one no longer does."""
     cur, prev = cleaned_two_landings(raw, catalog)
-    return prev.join(cur.select("series_id", "date"), ["series_id", "date"], "left_anti").select(
+    before = spread(prev, prev.count(), "series_id", "date")
+    return before.join(cur.select("series_id", "date"), ["series_id", "date"], "left_anti").select(
         "series_id", "date", "old_value"
     )
 
