@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 from macrolens.operators.cleaning import CLEAN_OBSERVATIONS_CTE as _CLEAN
+from macrolens.operators.landings import spread
 
 ONE_MONTH = "interval 1 month"
 
@@ -63,7 +64,7 @@ def align_outer(monthly: DataFrame, months: DataFrame | None = None) -> DataFram
     hi = axis.select(F.max("month")).scalar()
     members = _members(monthly, ["series_id"])
     spans = members.select("series_id", F.explode(F.sequence(lo, hi, F.expr(ONE_MONTH))).alias("month"))
-    on_axis = spans.join(F.broadcast(axis), "month", "left_semi")
+    on_axis = spread(spans.join(F.broadcast(axis), "month", "left_semi"), members.count() * axis.count(), "series_id", "month")
     return on_axis.join(monthly, ["series_id", "month"], "left").select("month", "series_id", "value")
 
 

@@ -10,6 +10,7 @@ from macrolens.operators import landings
 from macrolens.operators.activity import products_by_task
 from macrolens.operators.blocks import compared_blocks
 from macrolens.operators.landings import TASK_RECORDS, by_series
+from macrolens.operators.panel import align_outer
 from macrolens.operators.revisions import landing_revisions, withdrawn_dates
 from macrolens.operators.summary import rolling_trend_history
 from macrolens.plans.reports import correlation_report
@@ -57,3 +58,10 @@ def test_landings_are_compared_in_more_partitions_if_long(spark, monkeypatch, co
     catalog = spark.createDataFrame([], "series_id string, unit string, short string")
     plan = compare(raw, catalog)._jdf.queryExecution().executedPlan().toString()
     assert "30), REPARTITION_BY_NUM" in plan
+
+
+def test_month_axes_are_joined_in_more_partitions_if_long(spark, monkeypatch):
+    monkeypatch.setattr(landings, "TASK_RECORDS", 1)
+    monthly = spark.sql("SELECT 'A' AS series_id, explode(sequence(DATE '2020-01-01', DATE '2022-12-01', INTERVAL 1 MONTH)) AS month, 1D AS value")
+    plan = align_outer(monthly)._jdf.queryExecution().executedPlan().toString()
+    assert "36), REPARTITION_BY_NUM" in plan
