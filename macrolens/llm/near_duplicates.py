@@ -10,8 +10,12 @@ but hardly ever such a pair.  So:
 2. Classes that share a pair of neighbouring rare shingles form a region.
 3. In each region one member is the pivot.  The others are compared with it and
    join its component if they are near.
-4. Regions that still hold separate components are joined again with more
-   pivots, until every pair is compared or already connected.
+4. A pivot has then met all of its region and leaves it.  Regions whose rest still
+   holds separate components are joined again with more pivots, until every pair
+   is compared or already connected.
+
+Texts of one family share many regions.  From the second round on, a pair is
+left to the first region that both are known to be in, so it is formed about once.
 
 Pairs outside the window that the triangle inequality allows are never formed:
 each class carries marks of its distance from fixed pivot sets, and marks of two
@@ -39,7 +43,9 @@ SHINGLE = 5
 #: Least similarity of linked documents, in percent.
 PERCENT = 80
 #: After the first round, each takes this many times as many pivots.
-MORE_PIVOTS = 256
+MORE_PIVOTS = 16
+#: How many of its regions each member knows.
+KNOWN_REGIONS = 8
 
 _BUCKETS = 1 << 20
 _SLICE = 1 << 14
@@ -113,6 +119,21 @@ def neighbours_needed(n: int) -> int:
     return 2 * n * (100 - PERCENT) // 100 + 1
 
 
+def _digest(found: np.ndarray) -> bytes:
+    return hashlib.blake2b(found.tobytes(), digest_size=16).digest()
+
+
+def digested(docs: DataFrame) -> DataFrame:
+    """Each document's set size and set digest."""
+
+    def describe(rows: pa.RecordBatch, data: np.ndarray, offsets: np.ndarray) -> dict:
+        words, bounds = hash_words(data, offsets, SPACED)
+        sizes, keys = zip(*((len(found), _digest(found)) for found in shingle_sets(words, bounds, SHINGLE)))
+        return {"doc_id": rows.column(0), "n": pa.array(sizes, pa.int64()), "key": pa.array(keys, pa.binary())}
+
+    return map_texts(docs, describe, "doc_id long, n long, key binary")
+
+
 def shingled(docs: DataFrame, rarity: np.ndarray) -> DataFrame:
     """Each document's set size, set digest, pairs of neighbouring rare shingles, marks and folded set.
 
@@ -129,7 +150,7 @@ def shingled(docs: DataFrame, rarity: np.ndarray) -> DataFrame:
         seen = set()
         for found in shingle_sets(words, bounds, SHINGLE):
             n = len(found)
-            key = hashlib.blake2b(found.tobytes(), digest_size=16).digest()
+            key = _digest(found)
             sizes.append(n)
             keys.append(key)
             if n and key not in seen:  # copies in this group of rows need the rest only once
@@ -164,21 +185,39 @@ def _regions(classes: DataFrame) -> DataFrame:
         .where("place > 1 or next is not null")
     )
     described = classes.select("rep", "n", *[F.col("marks")[k].alias(f"m{k}") for k in range(4)])
-    return shared.drop("next").join(described, "rep").withColumn("label", F.col("rep"))
+    return shared.drop("next").join(described, "rep").withColumns({"label": F.col("rep"), "known": F.array().cast("array<long>")})
+
 
+def _open_regions(regions: DataFrame, pivots: int, roots: DataFrame) -> DataFrame:
+    """Regions without their pivots, where several components are left, in a new order.
+
+    Each region has an order of its own, so a family meets as many different pivots as it has regions.
+    """
+    rest = regions.where(F.col("place") > pivots).drop("place", "label", "known")
+    rest = rest.join(roots.toDF("rep", "root"), "rep", "left").withColumn("label", F.coalesce("root", "rep")).drop("root")
+    several = rest.groupBy("token").agg(F.min("label").alias("x"), F.max("label").alias("y")).where("x <> y")
+    by_chance = Window.partitionBy("token").orderBy(F.xxhash64("token", "rep"), "rep")
+    placed = rest.join(several.select("token"), "token", "left_semi").withColumn("place", F.row_number().over(by_chance))
+    own = placed.withColumn("nth", F.row_number().over(Window.partitionBy("rep").orderBy("token")))
+    known = F.collect_list(F.when(F.col("nth") <= KNOWN_REGIONS, F.col("token"))).over(Window.partitionBy("rep"))
+    return own.withColumn("known", known).drop("nth")
 
-def _candidates(regions: DataFrame, done: int, pivots: int) -> DataFrame:
-    """Pairs of a pivot and a member within its window that are not connected yet."""
-    pivot = regions.where(F.col("place").between(done + 1, pivots)).select(
-        "token", *[F.col(c).alias(f"p_{c}") for c in ("rep", "n", "place", "label", "m0", "m1", "m2", "m3")]
+
+def _meetings(regions: DataFrame, pivots: int) -> DataFrame:
+    """Pairs of a pivot and a member within its window that are not connected yet; some come more than once.
+
+    A pair that is known to share an earlier region is left to that one: it meets there, now or in a later round.
+    """
+    pivot = regions.where(F.col("place") <= pivots).select(
+        "token", *[F.col(c).alias(f"p_{c}") for c in ("rep", "n", "place", "label", "known", "m0", "m1", "m2", "m3")]
     )
     return (
         regions.join(pivot, "token")
         .where("place > p_place and label <> p_label")
+        .where("coalesce(array_min(array_intersect(known, p_known)), token) >= token")
         .where(f"({' + '.join(f'bit_count(m{k} ^ p_m{k})' for k in range(4))}) * {100 + PERCENT} <= (n + p_n) * {100 - PERCENT}")
         .where(f"least(n, p_n) * 100 >= greatest(n, p_n) * {PERCENT}")
         .select(F.col("rep").alias("a"), F.col("p_rep").alias("b"))
-        .distinct()
     )
 
 
@@ -232,9 +271,10 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     repeated rows each get the same answer.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id is not null")
-    described = stored(shingled(docs, shingle_rarity(docs)), "shingled")
+    # Digests are small.  The rest is large and only needed once for each class, so it is not stored for each document.
+    digests = stored(digested(docs), "digests")
     classes = stored(
-        described.where("n > 0").groupBy("key", "n").agg(
+        shingled(docs, shingle_rarity(docs)).where("n > 0").groupBy("key", "n").agg(
             F.min("doc_id").alias("rep"),
             F.first("rarest", ignorenulls=True).alias("rarest"),
             F.first("fold", ignorenulls=True).alias("fold"),
@@ -244,23 +284,19 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     )
     regions = stored(_regions(classes), "regions")
     roots = docs.sparkSession.createDataFrame([], "a long, b long")
-    done, pivots = 0, 1
+    pivots = 1
     while True:
-        pairs = stored(_within_windows(_candidates(regions, done, pivots), classes), "pairs")
+        pairs = stored(_within_windows(_meetings(regions, pivots).distinct(), classes), "pairs")
         if not pairs.isEmpty():
             links = stored(_linked(pairs, docs), "similar-pairs")
             if not links.isEmpty():
                 roots = components(roots.unionByName(links))
-        # Only regions with members left to compare and more than one component go on.
-        labelled = regions.drop("label").join(roots.toDF("rep", "root"), "rep", "left").withColumn("label", F.coalesce("root", "rep")).drop("root")
-        open_ = labelled.groupBy("token").agg(F.max("place").alias("last"), F.min("label").alias("x"), F.max("label").alias("y"))
-        regions = stored(labelled.join(open_.where(f"last > {pivots + 1} and x <> y").select("token"), "token", "left_semi"), "regions")
+        regions = stored(_open_regions(regions, pivots, roots), "regions")
         if regions.isEmpty():
             break
-        done, pivots = pivots, pivots * MORE_PIVOTS
+        pivots *= MORE_PIVOTS
     return (
-        described.select("doc_id", "n", "key")
-        .join(classes.select("key", "rep"), "key", "left")
+        digests.join(classes.select("key", "rep"), "key", "left")
         .join(roots.toDF("rep", "root"), "rep", "left")
         .select("doc_id", F.col("n").alias("n_shingles"), F.coalesce("root", "rep", "doc_id").alias("component_id"))
     )

@@ -60,6 +60,15 @@ def test_near_duplicates_in_a_large_region(spark):
     assert found == {i: i if i < 1100 else 5 * (i - 1100) for i in range(len(texts))}
 
 
+def test_texts_that_share_many_regions_meet_once(spark):
+    regions = spark.range(30).selectExpr("id AS token", "explode(sequence(1L, 11L)) AS rep").selectExpr(
+        "token", "rep", "int(rep) AS place", "100L AS n", "0L AS m0", "0L AS m1", "0L AS m2", "0L AS m3", "rep AS label", "array(0L) AS known"
+    )
+    left = near_duplicates._open_regions(regions, 1, spark.createDataFrame([], "a long, b long"))
+    met = [frozenset(r) for r in near_duplicates._meetings(left, 10).collect()]
+    assert len(met) == 45 and set(met) == {frozenset(pair) for pair in combinations(range(2, 12), 2)}
+
+
 def test_near_duplicates_of_nothing(spark):
     assert near_duplicates.near_duplicates(docs(spark, "a").limit(0)).collect() == []
 
