@@ -10,6 +10,8 @@ The nearest ones vote with their labels, weighted by similarity.
 
 from __future__ import annotations
 
+import pickle
+from collections.abc import Iterator
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -105,10 +107,13 @@ class Neighbours:
 def learn(counts: np.ndarray, labels: np.ndarray, base_rate: float) -> Neighbours:
     """Latent-semantic vectors of labelled rows."""
     weights = np.log((1 + len(counts)) / (1 + (counts > 0).sum(axis=0))).astype(np.float32) + np.float32(0.1)
-    found = np.log1p(counts) * weights
+    found = np.log1p(counts)
+    found *= weights
     length = np.linalg.norm(found, axis=1, keepdims=True)
     found /= np.where(length > 0, length, 1)
-    values, directions = np.linalg.eigh((found.T @ found).astype(np.float64))
+    products = (found.T @ found).astype(np.float64)
+    del found
+    values, directions = np.linalg.eigh(products)
     directions = directions[:, np.argsort(-values)[:DIRECTIONS]].astype(np.float32)
     unlabelled = Neighbours(weights, directions, np.zeros((0, DIRECTIONS), np.float32), labels, base_rate)
     return replace(unlabelled, vectors=unlabelled.project(counts))
@@ -124,7 +129,8 @@ def fit(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Neighbours:
 
     The sample takes each label's rows in the order of a hash of their id, so it
     does not depend on the order of the tables.  Labels other than 0 and 1 and
-    documents without text are passed over.
+    documents without text are passed over.  One task learns from the sample, and
+    only the finished model, about 1 MB, comes to the driver.
     """
     usable = labels.select(F.col("doc_id").alias("_id"), F.col("quality").cast("int").alias("_label")).where(
         F.col("_label").isin(0, 1) & F.col("_id").isNotNull() & ~held_out("_id")
@@ -142,12 +148,22 @@ def fit(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Neighbours:
         found = features(data, offsets)
         return {"label": rows.column(0), "counts": pa.array([x.tobytes() for x in found], pa.binary())}
 
-    found = map_texts(texts, count, "label int, counts binary").collect()
-    counts = np.frombuffer(b"".join(bytes(x.counts) for x in found), np.float32).reshape(-1, FEATURES + REACH)
-    given = np.array([x.label for x in found], np.float64)
     rate = 0.5 if rate is None else float(rate)
-    return learn(counts, given, rate) if len(given) else Neighbours(
-        np.ones(FEATURES + REACH, np.float32), np.zeros((FEATURES + REACH, DIRECTIONS), np.float32), np.zeros((0, DIRECTIONS), np.float32), given, rate
+
+    def learned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = list(batches)
+        if rows:
+            counts = np.concatenate([np.frombuffer(b"".join(x.column("counts").to_pylist()), np.float32) for x in rows])
+            given = np.concatenate([x.column("label").to_numpy() for x in rows]).astype(np.float64)
+            del rows
+            model = learn(counts.reshape(-1, FEATURES + REACH), given, rate)
+            yield pa.RecordBatch.from_pydict({"model": pa.array([pickle.dumps(model)], pa.binary())})
+
+    # In the order of the documents, so that sums of rounded numbers come out the same each time.
+    counted = map_texts(texts, count, "label int, counts binary").withColumn("place", F.monotonically_increasing_id())
+    found = counted.repartition(1).sortWithinPartitions("place").mapInArrow(learned, "model binary").first()
+    return pickle.loads(found.model) if found else Neighbours(
+        np.ones(FEATURES + REACH, np.float32), np.zeros((FEATURES + REACH, DIRECTIONS), np.float32), np.zeros((0, DIRECTIONS), np.float32), np.zeros(0), rate
     )
 
 

@@ -1,5 +1,6 @@
 """Corpus operators on small made-up rows, odd ones included."""
 
+import os
 import re
 import time
 from itertools import combinations
@@ -101,6 +102,12 @@ def test_quality_learns_from_labels(spark):
     assert 0 <= scored[120].score <= 1 and scored[120].score == scored[121].score
 
 
+def test_quality_is_learned_in_a_task(spark, monkeypatch):
+    labels = spark.createDataFrame([(i, i % 2) for i in range(20)], "doc_id long, quality int")
+    monkeypatch.setattr(quality, "learn", lambda counts, labels, rate: os.getpid())
+    assert quality.fit(docs(spark, *[prose(k, 20) for k in range(20)]), labels) != os.getpid()
+
+
 def test_patterns_agree_with_plain_expressions():
     plain = [
         (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda m: True),
