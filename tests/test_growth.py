@@ -6,7 +6,7 @@ import pandas as pd
 import pytest
 
 from builders import OBS_SCHEMA
-from macrolens.operators import landings
+from macrolens.operators import correlation, landings
 from macrolens.operators.activity import products_by_task
 from macrolens.operators.blocks import compared_blocks
 from macrolens.operators.landings import TASK_RECORDS, by_series
@@ -45,6 +45,14 @@ def test_labels_join_series_not_pairs(spark):
     assert "Join" not in plan.split("FlatMapGroups")[0]
 
 
+def test_series_are_copied_for_a_bounded_number_of_blocks(spark, monkeypatch):
+    monkeypatch.setattr(correlation, "MOST_BLOCKS", 3)
+    vectors = spark.range(30).selectExpr("concat('S', id) AS series_id", "array(-1D, 1D) AS d", "sqrt(2D) AS norm", "false AS constant")
+    pairs = correlation.pair_correlations(vectors, block_size=2)
+    assert "6), REPARTITION_BY_NUM" in pairs._jdf.queryExecution().executedPlan().toString()
+    assert pairs.distinct().count() == 900 == pairs.where("r = 1").count()
+
+
 def test_products_of_months_do_not_grow_with_partitions(spark):
     series = spark.createDataFrame([([1, 2], [0.5, -0.5])] * 60, "months array<int>, changes array<double>").repartition(60)
     assert products_by_task(series, [1, 2]).count() <= 2 * spark.sparkContext.defaultParallelism
